@@ -19,6 +19,7 @@ from tripflow.functions.columns import (
     safe_ratio,
     standardize_names,
     trip_duration,
+    wall_clock,
     whole_seconds_between,
 )
 
@@ -41,5 +42,6 @@ __all__ = [
     "safe_ratio",
     "standardize_names",
     "trip_duration",
+    "wall_clock",
     "whole_seconds_between",
 ]

@@ -6,6 +6,7 @@ whole-stage code generation; nothing evaluates in Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -122,3 +123,8 @@ def month_start(date: Column) -> Column:
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator``, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator, denominator)
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal: the same wall-clock time in any session zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

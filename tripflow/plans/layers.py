@@ -97,3 +97,32 @@ def refresh_gold_only(spark: SparkSession, store: TableStore) -> DataFrame:
     """Recompute the five gold tables from the stored silver; bronze and silver are only read."""
     pin_session_zone(spark)
     return table_report(spark, write_gold(store))
+
+
+# Session setting naming the raw trip folder when a caller gives none.
+TRIPS_FOLDER_SETTING = "tripflow.trips.folder"
+
+
+def load_raw_trips(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """Both formats of the raw trip folder, aligned by name, nothing cast or written.
+
+    The folder defaults to the session setting ``tripflow.trips.folder``.
+    Zoneless Parquet stamps and CSV stamps unite as TIMESTAMP; a folder of
+    Parquet only keeps them zoneless.
+    """
+    folder = folder or spark.conf.get(TRIPS_FOLDER_SETTING, None)
+    if not folder:
+        raise ValueError(f"No trip folder given and {TRIPS_FOLDER_SETTING} is not set")
+    return scan_mixed(spark, folder)
+
+
+def ingest_trips(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Replace bronze ``taxi_fares`` from a raw trip folder; return the stored table."""
+    pin_session_zone(spark)
+    return store.write(ingest_bronze(spark, folder), BRONZE_TRIPS)
+
+
+def ingest_weather(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Replace bronze ``weather`` from a raw weather folder; return the stored table."""
+    pin_session_zone(spark)
+    return store.write(ingest_bronze(spark, folder), BRONZE_WEATHER)
