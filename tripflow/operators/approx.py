@@ -69,8 +69,14 @@ def sampled_daily_revenue(trips: DataFrame, fraction: float = 0.1, seed: int = 7
     One pass computes both: each record is kept with probability
     ``fraction`` and the kept totals are scaled by ``1 / fraction``.
     """
-    kept = F.rand(seed) < F.lit(fraction)
-    return trips.groupBy(F.to_date(col(PICKUP)).alias("pickup_date")).agg(
+    marked = trips.select(
+        F.to_date(col(PICKUP)).alias("pickup_date"),
+        col("total_amount").alias("__amount"),
+        (F.rand(seed) < F.lit(fraction)).alias("__kept"),
+    )
+    return marked.groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        (F.coalesce(F.sum(F.when(kept, col("total_amount"))), F.lit(0.0)) / F.lit(fraction)).alias("est_revenue"),
+        (F.coalesce(F.sum(F.when(F.col("__kept"), F.col("__amount"))), F.lit(0.0)) / F.lit(fraction)).alias(
+            "est_revenue"
+        ),
     )

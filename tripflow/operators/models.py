@@ -160,40 +160,109 @@ def zone_demand_clusters(trips: DataFrame, k: int = 4, seed: int = 7) -> DataFra
 
 
 def duration_features(silver: DataFrame) -> DataFrame:
-    """Silver trips with a plausible duration, as model features and target."""
+    """Silver trips with a plausible duration (0-300 minutes), keyed for the model.
+
+    ``is_train`` picks 80% of trips by a hash of the trip id, so the split is
+    stable across runs and repeated records fall on the same side.
+    """
     return silver.filter(
         F.col("trip_duration").isNotNull() & (F.col("trip_duration") > 0) & (F.col("trip_duration") <= 300)
     ).select(
         "trip_id",
-        F.coalesce(F.col("pickup_zone"), F.lit("?")).alias("pu_zone"),
-        F.coalesce(F.col("dropoff_zone"), F.lit("?")).alias("do_zone"),
-        F.hour("pickup_datetime").cast("string").alias("hour"),
-        F.dayofweek("pickup_datetime").cast("string").alias("weekday"),
+        F.coalesce(F.col("pickup_location"), F.lit("?")).alias("pu_borough"),
+        F.coalesce(F.col("dropoff_location"), F.lit("?")).alias("do_borough"),
+        F.concat_ws("/", F.coalesce("pickup_location", F.lit("?")), F.coalesce("pickup_zone", F.lit("?"))).alias(
+            "pu_zone"
+        ),
+        F.concat_ws("/", F.coalesce("dropoff_location", F.lit("?")), F.coalesce("dropoff_zone", F.lit("?"))).alias(
+            "do_zone"
+        ),
+        F.hour("pickup_datetime").alias("hour"),
+        F.dayofweek("pickup_datetime").alias("weekday"),
         F.col("w_desc"),
         F.col("trip_duration"),
         (F.abs(F.xxhash64("trip_id")) % 10 < 8).alias("is_train"),
     )
 
 
-def trip_duration_model(silver: DataFrame) -> DataFrame:
-    """Predict trip duration from zones, hour, weekday and weather label.
+def _shrinkage_strength(train: DataFrame, keys: list[str], parent: str, target: str) -> float:
+    """Empirical-Bayes pseudo-count for group means: within-group variance / between-group variance.
 
-    A linear model over one-hot categories, trained on 80% of trips (chosen
-    by a hash of the trip id) and applied to all; ``is_train`` tells the
-    held-out rows apart so their error measures the model honestly.
+    Groups whose means vary no more than their sampling noise explains get
+    a very large pseudo-count, so they fall back to the parent level.
     """
-    rows = duration_features(silver)
-    cats = ["pu_zone", "do_zone", "hour", "weekday", "w_desc"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_vec" for c in cats]))
-    stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in cats], outputCol="features"))
-    stages.append(
-        LinearRegression(featuresCol="features", labelCol="trip_duration", regParam=0.01, maxIter=50)
+    groups = train.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.avg(F.col(target) - F.col(parent)).alias("__offset"),
+        F.coalesce(F.var_samp(target), F.lit(0.0)).alias("__var"),
     )
-    model = Pipeline(stages=stages).fit(rows.filter("is_train"))
-    return model.transform(rows).select(
-        "trip_id", "trip_duration", F.col("prediction").alias("predicted_duration"), "is_train"
+    stats = groups.agg(
+        F.sum((F.col("__n") - 1) * F.col("__var")).alias("__ss"),
+        F.sum(F.col("__n") - 1).alias("__dof"),
+        F.var_pop("__offset").alias("__between"),
+        F.avg(F.lit(1.0) / F.col("__n")).alias("__inv_n"),
+    ).first()
+    if not stats["__dof"] or stats["__between"] is None:
+        return 1e12
+    within = stats["__ss"] / stats["__dof"]
+    signal = stats["__between"] - within * stats["__inv_n"]
+    return within / signal if signal > 1e-12 else 1e12
+
+
+def _shrunk_means(train: DataFrame, keys: list[str], parent: str, target: str, strength: float | None) -> DataFrame:
+    """Per group of ``keys``: (sum + k * parent) / (n + k), shrinking small groups toward the parent.
+
+    ``k`` is ``strength``, or estimated from the data when it is None.
+    """
+    if strength is None:
+        strength = _shrinkage_strength(train, keys, parent, target)
+    return train.groupBy(*keys, parent).agg(
+        ((F.sum(target) + F.lit(strength) * F.first(parent)) / (F.count(F.lit(1)) + F.lit(strength))).alias(
+            "__level"
+        )
+    ).drop(parent)
+
+
+def trip_duration_model(silver: DataFrame, strength: float | None = None) -> DataFrame:
+    """Predict trip duration from pickup zone, dropoff zone, hour, weekday and weather.
+
+    A hierarchical mean model fitted with group-by aggregates: the overall
+    mean duration, refined by the borough pair, then by the zone pair, each
+    level shrunk toward its parent by a pseudo-count (``strength``, or by
+    default the empirical-Bayes ratio of within- to between-group variance),
+    so pairs with few trips fall back to their borough pair and levels that
+    carry no signal fall back to their parent.  The
+    residual is then adjusted by the shrunk mean residual of the pickup
+    (weekday, hour) cell and of the weather label.  Every fit is an
+    aggregate joined back by key; the per-key tables are bounded by the
+    zone pairs and labels, and adaptive execution broadcasts them.
+
+    Trained on 80% of trips (``is_train``) and applied to all, so the
+    held-out rows measure the error honestly.
+    """
+    rows = duration_features(silver)
+    train = rows.filter("is_train")
+    overall = train.agg(F.avg("trip_duration")).first()[0] or 0.0
+    boroughs = _shrunk_means(
+        train.withColumn("__p", F.lit(overall)), ["pu_borough", "do_borough"], "__p", "trip_duration", strength
+    ).withColumnRenamed("__level", "__borough_mean")
+    with_b = train.join(boroughs, ["pu_borough", "do_borough"])
+    pairs = _shrunk_means(with_b, ["pu_zone", "do_zone"], "__borough_mean", "trip_duration", strength)
+    pairs = pairs.withColumnRenamed("__level", "__pair_mean")
+
+    def base(df: DataFrame) -> DataFrame:
+        out = df.join(boroughs, ["pu_borough", "do_borough"], "left").join(pairs, ["pu_zone", "do_zone"], "left")
+        mean = F.coalesce("__pair_mean", "__borough_mean", F.lit(overall))
+        return out.withColumn("__base", mean).drop("__pair_mean", "__borough_mean")
+
+    residual = base(train).withColumn("__r", F.col("trip_duration") - F.col("__base")).withColumn("__zero", F.lit(0.0))
+    cell = _shrunk_means(residual, ["weekday", "hour"], "__zero", "__r", strength).withColumnRenamed(
+        "__level", "__cell"
     )
+    label = _shrunk_means(residual, ["w_desc"], "__zero", "__r", strength).withColumnRenamed("__level", "__label")
+    scored = base(rows).join(cell, ["weekday", "hour"], "left").join(label, ["w_desc"], "left")
+    prediction = F.col("__base") + F.coalesce("__cell", F.lit(0.0)) + F.coalesce("__label", F.lit(0.0))
+    return scored.select("trip_id", "trip_duration", prediction.alias("predicted_duration"), "is_train")
 
 
 def demand_lag_features(series: DataFrame) -> DataFrame:
@@ -263,15 +332,20 @@ def zone_hourly_demand_forecast(series: DataFrame, weather_hours: DataFrame, for
     )
 
 
-def fare_anomaly_scores(trips: DataFrame, zones: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Score every trip for how unusual its fare is given distance, duration, zones and hour.
+def fare_anomaly_scores(
+    trips: DataFrame, zones: DataFrame, threshold: float = 6.0, min_group_rows: int = 30
+) -> DataFrame:
+    """Score every trip for how unusual its fare is given distance, duration, zones and time.
 
     The expected fare comes from a least-squares fit on distance and minutes
     (plausible trips only).  Residuals are then scaled robustly within each
-    (pickup borough, dropoff borough, hour) group: score = |residual -
-    group median| / (1.4826 * group median absolute deviation).  Groups and
-    their medians are aggregated map-side and joined back, so no group is
-    collected into one task.
+    (pickup borough, dropoff borough, six-hour band) group: score =
+    |residual - group median| / (1.4826 * group median absolute deviation).
+    Groups with fewer than ``min_group_rows`` trips use the overall median
+    and deviation instead, and a quarter of the overall deviation bounds
+    the scale from below.  Medians are approximate (Greenwald-Khanna)
+    summaries merged map-side and joined back, so no group is collected
+    into one task.
     """
     fit = fare_linear_model(trips).first()
     b0, b1, b2 = fit["intercept"] or 0.0, fit["coef_distance"] or 0.0, fit["coef_minutes"] or 0.0
@@ -294,12 +368,22 @@ def fare_anomaly_scores(trips: DataFrame, zones: DataFrame, threshold: float = 6
         expected.alias("expected_fare"),
         (col("fare_amount") - expected).alias("residual"),
     )
+    scored = scored.withColumn("__hour", (F.col("__hour") / 6).cast("int"))
     keys = ["__pu", "__do", "__hour"]
-    med = scored.groupBy(*keys).agg(F.percentile_approx("residual", 0.5, 1000).alias("__med"))
+    global_med = scored.agg(F.percentile_approx("residual", 0.5, 10_000)).first()[0] or 0.0
+    global_mad = (
+        scored.agg(F.percentile_approx(F.abs(F.col("residual") - F.lit(global_med)), 0.5, 10_000)).first()[0] or 0.0
+    )
+    med = scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.percentile_approx("residual", 0.5, 1000).alias("__gmed")
+    )
+    small = F.col("__n") < min_group_rows
+    med = med.select(*keys, "__n", F.when(small, F.lit(global_med)).otherwise(F.col("__gmed")).alias("__med"))
     dev = scored.join(med, keys).withColumn("__absdev", F.abs(F.col("residual") - F.col("__med")))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("__absdev", 0.5, 1000).alias("__mad"))
+    mad = dev.groupBy(*keys).agg(F.percentile_approx("__absdev", 0.5, 1000).alias("__gmad"))
     out = dev.join(mad, keys)
-    scale = F.greatest(F.lit(1.4826) * F.col("__mad"), F.lit(0.01))
+    group_mad = F.when(small, F.lit(global_mad)).otherwise(F.col("__gmad"))
+    scale = F.greatest(F.lit(1.4826) * group_mad, F.lit(1.4826 * 0.25 * global_mad), F.lit(0.01))
     score = F.col("__absdev") / scale
     return out.select(
         "trip_id",
