@@ -84,6 +84,64 @@ class Rollup:
     def compute(self, silver: DataFrame) -> DataFrame:
         return silver.groupBy(self.key_expr()).agg(*measure_summary(self.tag, self.with_weather, self.with_ratio))
 
+    def compute_from_summary(self, summary: DataFrame) -> DataFrame:
+        """The same rollup from :func:`gold_summary` rows instead of silver rows."""
+        key = SUMMARY_ROLLUP_KEYS[self.key]().alias(self.key)
+        cols = [F.sum("n").alias("count_trips")]
+        for short, source in (("total", "total_amount"), ("fare", "fare_amount"), ("tip", "tip_amount")):
+            cols += [
+                safe_ratio(F.sum(f"s_{source}"), F.sum(f"c_{source}")).alias(f"avg_{short}"),
+                F.min(f"lo_{source}").alias(f"min_{short}"),
+                F.max(f"hi_{source}").alias(f"max_{short}"),
+                F.sum(f"s_{source}").alias(f"{short}_{self.tag}_sum"),
+            ]
+        for short, source in (("duration", "trip_duration"), ("distance", "trip_distance")):
+            cols += [
+                safe_ratio(F.sum(f"s_{source}"), F.sum(f"c_{source}")).alias(f"avg_{short}"),
+                F.min(f"lo_{source}").alias(f"min_{short}"),
+                F.max(f"hi_{source}").alias(f"max_{short}"),
+            ]
+        if self.with_weather:
+            cols += [
+                safe_ratio(F.sum("s_prcp"), F.sum("c_prcp")).alias("avg_rain"),
+                F.sum("s_prcp").alias("total_rain"),
+                safe_ratio(F.sum("s_temp"), F.sum("c_temp")).alias("avg_temp"),
+                safe_ratio(F.sum("s_wspd"), F.sum("c_wspd")).alias("avg_wind"),
+            ]
+        if self.with_ratio:
+            cols.append(safe_ratio(F.sum("s_total_amount"), F.sum("s_trip_duration")).alias("profitability"))
+        return summary.groupBy(key).agg(*cols)
+
+
+# Measures whose sum, count, min and max the summary keeps; weather keeps sum and count.
+SUMMARY_MEASURES = ("total_amount", "fare_amount", "tip_amount", "trip_duration", "trip_distance")
+SUMMARY_WEATHER = ("prcp", "temp", "wspd")
+
+
+def gold_summary(silver: DataFrame) -> DataFrame:
+    """One scan of silver into (pickup hour, pickup borough, dropoff borough, label) partial aggregates.
+
+    Every gold key is a function of these four columns, and every gold
+    measure is decomposable (sums, non-NULL counts, minima, maxima), so the
+    five rollups can all be derived from this summary.  Its size is bounded
+    by hours x borough pairs x labels, independent of the trip count, which
+    turns five scans of silver into one.
+    """
+    cols = [F.count(F.lit(1)).alias("n")]
+    for source in SUMMARY_MEASURES:
+        c = F.col(source)
+        cols += [
+            F.sum(c).alias(f"s_{source}"),
+            F.count(c).alias(f"c_{source}"),
+            F.min(c).alias(f"lo_{source}"),
+            F.max(c).alias(f"hi_{source}"),
+        ]
+    for source in SUMMARY_WEATHER:
+        cols += [F.sum(source).alias(f"s_{source}"), F.count(source).alias(f"c_{source}")]
+    return silver.groupBy(
+        hour_bucket(F.col("pickup_datetime")).alias("pickup_hour"), "pickup_location", "dropoff_location", "w_desc"
+    ).agg(*cols)
+
 
 ROLLUP_KEYS = {
     "pickup_date": lambda: F.col("pickup_date"),
@@ -95,6 +153,16 @@ ROLLUP_KEYS = {
     "pickup_month": lambda: month_start(F.col("pickup_date")),
 }
 
+SUMMARY_ROLLUP_KEYS = {
+    "pickup_date": lambda: F.to_date(F.col("pickup_hour")),
+    "pickup_hour": lambda: F.col("pickup_hour"),
+    "day_of_week": lambda: day_of_week(F.col("pickup_hour")),
+    "route": lambda: route_label(F.col("pickup_location"), F.col("dropoff_location")),
+    "w_desc": lambda: F.col("w_desc"),
+    "hour_of_day": lambda: F.hour(F.col("pickup_hour")),
+    "pickup_month": lambda: month_start(F.to_date(F.col("pickup_hour"))),
+}
+
 DAILY = Rollup("daily_metrics", "pickup_date", "daily", True, False)
 HOURLY = Rollup("hourly_metrics", "pickup_hour", "hourly", True, False)
 DAY_OF_WEEK = Rollup("dayofweek_metrics", "day_of_week", "dow", False, False)

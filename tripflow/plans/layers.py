@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripflow.functions.columns import normalize_timestamps
 from tripflow.operators.enrich import enrich_trips
-from tripflow.operators.rollups import GOLD_ROLLUPS
+from tripflow.operators.rollups import GOLD_ROLLUPS, gold_summary
 from tripflow.session import pin_session_zone
 from tripflow.sources.files import scan_mixed
 from tripflow.sources.tables import TableStore
@@ -50,9 +50,15 @@ def write_silver(store: TableStore, trips: DataFrame, weather: DataFrame, zones:
 
 
 def write_gold(store: TableStore, silver: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Replace the five gold tables from stored silver (read from the store if not given)."""
+    """Replace the five gold tables from stored silver (read from the store if not given).
+
+    Silver is scanned once into :func:`gold_summary` partial aggregates,
+    checkpointed to the shared checkpoint folder, and every rollup is
+    derived from that summary, whose size does not grow with the trips.
+    """
     silver = silver if silver is not None else store.read(SILVER)
-    return {rollup.name: store.write(rollup.compute(silver), rollup.name) for rollup in GOLD_ROLLUPS}
+    summary = gold_summary(silver).checkpoint()
+    return {rollup.name: store.write(rollup.compute_from_summary(summary), rollup.name) for rollup in GOLD_ROLLUPS}
 
 
 def table_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
