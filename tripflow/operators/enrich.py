@@ -29,6 +29,7 @@ from tripflow.functions.columns import (
     default_label,
     hour_bucket,
     pickup_date,
+    standardize_names,
     trip_duration,
 )
 
@@ -71,31 +72,106 @@ class ZoneRole:
     borough: str
     zone: str
 
+    @property
+    def lookup_key(self) -> str:
+        return f"__{self.trip_key}_zone"
+
 
 PICKUP_ROLE = ZoneRole("PULocationID", "pickup_location", "pickup_zone")
 DROPOFF_ROLE = ZoneRole("DOLocationID", "dropoff_location", "dropoff_zone")
 
+WEATHER_HOUR = "__weather_hour"
+WEATHER_CODE = "__weather_code"
+
+
+def _lower(names) -> set[str]:
+    return {n.lower() for n in names}
 
-def zone_lookup(zones: DataFrame) -> DataFrame:
-    """Narrow the zone table to its id, borough and zone name.
 
-    Both roles project the same three columns, so the broadcast of the
-    second role reuses the first one's exchange.
+def zone_roles(zones: DataFrame, role: ZoneRole) -> DataFrame:
+    """The zone table in one role: its id as the role's join key, borough and zone renamed.
+
+    Only the id, borough and zone name are kept, so extra lookup columns
+    never reach silver twice.
     """
     return zones.select(
-        col("LocationID").alias("zone_id"),
-        col("Borough").alias("borough"),
-        col("Zone").alias("zone"),
+        col("LocationID").alias(role.lookup_key),
+        col("Borough").alias(role.borough),
+        col("Zone").alias(role.zone),
     )
 
 
-def code_lookup(codes: DataFrame) -> DataFrame:
-    """Narrow the weather-code table to ``w_code`` and ``w_desc``."""
-    return codes.select(col("w_code").alias("code_id"), col("w_desc").alias("code_label"))
+def project_codes(codes: DataFrame) -> DataFrame:
+    """The weather-code table narrowed to ``w_code`` and ``w_desc``."""
+    return codes.select(col("w_code"), col("w_desc"))
 
 
-def _lower(names) -> set[str]:
-    return {n.lower() for n in names}
+def weather_columns(trips: DataFrame, weather: DataFrame, time_column: str = "time") -> list[str]:
+    """Weather columns that silver keeps: all but the time keys, codes and row ids, and none a trip has."""
+    taken = _lower(trips.columns) | _lower(SILVER_RENAMES.get(c, c) for c in trips.columns)
+    dropped = _lower(WEATHER_DROPS) | {time_column.lower()}
+    return [c for c in weather.columns if c.lower() not in dropped and c.lower() not in taken]
+
+
+def join_hourly_weather(
+    trips: DataFrame, weather: DataFrame, time_column: str = "time", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Attach the weather rows stamped at each trip's pickup hour (left join; a repeated hour repeats the trip).
+
+    Adds the kept weather columns and the condition code (as a helper
+    column for the label join).  Weather is broadcast after a bounded size
+    check, so trips are never shuffled for it.
+    """
+    code = col("coco") if "coco" in _lower(weather.columns) else F.lit(None).cast("double")
+    side = weather.select(
+        col(time_column).alias(WEATHER_HOUR),
+        *[col(c) for c in weather_columns(trips, weather, time_column)],
+        code.alias(WEATHER_CODE),
+    )
+    side = broadcast_if_small(side, max_broadcast_rows)
+    joined = trips.join(side, hour_bucket(col(PICKUP)) == F.col(WEATHER_HOUR), "left")
+    return joined.drop(WEATHER_HOUR)
+
+
+def join_zone(
+    df: DataFrame, zones: DataFrame, role: ZoneRole, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Attach the borough and zone name of ``role``'s location id (left join; unmatched ids give NULL)."""
+    side = broadcast_if_small(zone_roles(zones, role), max_broadcast_rows)
+    return df.join(side, col(role.trip_key) == F.col(role.lookup_key), "left").drop(role.lookup_key)
+
+
+def join_pickup_zone(df: DataFrame, zones: DataFrame) -> DataFrame:
+    """Attach ``pickup_location`` (borough) and ``pickup_zone`` on ``PULocationID``."""
+    return join_zone(df, zones, PICKUP_ROLE)
+
+
+def join_dropoff_zone(df: DataFrame, zones: DataFrame) -> DataFrame:
+    """Attach ``dropoff_location`` (borough) and ``dropoff_zone`` on ``DOLocationID``."""
+    return join_zone(df, zones, DROPOFF_ROLE)
+
+
+def join_weather_code(df: DataFrame, codes: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Attach ``w_desc`` for the hour's condition code, ``Unknown`` when missing or unlisted."""
+    side = broadcast_if_small(
+        project_codes(codes).select(F.col("w_code").alias("__code_id"), F.col("w_desc").alias("__code_label")),
+        max_broadcast_rows,
+    )
+    joined = df.join(side, F.col(WEATHER_CODE) == F.col("__code_id"), "left")
+    return joined.withColumn("w_desc", default_label(F.col("__code_label"))).drop("__code_id", "__code_label")
+
+
+def finish_silver(df: DataFrame) -> DataFrame:
+    """Add the duration and pickup date, drop helper and unused columns, standardize names."""
+    out = df.withColumns(
+        {
+            "trip_duration": trip_duration(col(PICKUP), col(DROPOFF)),
+            "pickup_date": pickup_date(col(PICKUP)),
+        }
+    )
+    dropped = _lower(TRIP_DROPS) | {WEATHER_CODE.lower()}
+    out = out.select(*[col(c) for c in out.columns if c.lower() not in dropped])
+    return standardize_names(out)
 
 
 def enrich_trips(
@@ -104,7 +180,6 @@ def enrich_trips(
     zones: DataFrame,
     codes: DataFrame,
     weather_time_column: str = "time",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Build silver rows from bronze trips, weather and the two lookups.
 
@@ -115,44 +190,10 @@ def enrich_trips(
     weather columns pass through.  One row per trip when the lookup keys are
     unique; duplicate lookup keys multiply trips, as plain joins do.
     """
-    trip_drop = _lower(TRIP_DROPS)
-    trip_cols = [c for c in trips.columns if c.lower() not in trip_drop]
-    taken = _lower(SILVER_RENAMES.get(c, c) for c in trip_cols) | _lower(trip_cols)
-    weather_drop = _lower(WEATHER_DROPS) | {weather_time_column.lower()}
-    weather_cols = [c for c in weather.columns if c.lower() not in weather_drop and c.lower() not in taken]
-
-    code = col("coco") if "coco" in _lower(weather.columns) else F.lit(None).cast("double")
-    weather_side = weather.select(
-        col(weather_time_column).alias("weather_hour"),
-        *[col(c) for c in weather_cols],
-        code.alias("weather_code"),
-    )
-
-    zone_side = broadcast_if_small(zone_lookup(zones), max_broadcast_rows)
-    code_side = broadcast_if_small(code_lookup(codes), max_broadcast_rows)
-    weather_side = broadcast_if_small(weather_side, max_broadcast_rows)
-
-    t = trips.alias("t")
-    w = weather_side.alias("w")
-    pu = zone_side.alias("pu")
-    do = zone_side.alias("do")
-    wc = code_side.alias("wc")
-
-    joined = (
-        t.join(w, hour_bucket(col(PICKUP, "t")) == F.col("w.weather_hour"), "left")
-        .join(pu, col(PICKUP_ROLE.trip_key, "t") == F.col("pu.zone_id"), "left")
-        .join(do, col(DROPOFF_ROLE.trip_key, "t") == F.col("do.zone_id"), "left")
-        .join(wc, F.col("w.weather_code") == F.col("wc.code_id"), "left")
-    )
-    rename = {k.lower(): v for k, v in SILVER_RENAMES.items()}
-    return joined.select(
-        *[col(c, "t").alias(rename.get(c.lower(), c)) for c in trip_cols],
-        *[col(c, "w") for c in weather_cols],
-        F.col("pu.borough").alias(PICKUP_ROLE.borough),
-        F.col("pu.zone").alias(PICKUP_ROLE.zone),
-        F.col("do.borough").alias(DROPOFF_ROLE.borough),
-        F.col("do.zone").alias(DROPOFF_ROLE.zone),
-        default_label(F.col("wc.code_label")).alias("w_desc"),
-        trip_duration(col(PICKUP, "t"), col(DROPOFF, "t")).alias("trip_duration"),
-        pickup_date(col(PICKUP, "t")).alias("pickup_date"),
+    return (
+        trips.transform(join_hourly_weather, weather, weather_time_column)
+        .transform(join_pickup_zone, zones)
+        .transform(join_dropoff_zone, zones)
+        .transform(join_weather_code, codes)
+        .transform(finish_silver)
     )
