@@ -91,25 +91,33 @@ def rule_conditions(period_start: dt.datetime = PERIOD_START, period_end: dt.dat
 def trip_quality_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per check: failing rows (repeats count) and their share of all rows.
 
-    One pass computes every count; ``repeated_record`` is all rows minus
-    distinct trip ids.
+    The row checks are one global aggregate that never shuffles rows (each
+    task sends one row of partial counts).  ``repeated_record`` (all rows
+    minus distinct trip ids) shuffles the trip id alone, after counting
+    copies map-side; the two small results are stacked, not joined.
     """
     rules = rule_conditions()
     flagged = with_zone_flags(trips, zones)
     counts = flagged.agg(
         F.count(F.lit(1)).alias("__rows"),
-        F.count_distinct(col("trip_id")).alias("__ids"),
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()],
     )
-    counts = counts.withColumn("repeated_record", F.col("__rows") - F.col("__ids"))
-    stacked = ", ".join(f"'{name}', `{name}`" for name in CHECKS)
-    return counts.select(
-        F.col("__rows"),
-        F.expr(f"stack({len(CHECKS)}, {stacked}) AS (check_name, failing_rows)"),
-    ).select(
+    stacked = ", ".join(f"'{name}', `{name}`" for name in rules)
+    row_checks = counts.select(
+        F.col("__rows"), F.expr(f"stack({len(rules)}, {stacked}) AS (check_name, failing_rows)")
+    )
+    copies = trips.groupBy(col("trip_id").alias("__id")).agg(F.count(F.lit(1)).alias("__copies"))
+    extra = F.when(F.col("__id").isNull(), F.col("__copies")).otherwise(F.col("__copies") - 1)
+    repeated = copies.agg(
+        F.coalesce(F.sum("__copies"), F.lit(0)).alias("__rows"),
+        F.lit("repeated_record").alias("check_name"),
+        F.coalesce(F.sum(extra), F.lit(0)).alias("failing_rows"),
+    )
+    report = repeated.unionByName(row_checks)
+    return report.select(
         "check_name",
         F.col("failing_rows").cast("bigint").alias("failing_rows"),
-        (F.col("failing_rows") / F.col("__rows")).cast("double").alias("share"),
+        F.try_divide(F.col("failing_rows").cast("double"), F.col("__rows").cast("double")).alias("share"),
     )
 
 

@@ -146,8 +146,10 @@ def daily_trips_rolling_7d(trips: DataFrame) -> DataFrame:
 
     Each day's totals are spread to the seven dates whose window contains
     it and summed there, so no window runs over one unpartitioned group.
+    The daily totals (one row per date) are checkpointed, so the trips are
+    scanned once although the totals are used twice.
     """
-    daily = daily_totals(trips)
+    daily = daily_totals(trips).checkpoint()
     spread = daily.select(
         F.explode(F.sequence(F.lit(0), F.lit(6))).alias("__k"), "pickup_date", "count_trips", "revenue"
     ).select(F.date_add("pickup_date", F.col("__k")).alias("__target"), "count_trips", "revenue")
@@ -172,7 +174,7 @@ def daily_revenue_running_total(trips: DataFrame) -> DataFrame:
 
 def day_over_day_change(trips: DataFrame) -> DataFrame:
     """Trips per pickup date against the previous calendar day (0 when it had none)."""
-    daily = daily_totals(trips).select("pickup_date", "count_trips")
+    daily = daily_totals(trips).select("pickup_date", "count_trips").checkpoint()
     prev = daily.select(F.date_add("pickup_date", 1).alias("__next"), F.col("count_trips").alias("__prev"))
     out = daily.join(prev, daily["pickup_date"] == prev["__next"], "left")
     prev_trips = F.coalesce("__prev", F.lit(0)).cast("bigint")
