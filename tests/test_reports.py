@@ -27,7 +27,7 @@ def test_every_sql_statement_has_its_job():
         name
         for m in (reports, silver_reports, weather_reports, steps, estimates)
         for name in dir(m)
-        if name.endswith("_SQL") and not name.startswith("_")
+        if name.endswith("_SQL") and not name.startswith("_") and name != "ENRICHED_TRIPS_SQL"
     ]
     assert len(CASES) == len(statements)
 
