@@ -25,3 +25,10 @@ def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     cols, rows = duck(data_dir, sql)
     assert_same_rows(job(spark, data_dir), cols, rows)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_gold_summary_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    cols, rows = duck(data_dir, gold.GOLD_SUMMARY_SQL)
+    assert_same_rows(gold.gold_summary(spark, data_dir), cols, rows)

@@ -116,3 +116,24 @@ TOP_ROUTES_SQL = _rollup_sql("concat_ws(' > ', pickup_location, dropoff_location
 WEATHER_METRICS_SQL = _rollup_sql("w_desc", "w_desc", "weather", True, True)
 HOUR_OF_DAY_METRICS_SQL = _rollup_sql("CAST(hour(pickup_datetime) AS INTEGER)", "hour_of_day", "hod", False, True)
 MONTHLY_METRICS_SQL = _rollup_sql("CAST(date_trunc('month', pickup_date) AS DATE)", "pickup_month", "month", False, True)
+
+
+def gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial aggregates per (pickup hour, pickup borough, dropoff borough, label) from which gold derives."""
+    return rollups.gold_summary(load_inputs(spark, data_dir).silver())
+
+
+def _summary_sql() -> str:
+    parts = ["count(*) AS n"]
+    for source in rollups.SUMMARY_MEASURES:
+        parts += [f"sum({source}) AS s_{source}", f"count({source}) AS c_{source}",
+                  f"min({source}) AS lo_{source}", f"max({source}) AS hi_{source}"]
+    for source in rollups.SUMMARY_WEATHER:
+        parts += [f"sum({source}) AS s_{source}", f"count({source}) AS c_{source}"]
+    return (f"WITH silver AS ({ENRICHED_TRIPS_SQL})\n"
+            "SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, pickup_location, dropoff_location, w_desc,\n       "
+            + ",\n       ".join(parts) + "\nFROM silver GROUP BY 1, 2, 3, 4")
+
+
+# The gold summary stated in SQL over the raw tables.
+GOLD_SUMMARY_SQL = _summary_sql()
