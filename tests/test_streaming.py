@@ -55,7 +55,8 @@ def test_ingest_is_exactly_once_across_restarts(spark, raw, scratch_dir):
 def test_dedupe_emits_each_trip_once(spark, raw, scratch_dir):
     _run_in_two_deliveries(raw, scratch_dir, lambda landing: streams.dedupe_trip_stream(spark, _paths(scratch_dir, landing)))
     got = spark.read.parquet(f"{scratch_dir}/out")
-    want = normalize_timestamps(raw).dropDuplicates(["trip_id"])
+    assert got.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp_ntz"
+    want = raw.dropDuplicates(["trip_id"])
     assert got.count() == want.count() == got.select("trip_id").distinct().count()
     assert_same_rows(got.select(want.columns), want.columns, want.collect())
 

@@ -85,11 +85,16 @@ class StreamPaths:
     checkpoint: str
 
 
-def read_trip_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """New trip files of both formats as one stream, stamps as session-zone TIMESTAMP.
-
-    ``max_files_per_trigger`` bounds each micro-batch, so a backlog of many
-    files is processed in order in batches of bounded size.
+def read_trip_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int = 1, zoned: bool = True
+) -> DataFrame:
+    """New trip files of both formats as one stream.
+
+    With ``zoned`` the stamps become session-zone TIMESTAMP (as bronze
+    holds them); without, both formats keep the zoneless wall-clock value
+    (as delivered).  ``max_files_per_trigger`` bounds each micro-batch, so
+    a backlog of many files is processed in order in batches of bounded
+    size.
     """
     pin_session_zone(spark)
     parquet = (
@@ -98,12 +103,12 @@ def read_trip_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
         .parquet(folder_glob(landing, "parquet"))
     )
     csv = (
-        spark.readStream.schema(CSV_TRIP_SCHEMA)
+        spark.readStream.schema(CSV_TRIP_SCHEMA if zoned else PARQUET_TRIP_SCHEMA)
         .option("header", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(folder_glob(landing, "csv"))
     )
-    return normalize_timestamps(parquet).unionByName(csv)
+    return (normalize_timestamps(parquet) if zoned else parquet).unionByName(csv)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -155,10 +160,11 @@ def dedupe_trip_stream(spark: SparkSession, paths: StreamPaths) -> None:
     """Emit each trip id once, the first time it arrives, across files and restarts.
 
     The state holds every trip id seen so far (exact, no watermark), kept in
-    the RocksDB state store and checkpointed with the query.
+    the RocksDB state store and checkpointed with the query.  Records are
+    emitted as delivered, stamps zoneless.
     """
     configure_state_store(spark)
-    trips = read_trip_stream(spark, paths.landing)
+    trips = read_trip_stream(spark, paths.landing, zoned=False)
     _run(_file_sink(trips.dropDuplicates(["trip_id"]), paths))
 
 
