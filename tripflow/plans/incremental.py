@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,28 +89,20 @@ def refresh_gold_dates(store: TableStore, touched: DataFrame) -> dict[str, DataF
     return out
 
 
-# Folder prefix of the stored versions of an upserted table.
+# Folder prefix of the stored versions of an upserted table, and its log of committed versions.
 VERSION_PREFIX = "after="
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+VERSION_LOG = "_versions"
 
 
 def completed_versions(spark: SparkSession, table_path: str) -> list[str]:
     """Names of the committed versions of an upserted table, oldest first."""
-    fs, root = _hadoop_fs(spark, table_path)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith(VERSION_PREFIX) and fs.exists(success):
-            names.append(name)
-    return sorted(names)
+    try:
+        log = spark.read.schema("version string").parquet(f"{table_path}/{VERSION_LOG}")
+        return sorted(r.version for r in log.distinct().collect())
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return []
+        raise
 
 
 def upsert_deliveries(
@@ -119,11 +112,13 @@ def upsert_deliveries(
 
     Each merge keeps the stored records whose id the delivery does not
     carry and adds the delivery's records (one per id), written as a new
-    committed version named after the delivery's position and name.  A
-    delivery whose version is already committed is skipped, so rerunning
-    the sequence after a stop resumes where it stopped, and re-applying a
-    delivery changes nothing.  The anti join shuffles on ``trip_id``; a
-    delivery's ids are broadcast when their count is proven small.
+    version folder named after the delivery's position and name.  Once the
+    folder is written, the version is appended to the table's version log;
+    a delivery whose version is logged is skipped, so rerunning the
+    sequence after a stop resumes where it stopped (a version written but
+    not logged is simply rewritten), and re-applying a delivery changes
+    nothing.  The anti join shuffles on ``trip_id``; a delivery's ids are
+    broadcast when their count is proven small.
     """
     current: DataFrame | None = None
     done = set(completed_versions(spark, table_path))
@@ -141,6 +136,9 @@ def upsert_deliveries(
             kept = current.join(ids, col("trip_id") == F.col("__id"), "left_anti")
             merged = kept.unionByName(incoming)
         merged.write.mode("overwrite").parquet(target)
+        spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(
+            f"{table_path}/{VERSION_LOG}"
+        )
         current = spark.read.parquet(target)
     if current is None:
         raise ValueError("No delivery to merge")
