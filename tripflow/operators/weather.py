@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import PICKUP, UNKNOWN_LABEL, col, hour_bucket, wall_clock
@@ -108,15 +108,29 @@ def daily_weather_summary(weather: DataFrame) -> DataFrame:
 def rain_streaks(weather: DataFrame) -> DataFrame:
     """Every maximal run of consecutive rainy clock hours, with its length and rain.
 
-    Rainy hours are numbered in time order; within a run, hour index minus
-    that number is constant, which labels the run.  The numbering orders
-    the rainy hours of the whole series, which is bounded by the calendar
-    (at most 8,760 rows a year), not by trip volume.
+    Runs are labelled by pointer doubling, with joins only: each rainy hour
+    first points to the previous hour when that hour is rainy too (else to
+    itself), then every round replaces a pointer by its target's pointer.
+    After about log2(longest run) rounds every hour points to the first
+    hour of its run.  No window orders the whole series, and lineage is cut
+    with ``checkpoint()`` after each round.
     """
-    rainy = hourly_readings(weather).filter(F.col("prcp") > 0).select("hour", "prcp")
     index = (F.unix_seconds("hour") / 3600).cast("bigint")
-    order = Window.orderBy("hour")
-    labelled = rainy.withColumn("__run", index - F.row_number().over(order))
+    rainy = hourly_readings(weather).filter(F.col("prcp") > 0).select(index.alias("__i"), "hour", "prcp")
+    rainy = rainy.checkpoint()
+    hours = rainy.select(F.col("__i").alias("__prev"))
+    pointers = rainy.join(hours, F.col("__prev") == F.col("__i") - 1, "left").select(
+        "__i", F.coalesce("__prev", "__i").alias("__run")
+    ).checkpoint()
+    while True:
+        targets = pointers.select(F.col("__i").alias("__t"), F.col("__run").alias("__next"))
+        jumped = pointers.join(targets, F.col("__run") == F.col("__t")).select("__i", F.col("__next").alias("__run"))
+        jumped = jumped.checkpoint()
+        moved = jumped.alias("a").join(pointers.alias("b"), "__i").filter(F.col("a.__run") != F.col("b.__run"))
+        pointers = jumped
+        if moved.isEmpty():
+            break
+    labelled = rainy.join(pointers, "__i")
     return labelled.groupBy("__run").agg(
         F.min("hour").alias("start_hour"),
         F.max("hour").alias("end_hour"),
