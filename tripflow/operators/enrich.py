@@ -33,8 +33,10 @@ from tripflow.functions.columns import (
     trip_duration,
 )
 
-# Lookups with at most this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+# Lookups with at most this many rows are broadcast to every task.  Zones and
+# codes have a few hundred rows; hourly weather has 8,760 a year, so a
+# century of it still fits, while a lookup that grows with the trips does not.
+MAX_BROADCAST_ROWS = 1_000_000
 
 # Trip columns that silver does not keep.
 TRIP_DROPS = (
