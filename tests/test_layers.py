@@ -151,3 +151,20 @@ def test_delivery_order_puts_parquet_before_csv_of_a_month():
     names = ["trips_2024-05.csv", "trips_2024-01.parquet", "trips_2024-05.parquet", "trips_2024-02.parquet"]
     assert incremental.delivery_order(names) == [
         "trips_2024-01.parquet", "trips_2024-02.parquet", "trips_2024-05.parquet", "trips_2024-05.csv"]
+
+
+def test_command_line_refresh_and_schema(spark, small_dir, scratch_dir, capsys):
+    from tripflow import cli
+
+    trip_dir, weather_dir = _stage(spark, small_dir, scratch_dir)
+    args = [
+        "refresh", "--trips", trip_dir, "--weather", weather_dir,
+        "--zones", f"{small_dir}/taxi_zones.parquet", "--codes", f"{small_dir}/weather_codes.parquet",
+        "--warehouse", f"{scratch_dir}/warehouse", "--stage", "silver",
+    ]
+    assert cli.main(args) == 0
+    assert "enriched_trips" in capsys.readouterr().out
+    assert cli.main(["refresh", "--warehouse", f"{scratch_dir}/warehouse", "--stage", "gold"]) == 0
+    assert "weather_metrics" in capsys.readouterr().out
+    assert cli.main(["schema", "--trips", trip_dir]) == 0
+    assert "tpep_pickup_datetime" in capsys.readouterr().out
