@@ -129,6 +129,20 @@ def test_blank_csv_header_reads_as_c0_and_leaves_silver(spark, small_dir, scratc
     assert "_c0" not in silver.columns and "time" not in silver.columns
 
 
+def test_declared_csv_schema_reads_the_same_bronze(spark, trips, scratch_dir):
+    from tripflow.plans.layers import ingest_bronze
+    from tripflow.streaming.trips import CSV_TRIP_SCHEMA
+
+    trips.filter(F.col("source_file").endswith(".parquet")).write.mode("append").parquet(scratch_dir)
+    _csv(trips.filter(~F.col("source_file").endswith(".parquet")), scratch_dir)
+    declared = ingest_bronze(spark, scratch_dir, CSV_TRIP_SCHEMA)
+    inferred = ingest_bronze(spark, scratch_dir)
+    want = normalize_timestamps(trips)
+    assert declared.schema == want.schema
+    assert declared.exceptAll(want).count() == 0 and want.exceptAll(declared).count() == 0
+    assert inferred.select(want.columns).exceptAll(want).count() == 0
+
+
 def _one_trip(spark, pickup, dropoff, pu=1, do=2):
     # Made-up trip rows for edge cases.
     return spark.createDataFrame(

@@ -32,15 +32,26 @@ STAGES = ("all", "silver", "gold")
 REPORT_SCHEMA = StructType([StructField("table_name", StringType(), False), StructField("row_count", LongType(), False)])
 
 
-def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Mixed-format scan of a raw folder with zoneless stamps made session-zone stamps."""
-    return normalize_timestamps(scan_mixed(spark, folder))
+def ingest_bronze(spark: SparkSession, folder: str, csv_schema: StructType | None = None) -> DataFrame:
+    """Mixed-format scan of a raw folder with zoneless stamps made session-zone stamps.
+
+    Without ``csv_schema`` the CSV column types are inferred, which costs a
+    full extra pass over the CSV files; at scale pass the declared schema
+    (for trips, ``tripflow.streaming.trips.CSV_TRIP_SCHEMA``).
+    """
+    return normalize_timestamps(scan_mixed(spark, folder, csv_schema=csv_schema))
 
 
-def write_bronze(store: TableStore, trips_folder: str, weather_folder: str) -> tuple[DataFrame, DataFrame]:
+def write_bronze(
+    store: TableStore,
+    trips_folder: str,
+    weather_folder: str,
+    trips_csv_schema: StructType | None = None,
+    weather_csv_schema: StructType | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Replace the two bronze tables from their raw folders."""
-    trips = store.write(ingest_bronze(store.spark, trips_folder), BRONZE_TRIPS)
-    weather = store.write(ingest_bronze(store.spark, weather_folder), BRONZE_WEATHER)
+    trips = store.write(ingest_bronze(store.spark, trips_folder, trips_csv_schema), BRONZE_TRIPS)
+    weather = store.write(ingest_bronze(store.spark, weather_folder, weather_csv_schema), BRONZE_WEATHER)
     return trips, weather
 
 
@@ -75,11 +86,14 @@ def refresh_layers(
     zones: DataFrame | None = None,
     codes: DataFrame | None = None,
     stage: str = "all",
+    trips_csv_schema: StructType | None = None,
+    weather_csv_schema: StructType | None = None,
 ) -> DataFrame:
     """Rebuild the layers and report each written table with its row count.
 
     ``stage`` is ``all`` (bronze, silver and gold), ``silver`` (bronze and
-    silver only) or ``gold`` (gold only, from the stored silver).
+    silver only) or ``gold`` (gold only, from the stored silver).  The CSV
+    schemas, when given, spare the type-inference pass over raw CSV files.
     """
     stage = stage.lower()
     if stage not in STAGES:
@@ -90,7 +104,7 @@ def refresh_layers(
     if stage in ("all", "silver"):
         if None in (trips_folder, weather_folder, zones, codes):
             raise ValueError("The silver stage needs the trip and weather folders and both lookups")
-        trips, weather = write_bronze(store, trips_folder, weather_folder)
+        trips, weather = write_bronze(store, trips_folder, weather_folder, trips_csv_schema, weather_csv_schema)
         written[BRONZE_TRIPS], written[BRONZE_WEATHER] = trips, weather
         silver = write_silver(store, trips, weather, zones, codes)
         written[SILVER] = silver
