@@ -87,7 +87,7 @@ def test_sliding_windows_count_every_record_four_times(spark, raw, scratch_dir):
     _run_in_two_deliveries(
         raw, scratch_dir, lambda landing: streams.zone_sliding_demand_stream(spark, _paths(scratch_dir, landing))
     )
-    got = spark.read.parquet(f"{scratch_dir}/out")
+    got = streams.read_window_table(spark, f"{scratch_dir}/out")
     assert got.agg(F.sum("pickups")).first()[0] == 4 * raw.count()
     pickup = normalize_timestamps(raw).select(
         F.window("tpep_pickup_datetime", "60 minutes", "15 minutes").alias("w"), "PULocationID"

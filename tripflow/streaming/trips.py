@@ -10,9 +10,11 @@ same checkpoint resumes where it stopped: no file is read twice or skipped.
 * Sinks fed by ``foreachBatch`` write each micro-batch to a folder named by
   its batch id with overwrite, so a batch replayed after a failure replaces
   its own output instead of adding to it.
-* Aggregates whose rows change as data arrives (running rollups, sliding
-  window counts) keep their state in the state store and replace the
-  result table with the complete current result at every batch.
+* Aggregates whose rows change as data arrives keep their state in the
+  state store.  The running weather rollup (a few dozen rows) replaces its
+  table with the complete result at every batch; sliding-window counts,
+  which grow with history, merge only the windows a batch changed into a
+  table partitioned by window date.
 
 Jobs run with ``trigger(availableNow=True)``: each run processes every file
 that has landed, in arrival order, then stops; run them on a schedule or
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -201,10 +204,51 @@ def _complete_to_table(df: DataFrame, paths: StreamPaths) -> None:
     _run(query)
 
 
+WINDOW_KEY = ("window_start", "location_id")
+
+
+def _merge_changed_windows(path: str):
+    """Merge a batch of changed window counts into a table partitioned by window date.
+
+    Only the dates the batch touches are rewritten: their stored rows minus
+    the changed keys, plus the changed rows (checkpointed before the
+    partitions they were read from are replaced).  Replaying a batch merges
+    the same rows again, so the table does not change.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.withColumn("window_date", F.to_date("window_start")).checkpoint()
+        touched = changed.select("window_date").distinct()
+        try:
+            stored = spark.read.parquet(path).join(touched, "window_date", "left_semi")
+            kept = stored.join(changed.select(*WINDOW_KEY), list(WINDOW_KEY), "left_anti").select(*changed.columns)
+            merged = kept.unionByName(changed).checkpoint()
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            merged = changed
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("window_date")
+            .parquet(path)
+        )
+
+    return write
+
+
 def zone_sliding_demand_stream(
     spark: SparkSession, paths: StreamPaths, window: str = "60 minutes", slide: str = "15 minutes"
 ) -> None:
-    """Pickups per zone in sliding windows, nothing dropped as late; the table always holds every window."""
+    """Pickups per zone in sliding windows, nothing dropped as late.
+
+    The state store keeps every window's count; each micro-batch emits only
+    the windows it changed (update mode) and merges them into the table,
+    rewriting only the window dates they fall on, so the cost of a batch
+    follows what arrived, not the length of history.  Read the table with
+    :func:`read_window_table`.
+    """
     configure_state_store(spark)
     trips = read_trip_stream(spark, paths.landing)
     counts = trips.groupBy(F.window(col(PICKUP), window, slide).alias("w"), col("PULocationID")).agg(
@@ -216,7 +260,19 @@ def zone_sliding_demand_stream(
         F.col("PULocationID").alias("location_id"),
         "pickups",
     )
-    _complete_to_table(out, paths)
+    query = (
+        out.writeStream.outputMode("update")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(_merge_changed_windows(paths.output))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+
+
+def read_window_table(spark: SparkSession, path: str) -> DataFrame:
+    """The sliding-window table without its partition column."""
+    return spark.read.parquet(path).select("window_start", "window_end", "location_id", "pickups")
 
 
 def weather_metrics_stream(
