@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import DROPOFF, PICKUP, col
@@ -30,13 +30,18 @@ def exact_minutes() -> F.Column:
 
 
 def plausible_fare_rows(trips: DataFrame) -> DataFrame:
-    """One record per trip id with a positive fare, 0-100 miles and 0-300 minutes."""
-    rows = dedupe_trip_records(trips).select(
-        col("fare_amount").alias("y"), col("trip_distance").alias("x1"), exact_minutes().alias("x2")
-    )
-    return rows.filter(
+    """One record per trip id with a positive fare, 0-100 miles and 0-300 minutes.
+
+    Records sharing a trip id are copies, so filtering before removing the
+    copies gives the same rows and shuffles only the plausible ones (and
+    only the four columns the fit needs).
+    """
+    rows = trips.select(
+        col("trip_id"), col("fare_amount").alias("y"), col("trip_distance").alias("x1"), exact_minutes().alias("x2")
+    ).filter(
         (F.col("y") > 0) & (F.col("x1") > 0) & (F.col("x1") <= 100) & (F.col("x2") > 0) & (F.col("x2") <= 300)
     )
+    return dedupe_trip_records(rows).drop("trip_id")
 
 
 def fare_linear_model(trips: DataFrame) -> DataFrame:
@@ -75,19 +80,23 @@ def fare_linear_model(trips: DataFrame) -> DataFrame:
 
 
 def tip_training_rows(trips: DataFrame) -> DataFrame:
-    """Card trips (one per id) with a tip value, a positive fare and 0-100 miles."""
-    rows = dedupe_trip_records(trips).filter(
+    """Card trips (one per id) with a tip value, a positive fare and 0-100 miles.
+
+    Filtered before the copies are removed, as in :func:`plausible_fare_rows`.
+    """
+    rows = trips.filter(
         (col("payment_type") == 1)
         & col("tip_amount").isNotNull()
         & (col("fare_amount") > 0)
         & (col("trip_distance") > 0)
         & (col("trip_distance") <= 100)
-    )
-    return rows.select(
+    ).select(
+        col("trip_id"),
         (col("tip_amount") > 0).cast("double").alias("label"),
         col("fare_amount").alias("x1"),
         col("trip_distance").alias("x2"),
     )
+    return dedupe_trip_records(rows).drop("trip_id")
 
 
 def tip_given_model(trips: DataFrame, max_iterations: int = 50, tolerance: float = 1e-12) -> DataFrame:
