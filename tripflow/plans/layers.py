@@ -55,9 +55,24 @@ def write_bronze(
     return trips, weather
 
 
-def write_silver(store: TableStore, trips: DataFrame, weather: DataFrame, zones: DataFrame, codes: DataFrame) -> DataFrame:
-    """Replace ``enriched_trips`` (partitioned by pickup date) and return the stored rows."""
-    return store.write(enrich_trips(trips, weather, zones, codes), SILVER, partition_by=SILVER_PARTITIONS)
+def write_silver(
+    store: TableStore,
+    trips: DataFrame,
+    weather: DataFrame,
+    zones: DataFrame,
+    codes: DataFrame,
+    rebalance: bool = True,
+) -> DataFrame:
+    """Replace ``enriched_trips`` (partitioned by pickup date) and return the stored rows.
+
+    With ``rebalance`` (the default) silver is shuffled on the pickup date
+    before the write, so each date ends in a few well-sized files whatever
+    the input order.  Inputs already clustered by time (monthly delivery
+    files read in order) can skip that shuffle with ``rebalance=False``:
+    each task then writes only the few dates its split covers.
+    """
+    silver = enrich_trips(trips, weather, zones, codes)
+    return store.write(silver, SILVER, partition_by=SILVER_PARTITIONS, balance=rebalance)
 
 
 def write_gold(store: TableStore, silver: DataFrame | None = None) -> dict[str, DataFrame]:
