@@ -172,3 +172,36 @@ def demand_temperature_correlation(silver: DataFrame) -> DataFrame:
     valid = (F.col("hours") >= 2) & (F.col("__vx") > 0) & (F.col("__vt") > 0)
     corr = safe_ratio(F.col("__cov"), F.sqrt(F.col("__vx") * F.col("__vt")))
     return out.select("pickup_location", "hours", F.when(valid, corr).alias("corr"))
+
+
+# Upper bounds (miles, exclusive) of the distance bands and their labels.
+DISTANCE_BANDS = ((1, "0-1"), (2, "1-2"), (5, "2-5"), (10, "5-10"), (20, "10-20"))
+LAST_DISTANCE_BAND = "20+"
+
+
+def distance_band_metrics(silver: DataFrame) -> DataFrame:
+    """Trips, fares, tips, durations, tip rate and revenue per minute per trip-distance band.
+
+    Bands are 0-1, 1-2, 2-5, 5-10, 10-20 and 20+ miles (lower bound
+    included); a NULL distance forms the NULL band.
+    """
+    distance = F.col("trip_distance")
+    band = F.when(distance.isNull(), F.lit(None))
+    for upper, label in DISTANCE_BANDS:
+        band = band.when(distance < upper, label)
+    band = band.otherwise(LAST_DISTANCE_BAND)
+    return silver.groupBy(band.alias("distance_band")).agg(
+        _count().alias("count_trips"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg("tip_amount").alias("avg_tip"),
+        F.avg("trip_duration").alias("avg_duration"),
+        safe_ratio(F.sum("tip_amount"), F.sum("fare_amount")).alias("tip_rate"),
+        _profitability(),
+    )
+
+
+def borough_hour_profitability(silver: DataFrame) -> DataFrame:
+    """Trips, revenue and revenue per minute per pickup borough and clock hour of day."""
+    return silver.groupBy("pickup_location", F.hour("pickup_datetime").alias("hour_of_day")).agg(
+        _count().alias("count_trips"), F.sum("total_amount").alias("revenue"), _profitability()
+    )

@@ -69,6 +69,16 @@ def demand_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFr
     return breakdowns.demand_temperature_correlation(_silver(spark, data_dir))
 
 
+def distance_band_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares, tips, durations and revenue per minute per trip-distance band."""
+    return breakdowns.distance_band_metrics(_silver(spark, data_dir))
+
+
+def borough_hour_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per minute per pickup borough and clock hour of day."""
+    return breakdowns.borough_hour_profitability(_silver(spark, data_dir))
+
+
 _WITH_SILVER = f"WITH silver AS ({ENRICHED_TRIPS_SQL})\n"
 _PROFIT_SQL = "CASE WHEN sum(trip_duration) <> 0 THEN sum(total_amount) / sum(trip_duration) END AS profitability"
 _ROUTE_SQL = "concat_ws(' > ', pickup_location, dropoff_location)"
@@ -144,3 +154,19 @@ FROM (SELECT pickup_location, date_trunc('hour', pickup_datetime) AS h, CAST(cou
       FROM silver WHERE pickup_datetime IS NOT NULL AND temp IS NOT NULL GROUP BY 1, 2)
 GROUP BY 1
 """
+
+DISTANCE_BAND_METRICS_SQL = _WITH_SILVER + f"""
+SELECT CASE WHEN trip_distance IS NULL THEN NULL WHEN trip_distance < 1 THEN '0-1' WHEN trip_distance < 2 THEN '1-2'
+            WHEN trip_distance < 5 THEN '2-5' WHEN trip_distance < 10 THEN '5-10' WHEN trip_distance < 20 THEN '10-20'
+            ELSE '20+' END AS distance_band,
+       count(*) AS count_trips, avg(fare_amount) AS avg_fare, avg(tip_amount) AS avg_tip,
+       avg(trip_duration) AS avg_duration,
+       CASE WHEN sum(fare_amount) <> 0 THEN sum(tip_amount) / sum(fare_amount) END AS tip_rate, {_PROFIT_SQL}
+FROM silver GROUP BY 1
+"""
+
+BOROUGH_HOUR_PROFITABILITY_SQL = _WITH_SILVER + f"""
+SELECT pickup_location, CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS count_trips,
+       sum(total_amount) AS revenue, {_PROFIT_SQL}
+FROM silver GROUP BY 1, 2
+"""
