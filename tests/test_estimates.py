@@ -11,18 +11,25 @@ from tests.compare import duck
 from tripflow.plans import estimates
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def data_dir(request):
+    from tests.conftest import data_root
+
+    return f"{data_root()}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def trips_pdf(small_dir):
-    cols, rows = duck(small_dir, "SELECT * FROM taxi_trips")
+def trips_pdf(data_dir):
+    cols, rows = duck(data_dir, "SELECT * FROM taxi_trips")
     import pandas as pd
 
     return pd.DataFrame(rows, columns=cols)
 
 
-def test_distinct_pairs_within_stated_error(spark, small_dir):
-    got = {r.pickup_date: r for r in estimates.approx_distinct_zone_pairs_per_day(spark, small_dir).collect()}
+def test_distinct_pairs_within_stated_error(spark, data_dir):
+    got = {r.pickup_date: r for r in estimates.approx_distinct_zone_pairs_per_day(spark, data_dir).collect()}
     _, exact = duck(
-        small_dir,
+        data_dir,
         "SELECT CAST(tpep_pickup_datetime AS DATE), count(*), count(DISTINCT (PULocationID, DOLocationID)) "
         "FROM taxi_trips GROUP BY 1",
     )
@@ -35,11 +42,11 @@ def test_distinct_pairs_within_stated_error(spark, small_dir):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
-def test_fare_quantiles_rank_error(spark, small_dir):
+def test_fare_quantiles_rank_error(spark, data_dir):
     from tripflow.plans.gold import ENRICHED_TRIPS_SQL
 
-    got = estimates.approx_fare_quantiles_by_borough(spark, small_dir).collect()
-    _, rows = duck(small_dir, f"SELECT pickup_location, fare_amount FROM ({ENRICHED_TRIPS_SQL}) WHERE fare_amount IS NOT NULL")
+    got = estimates.approx_fare_quantiles_by_borough(spark, data_dir).collect()
+    _, rows = duck(data_dir, f"SELECT pickup_location, fare_amount FROM ({ENRICHED_TRIPS_SQL}) WHERE fare_amount IS NOT NULL")
     by_borough: dict = {}
     for borough, fare in rows:
         by_borough.setdefault(borough, []).append(fare)
@@ -55,8 +62,8 @@ def test_fare_quantiles_rank_error(spark, small_dir):
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
 
 
-def test_heavy_hitters(spark, small_dir, trips_pdf):
-    got = {r.location_id: r for r in estimates.approx_top_pickup_zones(spark, small_dir).collect()}
+def test_heavy_hitters(spark, data_dir, trips_pdf):
+    got = {r.location_id: r for r in estimates.approx_top_pickup_zones(spark, data_dir).collect()}
     counts = trips_pdf.groupby("PULocationID").size()
     n = len(trips_pdf)
     for zone, c in counts.items():
@@ -69,10 +76,10 @@ def test_heavy_hitters(spark, small_dir, trips_pdf):
         assert math.isclose(r.est_share, r.est_pickups / n)
 
 
-def test_stratified_sample_bounds_and_repeatability(spark, small_dir, trips_pdf):
-    sample = estimates.stratified_trip_sample(spark, small_dir)
+def test_stratified_sample_bounds_and_repeatability(spark, data_dir, trips_pdf):
+    sample = estimates.stratified_trip_sample(spark, data_dir)
     first = sorted(r.trip_id for r in sample.collect())
-    again = sorted(r.trip_id for r in estimates.stratified_trip_sample(spark, small_dir).collect())
+    again = sorted(r.trip_id for r in estimates.stratified_trip_sample(spark, data_dir).collect())
     assert first == again
     assert sample.columns == list(trips_pdf.columns)
     days = trips_pdf["tpep_pickup_datetime"].dt.date
@@ -87,10 +94,10 @@ def test_stratified_sample_bounds_and_repeatability(spark, small_dir, trips_pdf)
         assert first.count(trip_id) <= by_id[trip_id]
 
 
-def test_sampled_revenue_within_bound(spark, small_dir):
-    got = {r.pickup_date: r for r in estimates.sampled_daily_revenue(spark, small_dir).collect()}
+def test_sampled_revenue_within_bound(spark, data_dir):
+    got = {r.pickup_date: r for r in estimates.sampled_daily_revenue(spark, data_dir).collect()}
     _, exact = duck(
-        small_dir,
+        data_dir,
         "SELECT CAST(tpep_pickup_datetime AS DATE), count(*), sum(total_amount), sum(total_amount * total_amount) "
         "FROM taxi_trips GROUP BY 1",
     )
@@ -121,8 +128,8 @@ def _pagerank_brute_force(pdf, damping=0.85):
     return dict(zip(nodes, rank))
 
 
-def test_pagerank_matches_power_iteration(spark, small_dir, trips_pdf):
-    got = {r.location_id: r.rank for r in estimates.zone_flow_pagerank(spark, small_dir).collect()}
+def test_pagerank_matches_power_iteration(spark, data_dir, trips_pdf):
+    got = {r.location_id: r.rank for r in estimates.zone_flow_pagerank(spark, data_dir).collect()}
     want = _pagerank_brute_force(trips_pdf)
     assert set(got) == set(want)
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
@@ -137,8 +144,8 @@ def _plausible(pdf):
     return one[keep], minutes[keep]
 
 
-def test_fare_model_is_least_squares(spark, small_dir, trips_pdf):
-    got = estimates.fare_linear_model(spark, small_dir).collect()[0]
+def test_fare_model_is_least_squares(spark, data_dir, trips_pdf):
+    got = estimates.fare_linear_model(spark, data_dir).collect()[0]
     rows, minutes = _plausible(trips_pdf)
     x = np.column_stack([np.ones(len(rows)), rows.trip_distance.to_numpy(), minutes.to_numpy()])
     y = rows.fare_amount.to_numpy()
@@ -150,8 +157,8 @@ def test_fare_model_is_least_squares(spark, small_dir, trips_pdf):
     assert math.isclose(got.r2, r2, rel_tol=1e-6)
 
 
-def test_tip_model_is_maximum_likelihood(spark, small_dir, trips_pdf):
-    got = estimates.tip_given_model(spark, small_dir).collect()[0]
+def test_tip_model_is_maximum_likelihood(spark, data_dir, trips_pdf):
+    got = estimates.tip_given_model(spark, data_dir).collect()[0]
     one = trips_pdf.drop_duplicates("trip_id")
     rows = one[(one.payment_type == 1) & one.tip_amount.notna() & (one.fare_amount > 0)
                & (one.trip_distance > 0) & (one.trip_distance <= 100)]
@@ -170,8 +177,8 @@ def test_tip_model_is_maximum_likelihood(spark, small_dir, trips_pdf):
         assert math.isclose(a, b, rel_tol=1e-4, abs_tol=1e-9)
 
 
-def test_clusters_cover_every_pickup_zone(spark, small_dir, trips_pdf):
-    got = estimates.zone_demand_clusters(spark, small_dir).collect()
+def test_clusters_cover_every_pickup_zone(spark, data_dir, trips_pdf):
+    got = estimates.zone_demand_clusters(spark, data_dir).collect()
     zones = set(trips_pdf.PULocationID.dropna().astype(int))
     assert {r.location_id for r in got} == zones
     assert all(0 <= r.cluster < 4 for r in got)
@@ -229,8 +236,8 @@ def test_forecast_beats_predicting_zero_on_the_held_out_day(spark):
     assert model_rmse < zero_rmse
 
 
-def test_anomaly_scores_one_row_per_trip(spark, small_dir, trips_pdf):
-    got = estimates.fare_anomaly_scores(spark, small_dir).toPandas()
+def test_anomaly_scores_one_row_per_trip(spark, data_dir, trips_pdf):
+    got = estimates.fare_anomaly_scores(spark, data_dir).toPandas()
     assert len(got) == len(trips_pdf)
     assert (got.score >= 0).all()
     worst = got.sort_values("score", ascending=False).head(5)
