@@ -73,6 +73,27 @@ def test_refresh_stages_and_rerun(spark, small_dir, scratch_dir):
         assert_same_rows(store.read(name), store.read(name).columns, rows)
 
 
+def test_tables_are_registered_in_the_catalog(spark, small_dir, scratch_dir):
+    from tripflow.sources.tables import read_table
+
+    inputs = load_inputs(spark, small_dir)
+    store = TableStore(spark, f"{scratch_dir}/warehouse", database="tripflow_catalog_test")
+    silver = layers.write_silver(store, normalize_timestamps(inputs.trips), normalize_timestamps(inputs.weather),
+                                 inputs.zones, inputs.codes)
+    layers.write_gold(store, silver)
+    silver_rows = silver.count()
+    assert read_table(spark, "tripflow_catalog_test.enriched_trips").count() == silver_rows
+    daily = spark.sql("SELECT count(*) FROM tripflow_catalog_test.daily_metrics").first()[0]
+    assert daily == silver.select("pickup_date").distinct().count()
+    march = spark.sql(
+        "SELECT count(*) FROM tripflow_catalog_test.enriched_trips WHERE pickup_date = DATE '2024-03-01'"
+    ).first()[0]
+    assert march == silver.filter(F.col("pickup_date") == "2024-03-01").count()
+    smaller = normalize_timestamps(inputs.trips).filter(F.col("source_file") == "trips_2024-01.parquet")
+    rewritten = layers.write_silver(store, smaller, normalize_timestamps(inputs.weather), inputs.zones, inputs.codes)
+    assert read_table(spark, "tripflow_catalog_test.enriched_trips").count() == rewritten.count() < silver_rows
+
+
 def test_unknown_stage_is_rejected(spark, scratch_dir):
     with pytest.raises(ValueError, match="Unknown stage"):
         layers.refresh_layers(spark, TableStore(spark, scratch_dir), stage="bronze")

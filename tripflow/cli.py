@@ -4,7 +4,7 @@ Run with ``spark-submit tripflow/cli.py ...`` (or ``python -m tripflow.cli``)::
 
     refresh --trips s3a://raw/trips --weather s3a://raw/weather \\
             --zones s3a://lookups/taxi_zones.parquet --codes s3a://lookups/weather_codes.parquet \\
-            --warehouse s3a://warehouse/taxi [--stage all|silver|gold]
+            --warehouse s3a://warehouse/taxi [--stage all|silver|gold] [--database taxi]
     schema  --trips s3a://raw/trips
 
 The session is whatever ``spark-submit`` configures (master, memory, the
@@ -32,6 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--codes", help="weather-code lookup (Parquet)")
     refresh.add_argument("--warehouse", required=True, help="folder that holds the tables")
     refresh.add_argument("--stage", default="all", choices=STAGES)
+    refresh.add_argument("--database", help="also register the tables in this catalog database")
     schema = sub.add_parser("schema", help="print the schema of a raw trip folder")
     schema.add_argument("--trips", required=True, help="raw trip folder (Parquet and CSV)")
     return parser
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     zones = spark.read.parquet(args.zones) if args.zones else None
     codes = spark.read.parquet(args.codes) if args.codes else None
     report = refresh_layers(
-        spark, TableStore(spark, args.warehouse), args.trips, args.weather, zones, codes, args.stage
+        spark, TableStore(spark, args.warehouse, args.database), args.trips, args.weather, zones, codes, args.stage
     )
     report.show(truncate=False)
     return 0
