@@ -33,11 +33,6 @@ def touched_dates(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_date(col(PICKUP)).alias("touched_date")).distinct()
 
 
-def _on_touched(df: DataFrame, date: F.Column, touched: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``date`` is a touched date (NULL matching NULL)."""
-    return df.join(broadcast_if_small(touched), date.eqNullSafe(F.col("touched_date")), "left_semi")
-
-
 def _date_range_filter(rows: DataFrame, touched: DataFrame) -> DataFrame:
     """A pushed-down range predicate on pickup covering the touched dates (skips row groups)."""
     lo, hi = touched.agg(F.min("touched_date"), F.max("touched_date")).first()
@@ -64,20 +59,29 @@ def refresh_silver_dates(
     includes the delivery).  Dates are taken in the session zone.
     """
     touched = touched_dates(delivery).checkpoint()
-    rows = _on_touched(_date_range_filter(bronze_trips, touched), F.to_date(col(PICKUP)), touched)
+    rows = _date_range_filter(bronze_trips, touched).filter(date_in(F.to_date(col(PICKUP)), touched))
     store.replace_partitions(enrich_trips(rows, weather, zones, codes), SILVER, SILVER_PARTITIONS)
     return store.read(SILVER)
 
 
+def date_in(date: F.Column, touched: DataFrame) -> F.Column:
+    """``date`` is one of the touched dates (a NULL touched date matches NULL)."""
+    values = [r.touched_date for r in touched.orderBy("touched_date").collect()]
+    present = [v for v in values if v is not None]
+    condition = date.isin(present) if present else F.lit(False)
+    return condition | date.isNull() if None in values else condition
+
+
 def refresh_gold_dates(store: TableStore, touched: DataFrame) -> dict[str, DataFrame]:
     """Recompute the daily and hourly rows of the touched dates from stored silver; keep the rest.
 
-    The semi join on the partition column lets dynamic partition pruning
-    restrict the silver scan to the touched dates.  The merged result is
+    The touched dates (one value per calendar day of the delivery, so a
+    short list) become a literal filter on the partition column, which
+    prunes the silver scan to those date folders.  The merged result is
     checkpointed before it replaces the table it was read from.
     """
     silver = store.read(SILVER)
-    fresh = _on_touched(silver, F.col("pickup_date"), touched)
+    fresh = silver.filter(date_in(F.col("pickup_date"), touched))
     out = {}
     for rollup, key_date in ((DAILY, F.col("pickup_date")), (HOURLY, F.to_date(F.col("pickup_hour")))):
         new_rows = rollup.compute(fresh)
