@@ -36,6 +36,7 @@ def test_mixed_folder_reads_each_format_once_and_ignores_decoys(spark, trips, sc
     even.write.mode("append").parquet(scratch_dir)
     _csv(odd, scratch_dir)
     even.limit(3).write.mode("append").parquet(os.path.join(scratch_dir, "subfolder"))
+    # Made up for the test: a stray text file the scans must ignore.
     with open(os.path.join(scratch_dir, "readme.txt"), "w") as handle:
         handle.write("not a trip file\n")
 
@@ -73,6 +74,7 @@ def test_empty_and_missing_folders_name_the_path(spark, scratch_dir):
 
 def test_corrupt_parquet_fails_instead_of_dropping_the_format(spark, trips, scratch_dir):
     _csv(trips.limit(10), scratch_dir)
+    # Made up for the test: a deliberately corrupt Parquet file.
     with open(os.path.join(scratch_dir, "broken.parquet"), "wb") as handle:
         handle.write(b"made up for the test: not a parquet file")
     with pytest.raises(Exception) as caught:
