@@ -43,6 +43,19 @@ def test_rollup_of_stored_silver_is_one_shuffle_over_pruned_columns(spark, small
     assert "pickup_location" in scan and "temp" not in scan and "source_file" not in scan
 
 
+def test_gold_summary_is_one_pruned_scan_and_one_shuffle(spark, small_dir, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    silver = store.write(load_inputs(spark, small_dir).silver(), SILVER, partition_by=SILVER_PARTITIONS)
+    plan = plan_of(rollups.gold_summary(silver))
+    (scan,) = scanned_columns(plan)
+    data_columns = [c for c in scan if c != "pickup_date"]
+    assert sorted(data_columns) == sorted(
+        ["pickup_datetime", "pickup_location", "dropoff_location", "w_desc", *rollups.SUMMARY_MEASURES,
+         *rollups.SUMMARY_WEATHER]
+    )
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_date_filter_on_stored_silver_prunes_partitions(spark, small_dir, scratch_dir):
     from pyspark.sql import functions as F
 
