@@ -59,6 +59,21 @@ def test_one_format_and_trailing_slash(spark, trips, scratch_dir):
         scan_by_format(spark, scratch_dir, "csv")
 
 
+def test_each_format_reads_only_its_own_files(spark, trips, scratch_dir):
+    is_parquet = F.col("source_file").endswith(".parquet")
+    trips.filter(is_parquet).write.mode("append").parquet(scratch_dir)
+    _csv(trips.filter(~is_parquet), scratch_dir)
+    parquet = scan_by_format(spark, scratch_dir, "Parquet")
+    csv = scan_by_format(spark, scratch_dir, "CSV")
+    mixed = scan_by_format(spark, scratch_dir, "mixed")
+    assert parquet.count() == trips.filter(is_parquet).count()
+    assert csv.count() == trips.filter(~is_parquet).count()
+    assert mixed.count() == trips.count()
+    assert parquet.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp_ntz"
+    assert csv.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp"
+    assert mixed.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp"
+
+
 def test_unknown_format_is_rejected(spark, scratch_dir):
     with pytest.raises(ValueError, match="Unknown data format"):
         scan_by_format(spark, scratch_dir, "json")
