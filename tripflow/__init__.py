@@ -13,6 +13,7 @@ Subpackages:
 * ``tripflow.operators`` - DataFrame -> DataFrame building blocks.
 * ``tripflow.plans``     - jobs that read the raw tables and run the operators.
 * ``tripflow.streaming`` - Structured Streaming versions of the ingest jobs.
+* ``tripflow.cli``       - command line for the layer refresh and the raw schema.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
