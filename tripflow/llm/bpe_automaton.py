@@ -17,12 +17,13 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tripflow.llm.tables import read_table
+from tripflow.llm.tables import read_table, small_parts, with_column
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -32,9 +33,8 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-_START = -1
-_KEPT_WORDS = 300_000
-_KEPT_ARCS = 2_000_000
+_KEPT_WORDS = 200_000
+_KEPT_ARCS = 300_000
 
 
 def vocabulary_text(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -50,6 +50,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def arc_labels(spec: dict) -> dict[int, bytes]:
+    """The bytes that each token id of a vocabulary file stands for."""
+    letters = byte_letters()
+    labels = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items() if all(c in letters for c in t)}
+    return labels | {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
+
+
+def decode_ids(labels: dict[int, bytes], ids: list[int]) -> str:
+    """The labels of the arcs in turn, read as UTF-8."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class BpeAutomaton:
     """Encodes and decodes text with the vocabulary and merges of a byte-level BPE file."""
 
@@ -58,7 +70,7 @@ class BpeAutomaton:
         if spec.get("normalizer") or spec["model"]["type"] != "BPE" or spec["pre_tokenizer"].get("add_prefix_space"):
             raise ValueError("only plain byte-level BPE vocabularies are supported")
         letters, ids = byte_letters(), spec["model"]["vocab"]
-        self.labels: dict[int, bytes] = {i: bytes(letters[c] for c in t) for t, i in ids.items() if all(c in letters for c in t)}
+        self.labels = arc_labels(spec)
         self.merges: dict[tuple[int, int], int] = {}  # pair -> its place in the order of merges
         self.halves: dict[int, tuple[int, int, int]] = {}  # token -> place of its merge, left, right
         for place, merge in enumerate(spec["model"]["merges"]):
@@ -66,10 +78,11 @@ class BpeAutomaton:
             pair = (ids[left], ids[right])
             self.merges[pair] = place
             self.halves.setdefault(ids[left + right], (place, *pair))
-        self.tokens = {self.labels[i]: i for i in self.halves} | {self.labels[i]: i for t, i in ids.items() if len(t) == 1 and t in letters}
-        self.longest = max(map(len, self.tokens))
+        self.tokens = {self.labels[i]: i for i in chain(self.halves, (ids[c] for c in letters if c in ids))}
+        self.reach: dict[bytes, int] = {}  # longest token that begins with these three bytes
+        for label in self.tokens:
+            self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 0))
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.labels |= {i: t.encode() for t, i in special.items()}
         self.special = special
         self.around = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.pieces = regex.compile(PIECES)
@@ -102,20 +115,26 @@ class BpeAutomaton:
         return found
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        """Tokens on the automaton's path for one piece of text."""
+        """Tokens on the automaton's path for one piece of text.
+
+        Takes the longest token that an arc allows and steps back from dead
+        ends.  A prefix has one path only, so a dead end is never tried twice.
+        """
         raw = word.encode("utf-8", "surrogatepass")
-        states = [_START]  # the state after each prefix
-        for end in range(1, len(raw) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                token = self.tokens.get(raw[begin:end])
-                if token is not None and (begin == 0 or self.has_arc(states[begin], token)):  # true for one token only
-                    states.append(token)
+        path: list[int] = []
+        at, size, dead = 0, len(raw), set()
+        tokens, reach = self.tokens, self.reach
+        while at < size:
+            for end in range(min(size, at + reach.get(raw[at : at + 3], 2)), at, -1):
+                token = tokens.get(raw[at:end])
+                if token is not None and end not in dead and (not path or self.has_arc(path[-1], token)):
+                    path.append(token)
+                    at = end
                     break
-        path, end = [], len(raw)
-        while end:
-            path.append(states[end])
-            end -= len(self.labels[states[end]])
-        return tuple(reversed(path))
+            else:
+                dead.add(at)
+                at -= len(self.labels[path.pop()])
+        return tuple(path)
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a whole text; none for null or empty text."""
@@ -140,7 +159,7 @@ class BpeAutomaton:
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the arcs in turn, read as UTF-8."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+        return decode_ids(self.labels, ids)
 
 
 def with_token_ids(documents: DataFrame, vocabulary: str, column: str = "token_ids") -> DataFrame:
@@ -149,25 +168,28 @@ def with_token_ids(documents: DataFrame, vocabulary: str, column: str = "token_i
     A column named like the new one is replaced.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = BpeAutomaton(vocabulary)
-        for texts in batches:
-            yield pd.Series([np.array(automaton.encode(t), np.int32) for t in texts], dtype=object)
+        for part in small_parts(batches):
+            ids = [automaton.encode(t) for t in part["text"].to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)])
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+            yield with_column(part, column, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
 
-    return documents.withColumn(column, encode("text"))
+    kept = documents.drop(column)
+    return kept.mapInArrow(encode, StructType([*kept.schema, StructField(column, ArrayType(IntegerType()))]))
 
 
 def with_decoded_text(encoded: DataFrame, vocabulary: str, ids: str = "token_ids", column: str = "decoded") -> DataFrame:
     """Add the text that the token ids stand for; null ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = BpeAutomaton(vocabulary)
-        for lists in batches:
-            yield pd.Series([automaton.decode([] if x is None else x.tolist()) for x in lists], dtype=object)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels = arc_labels(json.loads(vocabulary))
+        for part in small_parts(batches):
+            yield with_column(part, column, pa.array([decode_ids(labels, x or []) for x in part[ids].to_pylist()], pa.string()))
 
-    return encoded.withColumn(column, decode(ids))
+    kept = encoded.drop(column)
+    return kept.mapInArrow(decode, StructType([*kept.schema, StructField(column, StringType())]))
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

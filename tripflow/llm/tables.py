@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +42,15 @@ def bounded_sample(frame: DataFrame, key: str, max_rows: int) -> DataFrame:
     """
     share = min(1.0, max_rows / max(1, frame.count()))
     return frame.where(F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) < int(share * HASH_RANGE))
+
+
+def small_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices that keep a task's Python objects few."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    """``batch`` with one more column at the end."""
+    return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
