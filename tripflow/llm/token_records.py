@@ -11,6 +11,7 @@ which is all that a shuffled reader needs.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
@@ -23,17 +24,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripflow.llm.bpe_automaton import vocabulary_text
+from tripflow.llm.bpe_automaton import byte_letters, vocabulary_text
 from tripflow.llm.shared_files import new_file, open_file
-from tripflow.llm.tables import read_table, stored
+from tripflow.llm.tables import read_table, small_parts, stored
 from tripflow.session import fresh_work_dir
 
 END_ID = 2
 SHARDS = "records string, index string, width int, first_doc long, n_ids long"
 
 _INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
-_KEPT_WORDS = 300_000
-_INDEX_ROWS = 50_000
+_KEPT_WORDS = 100_000
 
 
 def masked(checksum: int) -> int:
@@ -63,33 +63,49 @@ class CachedEncoder:
     A single space before a character that is not white space always starts a
     new piece, so such texts can be encoded word by word.  Texts with other
     white space after a space, or with special tokens, are encoded whole.
+    Ids are kept as little-endian numbers of ``width`` bytes.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, width: int) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already share the cores
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = {b: letter for letter, b in byte_letters().items()}
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r" \s", " $", *special]))
-        self.words: dict[str, list[int]] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
-        """Ids of each whole text; null is empty."""
-        for text in texts:
-            if not text or self.whole.search(text):
-                yield self._ids([text or ""])[0]
-                continue
-            first, *words = text.split(" ")
-            missing = list(set(words).difference(self.words))
-            if len(self.words) + len(missing) > _KEPT_WORDS:
-                self.words.clear()
-                missing = list(set(words))
-            if missing:
-                self.words.update(zip(missing, self._ids([" " + w for w in missing]), strict=True))
-            yield self._ids([first])[0] + list(chain.from_iterable(map(self.words.__getitem__, words)))
+        self.pack = {n: struct.Struct(f"<{n}{'H' if width == 2 else 'I'}").pack for n in range(64)}
+        self.kind = f"<u{width}"
+        self.words: dict[str, bytes] = {}
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return self.pack[len(ids)](*ids) if len(ids) in self.pack else np.array(ids, self.kind).tobytes()
+
+    def _text(self, text: str) -> bytes:
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word after a space; letters alone are one piece, which the model takes directly."""
+        if word.isalpha():
+            piece = " " + word
+            return self._packed([t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])
+        if word[-1] in ".," and word[:-1].isalpha():
+            return self._word(word[:-1]) + self._text(word[-1])
+        return self._text(" " + word)
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text; null is empty."""
+        if not text or self.whole.search(text):
+            return self._text(text or "")
+        first, *words = text.split(" ")
+        missing = set(words).difference(self.words)
+        if len(self.words) + len(missing) > _KEPT_WORDS:
+            self.words.clear()
+            missing = set(words)
+        for word in missing:
+            self.words[word] = self._word(word)
+        return self._text(first) + b"".join(map(self.words.__getitem__, words))
 
 
 def write_token_records(documents: DataFrame, vocabulary: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -103,20 +119,19 @@ def write_token_records(documents: DataFrame, vocabulary: str, folder: str, end_
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, out, offset, total, first = None, None, 0, 0, None
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in small_parts(batches):
             if out is None:
-                encoder, first = CachedEncoder(vocabulary), batch["doc_id"][0].as_py()
+                encoder, first = CachedEncoder(vocabulary, width), batch["doc_id"][0].as_py()
                 records, out = new_file(folder, ".records")
                 index, index_file = new_file(folder, ".index")
                 writer = pa.ipc.new_file(index_file, _INDEX)
             offsets, counts = [], []
-            for ids in encoder.encode(batch["text"].to_pylist()):
-                data = frame(np.array([*ids, end_id], f"<u{width}").tobytes())
+            for text in batch["text"].to_pylist():
+                payload = encoder.encode(text) + end_id.to_bytes(width, "little")
+                data = frame(payload)
                 out.write(data)
                 offsets.append(offset)
-                counts.append(len(ids) + 1)
+                counts.append(len(payload) // width)
                 offset += len(data)
             total += sum(counts)
             writer.write(pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(offsets), pa.array(counts)], schema=_INDEX))
