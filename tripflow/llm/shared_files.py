@@ -23,7 +23,7 @@ def new_file(folder: str, suffix: str) -> tuple[str, NativeFile]:
     uri = f"{folder}/{uuid.uuid4().hex}{suffix}"
     system, path = place(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    return uri, system.open_output_stream(path)
+    return uri, system.open_output_stream(path, compression=None)
 
 
 def open_file(uri: str) -> NativeFile:
