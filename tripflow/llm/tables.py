@@ -54,3 +54,12 @@ def small_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[
 def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     """``batch`` with one more column at the end."""
     return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
+
+
+def small_side(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``frame``, marked for broadcast if a count proves that it has few narrow rows.
+
+    Larger frames stay unmarked and are joined by a shuffle.  ``frame`` should
+    be stored, so that counting it is cheap.
+    """
+    return F.broadcast(frame) if frame.count() <= max_rows else frame
