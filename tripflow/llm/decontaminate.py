@@ -181,7 +181,10 @@ def _search(texts: DataFrame, passages: list[tuple[int, np.ndarray]], space: Lat
                 begins, ends = passage_bounds(len(hashes))
                 sums, best = space.sums(hashes), {}
                 cosines = unit(sums[ends] - sums[begins]) @ vectors.T
-                for k, i in zip(*(x.tolist() for x in np.nonzero(cosines >= MIN_COSINE)), strict=True):
+                close = cosines >= MIN_COSINE
+                present = set(hashes.tolist())
+                answered = [i for i in np.flatnonzero(close.any(axis=0)).tolist() if len(answers[i] & present) >= MIN_ANSWER * len(answers[i])]
+                for k, i in ((k, i) for i in answered for k in np.flatnonzero(close[:, i]).tolist()):
                     item, own = passages[i]
                     start = max(0, int(begins[k]) - STEP_WORDS)
                     near = hashes[start : start + PASSAGE_WORDS + 2 * STEP_WORDS]
