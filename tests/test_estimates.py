@@ -230,6 +230,7 @@ def test_forecast_beats_predicting_zero_on_the_held_out_day(spark):
     data_dir = f"{data_root()}/sf0.01"
     pdf = estimates.zone_hourly_demand_forecast(spark, data_dir).toPandas()
     assert len(pdf) > 0
+    assert (pdf.groupby("location_id").size() == 24).all()
     assert (pdf.forecast_pickups >= 0).all()
     model_rmse = np.sqrt(((pdf.forecast_pickups - pdf.actual_pickups) ** 2).mean())
     zero_rmse = np.sqrt((pdf.actual_pickups**2).mean())

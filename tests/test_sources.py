@@ -122,16 +122,33 @@ def test_added_column_is_kept_and_null_elsewhere(spark, trips, scratch_dir):
     assert got.filter(F.col("extra_note").isNull()).count() == 10
 
 
-def test_integer_width_drift_needs_a_schema(spark, trips, scratch_dir):
+def test_integers_take_the_wider_type_found(spark, trips, scratch_dir):
     rows = trips.select("trip_id").limit(10)
-    rows.write.mode("append").parquet(scratch_dir)
     rows.select(F.col("trip_id").cast("int")).write.mode("append").parquet(scratch_dir)
-    with pytest.raises(Exception):
-        scan_mixed(spark, scratch_dir).collect()
-    schema = StructType([StructField("trip_id", LongType())])
-    from tripflow.sources.files import scan_parquet
-
-    assert scan_parquet(spark, scratch_dir, schema=schema).count() == 20
+    rows.write.mode("append").parquet(scratch_dir)
+    got = scan_mixed(spark, scratch_dir)
+    assert got.schema["trip_id"].dataType == LongType()
+    assert sorted(got.collect()) == sorted(rows.collect() * 2)
+
+
+@pytest.mark.parametrize("declared", [None, StructType([StructField(c, LongType()) for c in ("id", "fare", "tip")])])
+def test_csv_columns_align_by_header(spark, scratch_dir, declared):
+    # Made up for the test: three deliveries with reordered, missing and differently cased headers.
+    for name, lines in {"a": "id,fare,tip\n1,10,2\n", "b": "ID,tip,fare\n2,3,20\n", "c": "fare,id\n30,3\n"}.items():
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as handle:
+            handle.write(lines)
+    got = scan_csv(spark, scratch_dir, schema=declared)
+    assert got.columns == ["id", "fare", "tip"]
+    assert sorted(map(tuple, got.collect())) == [(1, 10, 2), (2, 20, 3), (3, 30, None)]
+
+
+@pytest.mark.parametrize("row", ["abc,10", "1"])
+def test_bad_csv_rows_fail_the_job(spark, scratch_dir, row):
+    # Made up for the test: a word in a number column, and a cut-off row.
+    with open(os.path.join(scratch_dir, "bad.csv"), "w") as handle:
+        handle.write(f"id,fare\n7,70\n{row}\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_csv(spark, scratch_dir, schema=StructType([StructField(c, LongType()) for c in ("id", "fare")])).collect()
 
 
 def test_blank_csv_header_reads_as_c0_and_leaves_silver(spark, small_dir, scratch_dir):

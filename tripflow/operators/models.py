@@ -169,14 +169,14 @@ def zone_demand_clusters(trips: DataFrame, k: int = 4, seed: int = 7) -> DataFra
 
 
 def duration_features(silver: DataFrame) -> DataFrame:
-    """Silver trips with a plausible duration (0-300 minutes), keyed for the model.
+    """All silver trips, keyed for the duration model.
 
-    ``is_train`` picks 80% of trips by a hash of the trip id, so the split is
-    stable across runs and repeated records fall on the same side.
+    ``is_train`` picks 80% of the trips with a plausible duration (0-300
+    minutes) by a hash of the trip id, so the split is stable across runs and
+    repeated records fall on the same side.
     """
-    return silver.filter(
-        F.col("trip_duration").isNotNull() & (F.col("trip_duration") > 0) & (F.col("trip_duration") <= 300)
-    ).select(
+    plausible = F.coalesce((F.col("trip_duration") > 0) & (F.col("trip_duration") <= 300), F.lit(False))
+    return silver.select(
         "trip_id",
         F.coalesce(F.col("pickup_location"), F.lit("?")).alias("pu_borough"),
         F.coalesce(F.col("dropoff_location"), F.lit("?")).alias("do_borough"),
@@ -190,7 +190,7 @@ def duration_features(silver: DataFrame) -> DataFrame:
         F.dayofweek("pickup_datetime").alias("weekday"),
         F.col("w_desc"),
         F.col("trip_duration"),
-        (F.abs(F.xxhash64("trip_id")) % 10 < 8).alias("is_train"),
+        (plausible & (F.abs(F.xxhash64("trip_id")) % 10 < 8)).alias("is_train"),
     )
 
 
@@ -307,10 +307,16 @@ def zone_hourly_demand_forecast(series: DataFrame, weather_hours: DataFrame, for
     model of pickups on previous-day, previous-week and week-mean demand,
     clock hour and the hour's weather is fitted on the days before
     ``forecast_day`` and applied to that day, which only uses demand known
-    the day before.  ``actual_pickups`` is returned beside the forecast so
+    the day before.  Every zone of the series has a row for each of the day's
+    24 hours.  ``actual_pickups`` is returned beside the forecast so
     the error can be measured.
     """
     lags = demand_lag_features(series)
+    midnight = F.lit(forecast_day.isoformat()).cast("date").cast(series.schema["hour"].dataType)
+    hours = F.sequence(midnight, midnight + F.make_dt_interval(hours=F.lit(23)), F.make_dt_interval(hours=F.lit(1)))
+    wanted = series.select("location_id").distinct().withColumn("hour", F.explode(hours))
+    quiet = wanted.join(lags, ["location_id", "hour"], "left_anti")  # zone-hours without demand in the past week
+    lags = lags.unionByName(quiet.withColumns({c: F.lit(0.0) for c in ("lag_1d", "lag_7d", "mean_7d")}))
     labelled = lags.join(series.select("location_id", "hour", "pickups"), ["location_id", "hour"], "left").fillna(
         0, subset=["pickups"]
     )
@@ -324,8 +330,7 @@ def zone_hourly_demand_forecast(series: DataFrame, weather_hours: DataFrame, for
     )
     day = F.to_date("hour")
     target = F.lit(forecast_day.isoformat()).cast("date")
-    history = feats.filter((day < target) & (day >= F.date_sub(target, 56)))
-    future = feats.filter(day == target)
+    history, future = feats.filter(day < target), feats.filter(day == target)
     stages = [
         StringIndexer(inputCol="hod", outputCol="hod_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["hod_ix"], outputCols=["hod_vec"]),

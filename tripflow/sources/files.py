@@ -1,23 +1,23 @@
-"""Folder scans: Parquet, CSV, or both mixed in one folder.
+"""Raw folders of Parquet and CSV files whose layouts may differ from file to file.
 
-Raw trips and weather arrive as monthly files; a folder may hold Parquet and
-CSV side by side.  Each reader globs only its own extension directly in the
-folder, so the CSV reader never opens Parquet binaries and stray files or
-subfolders are ignored.  Listing and schema inference are the only eager
-steps; everything else is a lazy plan.
+Files are listed first and grouped by layout: column names and types for
+Parquet, the header line for CSV.  Each group has a reader of its own and the
+groups are united by column name, so a reordered, missing or newly added
+column never shifts values into a neighbour.  Only files directly in the
+folder count; stray files and subfolders are ignored.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-# Formats a raw folder can be read as.
-FORMATS = ("parquet", "csv", "mixed")
+# Formats a raw folder can be read as, and the file formats each stands for.
+FORMATS = {"parquet": ("parquet",), "csv": ("csv",), "mixed": ("parquet", "csv")}
 
 # CSV stamps carry microseconds; Spark's default text form keeps only millis.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -27,110 +27,100 @@ class NoInputError(ValueError):
     """A folder holds no file of the requested format (or does not exist)."""
 
 
-def folder_glob(folder: str, extension: str) -> str:
-    """``folder/*.extension``; a trailing slash on the folder changes nothing."""
-    return f"{folder.rstrip('/')}/*.{extension}"
-
-
-def _is_missing_path(error: AnalysisException) -> bool:
-    condition = getattr(error, "getCondition", None) or getattr(error, "getErrorClass")
-    return condition() == "PATH_NOT_FOUND"
+def files_in(spark: SparkSession, folder: str, kind: str) -> list[str]:
+    """Sorted paths of the ``kind`` files directly in ``folder``; none if it is missing."""
+    try:
+        listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.{kind}")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    return sorted(row.path for row in listing.select("path").collect())  # names only, no content
 
 
-def scan_parquet(
-    spark: SparkSession,
-    folder: str,
-    *,
-    schema: StructType | None = None,
-    merge_schema: bool = True,
-) -> DataFrame:
-    """Read the ``*.parquet`` files directly under ``folder``.
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of ``frames``, aligned by column name without regard to case.
 
-    ``merge_schema`` keeps a column that only some files carry (NULL in the
-    others).  It rejects integer width drift between files; pass an explicit
-    ``schema`` for such folders.
+    Spelling and order follow the first frame, later columns go last, a
+    missing column is NULL, and numbers take the wider type.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("mergeSchema", str(merge_schema).lower())
-    return reader.parquet(folder_glob(folder, "parquet"))
-
+    united, *others = frames
+    for frame in others:
+        united = united.unionByName(frame, allowMissingColumns=True)
+    return united
 
-def scan_csv(
-    spark: SparkSession,
-    folder: str,
-    *,
-    schema: StructType | None = None,
-) -> DataFrame:
-    """Read the ``*.csv`` files directly under ``folder`` with a header line.
 
-    Without a ``schema`` the types are inferred, which costs one extra pass
-    over the files; production callers should pass the schema.  A blank
-    first header name reads as ``_c0``.
-    """
-    reader = spark.read.option("header", "true")
+def _read_parquet(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(folder_glob(folder, "csv"))
-
-
-def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
-    """UNION ALL aligned by column name, ignoring case.
-
-    The first frame's spelling and order win, columns found only later go
-    last, and a column missing from a frame is NULL there.  Duplicates stay.
+        return spark.read.schema(schema).parquet(*paths)
+    layouts = defaultdict(list)
+    for path in paths:
+        layouts[spark.read.parquet(path).schema.json()].append(path)  # reads one footer
+    return union_by_name(spark.read.parquet(*group) for group in layouts.values())
+
+
+def _read_csv(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
+    layouts = defaultdict(list)
+    for path in paths:
+        layouts[tuple(spark.read.csv(path, header=True).columns)].append(path)  # reads one line
+    frames = []
+    for header, group in layouts.items():
+        reader = spark.read.option("header", True).option("mode", "FAILFAST")
+        if schema is None:
+            frames.append(reader.option("inferSchema", True).csv(group))
+            continue
+        declared = {field.name.lower(): field for field in schema}
+        placed = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in header])
+        known = [f"`{field.name}`" for field in placed if field.name.lower() in declared]
+        frames.append(reader.schema(placed).csv(group).select(*known))
+    if schema is None:
+        return union_by_name(frames)
+    return union_by_name([spark.createDataFrame([], schema), *frames])
+
+
+def scan_parquet(spark: SparkSession, folder: str, *, schema: StructType | None = None) -> DataFrame:
+    """The Parquet files of ``folder``, with integers of the widest type found."""
+    return _scan(spark, folder, "parquet", parquet_schema=schema)
+
+
+def scan_csv(spark: SparkSession, folder: str, *, schema: StructType | None = None) -> DataFrame:
+    """The CSV files of ``folder``, each with a header line.
+
+    A declared ``schema`` fixes names, order and types and saves the extra
+    pass over the data that type inference costs.  A value that does not fit
+    its type, or a cut-off row, fails the job.  A blank first header name reads
+    as ``_c0``.
     """
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return _scan(spark, folder, "csv", csv_schema=schema)
 
 
 def scan_mixed(
-    spark: SparkSession,
-    folder: str,
-    *,
-    parquet_schema: StructType | None = None,
-    csv_schema: StructType | None = None,
-    merge_schema: bool = True,
+    spark: SparkSession, folder: str, *, parquet_schema: StructType | None = None, csv_schema: StructType | None = None
 ) -> DataFrame:
-    """Read both formats from one folder and union them by name, Parquet first.
-
-    Either format may be absent.  Only a missing path (an empty glob) is
-    tolerated: a corrupt file fails the read instead of silently dropping
-    that format.  With neither format present, :class:`NoInputError` names
-    the folder.
-    """
-    frames: list[DataFrame] = []
-    for read in (
-        lambda: scan_parquet(spark, folder, schema=parquet_schema, merge_schema=merge_schema),
-        lambda: scan_csv(spark, folder, schema=csv_schema),
-    ):
-        try:
-            frames.append(read())
-        except AnalysisException as error:
-            if not _is_missing_path(error):
-                raise
-    if not frames:
-        raise NoInputError(f"No Parquet or CSV files found at {folder}")
-    return union_by_name(frames)
+    """All Parquet and CSV files of ``folder``, with Parquet names and order first."""
+    return _scan(spark, folder, "mixed", parquet_schema=parquet_schema, csv_schema=csv_schema)
 
 
 def scan_by_format(spark: SparkSession, folder: str, data_format: str = "parquet") -> DataFrame:
     """Read ``folder`` as ``parquet``, ``csv`` or ``mixed`` (case ignored).
 
-    Any other format is rejected rather than silently read as Parquet.  A
-    folder with no file of the chosen format raises :class:`NoInputError`.
+    Any other format is rejected rather than silently read as Parquet.
     """
-    fmt = (data_format or "").strip().lower()
-    if fmt not in FORMATS:
+    chosen = (data_format or "").strip().lower()
+    if chosen not in FORMATS:
         raise ValueError(f"Unknown data format {data_format!r}; expected one of {', '.join(FORMATS)}")
-    if fmt == "mixed":
-        return scan_mixed(spark, folder)
-    try:
-        return scan_parquet(spark, folder) if fmt == "parquet" else scan_csv(spark, folder)
-    except AnalysisException as error:
-        if _is_missing_path(error):
-            raise NoInputError(f"No {fmt} files found at {folder}") from error
-        raise
+    return _scan(spark, folder, chosen)
+
+
+def _scan(
+    spark: SparkSession, folder: str, data_format: str, parquet_schema: StructType | None = None, csv_schema: StructType | None = None
+) -> DataFrame:
+    readers = {"parquet": (_read_parquet, parquet_schema), "csv": (_read_csv, csv_schema)}
+    frames = []
+    for kind in FORMATS[data_format]:
+        if paths := files_in(spark, folder, kind):
+            read, schema = readers[kind]
+            frames.append(read(spark, paths, schema))
+    if not frames:
+        raise NoInputError(f"No {' or '.join(FORMATS[data_format])} files found at {folder}")
+    return union_by_name(frames)

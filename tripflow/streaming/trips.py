@@ -45,7 +45,6 @@ from tripflow.operators.enrich import enrich_trips
 from tripflow.operators.quality import with_reasons
 from tripflow.operators.rollups import WEATHER as WEATHER_ROLLUP
 from tripflow.session import pin_session_zone
-from tripflow.sources.files import folder_glob
 
 # The raw trip record: (name, type); pickup and dropoff are zoneless in Parquet.
 TRIP_FIELDS = (
@@ -103,13 +102,13 @@ def read_trip_stream(
     parquet = (
         spark.readStream.schema(PARQUET_TRIP_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder_glob(landing, "parquet"))
+        .parquet(f"{landing.rstrip('/')}/*.parquet")
     )
     csv = (
         spark.readStream.schema(CSV_TRIP_SCHEMA if zoned else PARQUET_TRIP_SCHEMA)
         .option("header", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .csv(folder_glob(landing, "csv"))
+        .csv(f"{landing.rstrip('/')}/*.csv")
     )
     return (normalize_timestamps(parquet) if zoned else parquet).unionByName(csv)
 
