@@ -15,16 +15,18 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripflow.llm.bpe_automaton import byte_letters, vocabulary_text
+from tripflow.llm.bpe_automaton import PIECES, byte_letters, vocabulary_text
 from tripflow.llm.shared_files import new_file, open_file
 from tripflow.llm.tables import read_table, small_parts, stored
 from tripflow.session import fresh_work_dir
@@ -33,7 +35,7 @@ END_ID = 2
 SHARDS = "records string, index string, width int, first_doc long, n_ids long"
 
 _INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
-_KEPT_WORDS = 100_000
+_KEPT_WORDS = 200_000
 
 
 def masked(checksum: int) -> int:
@@ -57,8 +59,26 @@ def unframe(data: bytes) -> bytes:
     return payload
 
 
+class RecentValues(dict):
+    """Remembers about ``size`` to twice ``size`` values, dropping those not asked for lately."""
+
+    def __init__(self, find: Callable[[str], bytes], size: int = _KEPT_WORDS) -> None:
+        super().__init__()
+        self.find, self.size, self.older = find, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.find(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class CachedEncoder:
-    """The tokenizers library, asked only once for each space-separated word.
+    """The tokenizers library, asked only once for each piece of text that no merge crosses.
 
     A single space before a character that is not white space always starts a
     new piece, so such texts can be encoded word by word.  Texts with other
@@ -75,37 +95,37 @@ class CachedEncoder:
         self.letters = {b: letter for letter, b in byte_letters().items()}
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r" \s", " $", *special]))
+        self.split = regex.compile(PIECES).findall
         self.pack = {n: struct.Struct(f"<{n}{'H' if width == 2 else 'I'}").pack for n in range(64)}
         self.kind = f"<u{width}"
-        self.words: dict[str, bytes] = {}
+        self.pieces = RecentValues(self._piece)
+        self.words = RecentValues(self._word)
 
     def _packed(self, ids: list[int]) -> bytes:
         return self.pack[len(ids)](*ids) if len(ids) in self.pack else np.array(ids, self.kind).tobytes()
 
-    def _text(self, text: str) -> bytes:
-        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def _piece(self, piece: str) -> bytes:
+        return self._packed([t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])
 
     def _word(self, word: str) -> bytes:
-        """Ids of a word after a space; letters alone are one piece, which the model takes directly."""
-        if word.isalpha():
-            piece = " " + word
-            return self._packed([t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])
-        if word[-1] in ".," and word[:-1].isalpha():
-            return self._word(word[:-1]) + self._text(word[-1])
-        return self._text(" " + word)
+        """Ids of a word after a space; letters alone are one piece."""
+        return self.pieces[" " + word] if word.isalpha() else self._pieces(" " + word)
+
+    def _pieces(self, text: str) -> bytes:
+        return b"".join([self.pieces[piece] for piece in self.split(text)])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; null is empty."""
         if not text or self.whole.search(text):
-            return self._text(text or "")
+            return self._packed(self.tokenizer.encode(text or "", add_special_tokens=False).ids)
         first, *words = text.split(" ")
-        missing = set(words).difference(self.words)
-        if len(self.words) + len(missing) > _KEPT_WORDS:
-            self.words.clear()
-            missing = set(words)
-        for word in missing:
-            self.words[word] = self._word(word)
-        return self._text(first) + b"".join(map(self.words.__getitem__, words))
+        return self._pieces(first) + b"".join(map(self.words.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str, width: int) -> CachedEncoder:
+    """One encoder for all tasks that a Python worker runs in turn."""
+    return CachedEncoder(vocabulary, width)
 
 
 def write_token_records(documents: DataFrame, vocabulary: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -121,7 +141,7 @@ def write_token_records(documents: DataFrame, vocabulary: str, folder: str, end_
         encoder, out, offset, total, first = None, None, 0, 0, None
         for batch in small_parts(batches):
             if out is None:
-                encoder, first = CachedEncoder(vocabulary, width), batch["doc_id"][0].as_py()
+                encoder, first = shared_encoder(vocabulary, width), batch["doc_id"][0].as_py()
                 records, out = new_file(folder, ".records")
                 index, index_file = new_file(folder, ".index")
                 writer = pa.ipc.new_file(index_file, _INDEX)
