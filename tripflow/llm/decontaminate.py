@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +66,8 @@ class LatentSpace:
     def sums(self, words: np.ndarray) -> np.ndarray:
         """Running totals of the words' latent vectors, from zero."""
         sums = np.zeros((len(words) + 1, self.directions.shape[1]), np.float32)
-        np.cumsum(self.directions[words % BUCKETS], axis=0, out=sums[1:])
-        return sums
+        self.directions.take(words % BUCKETS, axis=0, out=sums[1:], mode="clip")
+        return np.cumsum(sums, axis=0, out=sums)
 
     def passage(self, words: np.ndarray) -> np.ndarray:
         """Unit vector of a single passage."""
@@ -90,25 +91,59 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def document_frequencies(documents: DataFrame) -> np.ndarray:
+def hashed_documents(documents: DataFrame) -> DataFrame:
+    """(doc_id, words): the word hashes of every whole text, stored for the passes that follow."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words()
+        for part in small_parts(batches):
+            hashes = [words.hashes(text) for text in part["text"].to_pylist()]
+            ends = np.cumsum([0, *map(len, hashes)])
+            flat = np.concatenate([*hashes, np.empty(0, np.uint32)]).view(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+            yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), lists], ["doc_id", "words"])
+
+    return stored(documents.select("doc_id", "text").mapInArrow(hashed, "doc_id long, words array<int>"), "word-hashes")
+
+
+def word_arrays(part: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The word hashes of each document of ``part``."""
+    ends, flat = part["words"].offsets.to_numpy(), part["words"].values.to_numpy().view(np.uint32)
+    return (flat[start:end] for start, end in pairwise(ends.tolist()))
+
+
+def document_frequencies(hashed: DataFrame) -> np.ndarray:
     """In how many of all documents each word bucket occurs; the last entry counts documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = Words(), np.zeros(BUCKETS + 1, np.int64)
+        total = np.zeros(BUCKETS + 1, np.int64)
         for part in small_parts(batches):
-            for text in part["text"].to_pylist():
-                total[np.unique(words.hashes(text) % BUCKETS)] += 1
+            for words in word_arrays(part):
+                total[np.unique(words % BUCKETS)] += 1
             total[BUCKETS] += len(part)
         filled = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bucket": filled, "n": total[filled]})
 
-    table = documents.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()  # one row per bucket
+    table = hashed.select("words").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()  # one row per bucket
     found = np.zeros(BUCKETS + 1)
     found[table["bucket"]] = table["n"]
     return found
 
 
-def fit_latent_space(documents: DataFrame, max_documents: int = BASIS_DOCUMENTS) -> LatentSpace:
+def multiply_passages(buckets: np.ndarray, idf: np.ndarray, basis: np.ndarray, total: np.ndarray) -> None:
+    """Add A'(A basis) to ``total``, where A holds a text's passages as unit TF-IDF rows."""
+    starts = np.arange(0, len(buckets), PASSAGE_WORDS)
+    if not len(starts):
+        return
+    weights = idf[buckets]
+    norms = np.maximum(np.add.reduceat(weights * weights, starts), 1e-9)
+    images = np.add.reduceat(weights[:, None] * basis[buckets], starts) / norms[:, None]
+    order = np.argsort(buckets, kind="stable")
+    own, first = np.unique(buckets[order], return_index=True)
+    total[own] += np.add.reduceat(weights[order, None] * images[order // PASSAGE_WORDS], first)
+
+
+def fit_latent_space(hashed: DataFrame, max_documents: int = BASIS_DOCUMENTS) -> LatentSpace:
     """Word statistics over all documents; directions from about ``max_documents`` of them.
 
     Randomised decomposition: tasks multiply their passages' TF-IDF matrix A
@@ -116,20 +151,16 @@ def fit_latent_space(documents: DataFrame, max_documents: int = BASIS_DOCUMENTS)
     Two rounds bring the test matrix close to the leading singular vectors,
     which are then scaled to equal variance.
     """
-    counts = document_frequencies(documents)
+    counts = document_frequencies(hashed)
     idf = np.log((1 + counts[BUCKETS]) / (1 + counts[:BUCKETS])).astype(np.float32)
-    sample = stored(bounded_sample(documents.where("text IS NOT NULL").select("doc_id", "text"), "doc_id", max_documents).select("text"), "basis-texts")
+    sample = stored(bounded_sample(hashed, "doc_id", max_documents).select("words"), "basis-texts")
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, total = Words(), np.zeros_like(basis)
+            total = np.zeros_like(basis)
             for part in small_parts(batches):
-                for text in part["text"].to_pylist():
-                    buckets = words.hashes(text) % BUCKETS
-                    for start in range(0, len(buckets), PASSAGE_WORDS):
-                        own = buckets[start : start + PASSAGE_WORDS]
-                        weighted = idf[own, None] * basis[own]
-                        np.add.at(total, own, idf[own, None] * (weighted.sum(0) / max(float(idf[own] @ idf[own]), 1e-9)))
+                for words in word_arrays(part):
+                    multiply_passages(words % BUCKETS, idf, basis, total)
             yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
 
         parts = sample.coalesce(4).mapInArrow(multiply, "total binary").toLocalIterator()  # four fixed-size sums
@@ -153,29 +184,28 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     small by nature; its items are taken in blocks of ``ITEMS_AT_ONCE``.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
-    space = fit_latent_space(documents)
+    hashed = hashed_documents(documents)
+    space = fit_latent_space(hashed)
     words, passages = Words(), []
     for item in items.toLocalIterator():
         hashes = words.hashes(item.text)
         passages += [(item.item_id, hashes[s : s + PASSAGE_WORDS]) for s in range(0, len(hashes), PASSAGE_WORDS) if s == 0 or len(hashes) - s >= STEP_WORDS]
     blocks = [passages[k : k + ITEMS_AT_ONCE] for k in range(0, len(passages), ITEMS_AT_ONCE)] or [[]]
-    found = [_search(documents.select("doc_id", "text"), block, space) for block in blocks]
+    found = [_search(hashed, block, space) for block in blocks]
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
     return result
 
 
-def _search(texts: DataFrame, passages: list[tuple[int, np.ndarray]], space: LatentSpace) -> DataFrame:
+def _search(hashed: DataFrame, passages: list[tuple[int, np.ndarray]], space: LatentSpace) -> DataFrame:
     vectors = np.array([space.passage(p) for _, p in passages], np.float32).reshape(len(passages), LATENT)
     answers = [set(p[np.argsort(-space.idf[p % BUCKETS], kind="stable")[: max(1, len(p) // 3)]].tolist()) for _, p in passages]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words()
         for part in small_parts(batches):
             rows = []
-            for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                hashes = words.hashes(text)
+            for doc, hashes in zip(part["doc_id"].to_pylist(), word_arrays(part), strict=True):
                 if not len(hashes) or not passages:
                     continue
                 begins, ends = passage_bounds(len(hashes))
@@ -196,7 +226,7 @@ def _search(texts: DataFrame, passages: list[tuple[int, np.ndarray]], space: Lat
                 rows += [(doc, item, cosine, common, start) for item, (common, cosine, start) in best.items()]
             yield pa.RecordBatch.from_pylist([dict(zip(_MATCH.names, r, strict=True)) for r in rows], schema=_MATCH)
 
-    return texts.mapInArrow(search, "doc_id long, item_id long, cosine double, common double, first_word long")
+    return hashed.mapInArrow(search, "doc_id long, item_id long, cosine double, common double, first_word long")
 
 
 _MATCH = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("cosine", pa.float64()), ("common", pa.float64()), ("first_word", pa.int64())])
