@@ -161,9 +161,12 @@ def test_upsert_resumes_and_reapplying_changes_nothing(spark, small_dir, scratch
     again = incremental.upsert_deliveries(spark, table, deliveries)
     assert again.count() == want.count()
 
+    alone = incremental.upsert_deliveries(spark, table, deliveries[:1])
+    assert alone.count() == want.count()
+
     # Made up for the test: a correction delivery that changes five known records' fares.
     changed = trips.filter(F.col("source_file") == names[0]).limit(5).withColumn("fare_amount", F.lit(-1.0))
-    replaced = incremental.upsert_deliveries(spark, table, deliveries + [("correction", changed)])
+    replaced = incremental.upsert_deliveries(spark, table, [("correction", changed)])
     assert replaced.count() == want.count()
     assert replaced.filter(F.col("fare_amount") == -1.0).count() == 5
 

@@ -114,18 +114,24 @@ def test_quarantine_stream_routes_each_record_once(spark, raw, small_dir, scratc
     assert valid.count() == want_valid.count()
 
 
-def test_watermarked_hours_are_final_and_never_overcount(spark, raw, scratch_dir):
+def test_watermark_counts_every_month_despite_misdated_records(spark, raw, scratch_dir):
+    # Made up for the test: a stamp far in the future in the first delivery.
+    first = raw.filter(F.col("source_file") == "trips_2024-01.parquet").limit(1)
+    future = first.withColumn("tpep_pickup_datetime", F.lit("2098-01-01 00:00:00").cast("timestamp_ntz"))
+    trips = raw.unionByName(future).checkpoint()
     _run_in_two_deliveries(
-        raw, scratch_dir, lambda landing: streams.hourly_pickups_with_watermark(spark, _paths(scratch_dir, landing))
+        trips, scratch_dir, lambda landing: streams.hourly_pickups_with_watermark(spark, _paths(scratch_dir, landing))
     )
-    got = spark.read.parquet(f"{scratch_dir}/out")
-    assert got.select("window_start").distinct().count() == got.count()
-    exact = {
-        r[0]: r[1]
-        for r in normalize_timestamps(raw)
-        .groupBy(F.date_trunc("hour", "tpep_pickup_datetime"))
-        .count()
-        .collect()
-    }
-    for r in got.collect():
-        assert 0 < r.pickups <= exact[r.window_start]
+    paths = _paths(scratch_dir, f"{scratch_dir}/landing")
+    got = {r.window_start: r.pickups for r in streams.read_window_table(spark, paths.output).collect()}
+
+    pickup, source = F.col("tpep_pickup_datetime"), F.col("source_file")
+    month = F.substring(source, 7, 7)
+    dated = normalize_timestamps(trips).filter(F.date_format(pickup, "yyyy-MM") <= month)
+    hour = F.date_trunc("hour", pickup).alias("hour")
+    every = {r.hour: r["count"] for r in dated.groupBy(hour).count().collect()}
+    own = {r.hour: r["count"] for r in dated.filter(F.date_format(pickup, "yyyy-MM") == month).groupBy(hour).count().collect()}
+    assert all(pickups <= every[start] for start, pickups in got.items())
+    assert all(got.get(start, 0) >= pickups for start, pickups in own.items())
+    assert spark.read.parquet(streams.misdated_path(paths)).count() == trips.count() - dated.count() >= 1
+    assert streams.late_records(spark, paths) == dated.count() - sum(got.values()) > 0

@@ -114,39 +114,35 @@ def upsert_deliveries(
 ) -> DataFrame:
     """Merge deliveries, in the given order, into a table keyed by ``trip_id``; return the table.
 
-    Each merge keeps the stored records whose id the delivery does not
-    carry and adds the delivery's records (one per id), written as a new
-    version folder named after the delivery's position and name.  Once the
-    folder is written, the version is appended to the table's version log;
-    a delivery whose version is logged is skipped, so rerunning the
-    sequence after a stop resumes where it stopped (a version written but
-    not logged is simply rewritten), and re-applying a delivery changes
-    nothing.  The anti join shuffles on ``trip_id``; a delivery's ids are
-    broadcast when their count is proven small.
+    Each merge starts from the latest committed version of the table, keeps
+    the stored records whose id the delivery does not carry and adds the
+    delivery's records (one per id).  The result is written as a new version
+    folder and then appended to the version log under the delivery's name.
+    A delivery whose name is logged is skipped, so re-applying one changes
+    nothing and a sequence that stopped resumes where it was.  The anti join
+    shuffles on ``trip_id``; a delivery's ids are broadcast when their count
+    is proven small.
     """
-    current: DataFrame | None = None
-    done = set(completed_versions(spark, table_path))
-    for position, (name, delivery) in enumerate(deliveries):
-        version = f"{VERSION_PREFIX}{position:06d}-{name}"
-        target = f"{table_path}/{version}"
-        if version in done:
-            current = spark.read.parquet(target)
+    versions = completed_versions(spark, table_path)
+    merged_names = {v.removeprefix(VERSION_PREFIX).partition("-")[2] for v in versions}
+    for name, delivery in deliveries:
+        if name in merged_names:
             continue
-        incoming = delivery.dropDuplicates(["trip_id"])
-        if current is None:
-            merged = incoming
-        else:
-            ids = broadcast_if_small(incoming.select(col("trip_id").alias("__id")))
-            kept = current.join(ids, col("trip_id") == F.col("__id"), "left_anti")
-            merged = kept.unionByName(incoming)
-        merged.write.mode("overwrite").parquet(target)
+        merged = delivery.dropDuplicates(["trip_id"])
+        if versions:
+            ids = broadcast_if_small(merged.select(col("trip_id").alias("__id")))
+            current = spark.read.parquet(f"{table_path}/{versions[-1]}")
+            merged = current.join(ids, col("trip_id") == F.col("__id"), "left_anti").unionByName(merged)
+        version = f"{VERSION_PREFIX}{len(versions):06d}-{name}"
+        merged.write.mode("overwrite").parquet(f"{table_path}/{version}")
         spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(
             f"{table_path}/{VERSION_LOG}"
         )
-        current = spark.read.parquet(target)
-    if current is None:
+        versions.append(version)
+        merged_names.add(name)
+    if not versions:
         raise ValueError("No delivery to merge")
-    return current
+    return spark.read.parquet(f"{table_path}/{versions[-1]}")
 
 
 def delivery_order(names: Iterable[str]) -> list[str]:

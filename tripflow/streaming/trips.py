@@ -5,16 +5,16 @@ as they land, with a declared schema (no inference on a stream), and each
 job keeps its progress in a checkpoint folder.  Restarting a job with the
 same checkpoint resumes where it stopped: no file is read twice or skipped.
 
-* File sinks (ingest, enrichment, dedupe, watermarked counts) are
+* File sinks (ingest, enrichment, dedupe) are
   exactly-once through the sink's own commit log.
 * Sinks fed by ``foreachBatch`` write each micro-batch to a folder named by
   its batch id with overwrite, so a batch replayed after a failure replaces
   its own output instead of adding to it.
 * Aggregates whose rows change as data arrives keep their state in the
   state store.  The running weather rollup (a few dozen rows) replaces its
-  table with the complete result at every batch; sliding-window counts,
-  which grow with history, merge only the windows a batch changed into a
-  table partitioned by window date.
+  table with the complete result at every batch; window counts, which grow
+  with history, add only the windows a batch changed, and readers take the
+  latest count of each.
 
 Jobs run with ``trigger(availableNow=True)``: each run processes every file
 that has landed, in arrival order, then stops; run them on a schedule or
@@ -25,8 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -170,19 +169,47 @@ def dedupe_trip_stream(spark: SparkSession, paths: StreamPaths) -> None:
     _run(_file_sink(trips.dropDuplicates(["trip_id"]), paths))
 
 
+def is_misdated() -> Column:
+    """True for a record picked up after the month its delivery file is named for."""
+    month = F.to_date(F.concat(F.regexp_extract(col("source_file"), r"(\d{4}-\d{2})", 1), F.lit("-01")))
+    return F.coalesce(F.to_date(col(PICKUP)) >= F.add_months(month, 1), F.lit(False))
+
+
 def hourly_pickups_with_watermark(
     spark: SparkSession, paths: StreamPaths, delay: str = "2 hours", window: str = "1 hour"
 ) -> None:
-    """Pickups per event-time hour, each window emitted once the watermark passes it.
+    """Pickups per event-time window; records older than the watermark are dropped as too late.
 
-    Records whose pickup is older than the watermark (``delay`` behind the
-    latest pickup seen) are dropped as too late; a window is final when
-    written.
+    The watermark lies ``delay`` behind the latest pickup of earlier files.
+    Misdated records (see :func:`is_misdated`) would push it years ahead, so
+    they go to a side table (:func:`misdated_path`) and count in no window.
+    Read the counts, open windows included, with :func:`read_window_table`.
     """
-    trips = read_trip_stream(spark, paths.landing).withWatermark(PICKUP, delay)
-    counts = trips.groupBy(F.window(col(PICKUP), window).alias("w")).agg(F.count(F.lit(1)).alias("pickups"))
+    configure_state_store(spark)
+    trips = read_trip_stream(spark, paths.landing)
+    _run(_file_sink(trips.filter(is_misdated()), StreamPaths(paths.landing, misdated_path(paths), f"{paths.checkpoint}/misdated")))
+    counts = (
+        trips.filter(~is_misdated())
+        .withWatermark(PICKUP, delay)
+        .groupBy(F.window(col(PICKUP), window).alias("w"))
+        .agg(F.count(F.lit(1)).alias("pickups"))
+    )
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pickups")
-    _run(_file_sink(out, paths))
+    _changed_windows_to_table(out, StreamPaths(paths.landing, paths.output, f"{paths.checkpoint}/counts"))
+
+
+def misdated_path(paths: StreamPaths) -> str:
+    """Where the watermarked count puts the misdated records."""
+    return f"{paths.output}_misdated"
+
+
+def late_records(spark: SparkSession, paths: StreamPaths) -> int:
+    """How many records the watermarked count dropped as too late, once it has read all landed files."""
+    root = paths.landing.rstrip("/")
+    landed = spark.read.schema(PARQUET_TRIP_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(root)
+    csv = spark.read.schema(PARQUET_TRIP_SCHEMA).option("header", "true").option("pathGlobFilter", "*.csv").csv(root)
+    on_time = landed.unionByName(csv).filter(col(PICKUP).isNotNull() & ~is_misdated()).count()
+    return on_time - (read_window_table(spark, paths.output).agg(F.sum("pickups")).first()[0] or 0)
 
 
 def _replace_table(path: str):
@@ -203,38 +230,24 @@ def _complete_to_table(df: DataFrame, paths: StreamPaths) -> None:
     _run(query)
 
 
-WINDOW_KEY = ("window_start", "location_id")
-
+def _changed_windows_to_table(counts: DataFrame, paths: StreamPaths) -> None:
+    """Store the windows each micro-batch changed, with their full counts, in a folder of its own.
 
-def _merge_changed_windows(path: str):
-    """Merge a batch of changed window counts into a table partitioned by window date.
-
-    Only the dates the batch touches are rewritten: their stored rows minus
-    the changed keys, plus the changed rows (checkpointed before the
-    partitions they were read from are replaced).  Replaying a batch merges
-    the same rows again, so the table does not change.
+    Nothing stored is ever rewritten, so a stop at any point loses no window,
+    and a replayed batch replaces only its own folder.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.withColumn("window_date", F.to_date("window_start")).checkpoint()
-        touched = changed.select("window_date").distinct()
-        try:
-            stored = spark.read.parquet(path).join(touched, "window_date", "left_semi")
-            kept = stored.join(changed.select(*WINDOW_KEY), list(WINDOW_KEY), "left_anti").select(*changed.columns)
-            merged = kept.unionByName(changed).checkpoint()
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-            merged = changed
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_date")
-            .parquet(path)
-        )
+        batch.write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
 
-    return write
+    query = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
 
 
 def zone_sliding_demand_stream(
@@ -243,9 +256,8 @@ def zone_sliding_demand_stream(
     """Pickups per zone in sliding windows, nothing dropped as late.
 
     The state store keeps every window's count; each micro-batch emits only
-    the windows it changed (update mode) and merges them into the table,
-    rewriting only the window dates they fall on, so the cost of a batch
-    follows what arrived, not the length of history.  Read the table with
+    the windows it changed (update mode), so the cost of a batch follows
+    what arrived, not the length of history.  Read the table with
     :func:`read_window_table`.
     """
     configure_state_store(spark)
@@ -259,19 +271,14 @@ def zone_sliding_demand_stream(
         F.col("PULocationID").alias("location_id"),
         "pickups",
     )
-    query = (
-        out.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_merge_changed_windows(paths.output))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    _changed_windows_to_table(out, paths)
 
 
 def read_window_table(spark: SparkSession, path: str) -> DataFrame:
-    """The sliding-window table without its partition column."""
-    return spark.read.parquet(path).select("window_start", "window_end", "location_id", "pickups")
+    """The latest count of every window (and zone, if the table has zones)."""
+    stored = spark.read.parquet(path)
+    keys = [c for c in stored.columns if c not in ("pickups", "batch_id")]
+    return stored.groupBy(*keys).agg(F.max_by("pickups", "batch_id").alias("pickups"))
 
 
 def weather_metrics_stream(
