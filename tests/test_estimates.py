@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.compare import duck
+from tripflow.operators.approx import stratified_trip_sample
 from tripflow.plans import estimates
 
 
@@ -94,6 +95,22 @@ def test_stratified_sample_bounds_and_repeatability(spark, data_dir, trips_pdf):
         assert first.count(trip_id) <= by_id[trip_id]
 
 
+def test_sample_does_not_depend_on_how_files_are_split(spark, small_dir, scratch_dir):
+    trips = spark.read.parquet(f"{small_dir}/taxi_trips.parquet")
+    trips.write.option("parquet.block.size", 50_000).parquet(f"{scratch_dir}/trips")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    try:
+        for split in (size, "40000b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            sample = stratified_trip_sample(spark.read.parquet(f"{scratch_dir}/trips"), fraction=0.1)
+            samples.append((sample.rdd.getNumPartitions(), sorted(r.trip_id for r in sample.select("trip_id").collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert samples[0][0] < samples[1][0]
+    assert samples[0][1] == samples[1][1] != []
+
+
 def test_sampled_revenue_within_bound(spark, data_dir):
     got = {r.pickup_date: r for r in estimates.sampled_daily_revenue(spark, data_dir).collect()}
     _, exact = duck(

@@ -8,7 +8,7 @@ third of all trips is sampled at the same rate as any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import PICKUP, col
@@ -53,14 +53,23 @@ def approx_top_pickup_zones(trips: DataFrame, min_share: float = 0.01) -> DataFr
     )
 
 
+def drawn(fraction: float, seed: int) -> Column:
+    """True with probability ``fraction``, decided by a record's place in its Parquet file.
+
+    The draw does not depend on how files are split into tasks, so the same
+    files and seed always give the same records, and repeats are drawn apart.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return F.pmod(place, F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))
+
+
 def stratified_trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each record independently with probability ``fraction`` (so per date as well).
 
     Bernoulli sampling per record keeps every stratum at the same rate
-    without counting strata first; the same seed over the same input files
-    gives the same sample.
+    without counting strata first.  ``trips`` is read from Parquet files.
     """
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return trips.filter(drawn(fraction, seed))
 
 
 def sampled_daily_revenue(trips: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
@@ -72,7 +81,7 @@ def sampled_daily_revenue(trips: DataFrame, fraction: float = 0.1, seed: int = 7
     marked = trips.select(
         F.to_date(col(PICKUP)).alias("pickup_date"),
         col("total_amount").alias("__amount"),
-        (F.rand(seed) < F.lit(fraction)).alias("__kept"),
+        drawn(fraction, seed).alias("__kept"),
     )
     return marked.groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("exact_rows"),

@@ -30,11 +30,15 @@ def revenue_grouping_sets(silver: DataFrame) -> DataFrame:
     """Trips and revenue per (borough, date), per borough, and in total, in one result.
 
     ``level`` tells the grouping apart, so a NULL borough or date stays a
-    value of its own at the finer levels.
+    value of its own at the finer levels.  Trips are aggregated once; only
+    the rows per borough and date are expanded to the coarser levels.
     """
-    out = silver.rollup("pickup_location", "pickup_date").agg(
-        _count().alias("count_trips"),
-        F.sum("total_amount").alias("revenue"),
+    per = silver.groupBy("pickup_location", "pickup_date").agg(
+        _count().alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    out = per.rollup("pickup_location", "pickup_date").agg(
+        F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("count_trips"),
+        F.sum("revenue").alias("revenue"),
         F.grouping_id().alias("__gid"),
     )
     level = F.when(F.col("__gid") == 0, "borough_date").when(F.col("__gid") == 1, "borough").otherwise("all")
@@ -42,13 +46,19 @@ def revenue_grouping_sets(silver: DataFrame) -> DataFrame:
 
 
 def borough_weekday_cube(silver: DataFrame) -> DataFrame:
-    """Trips, revenue and revenue per minute over every subset of (borough, weekday)."""
-    out = silver.withColumn("day_of_week", day_of_week(F.col("pickup_datetime"))).cube(
-        "pickup_location", "day_of_week"
-    ).agg(
+    """Trips, revenue and revenue per minute over every subset of (borough, weekday).
+
+    Only the rows per borough and weekday are expanded, not the trips.
+    """
+    per = silver.groupBy("pickup_location", day_of_week(F.col("pickup_datetime")).alias("day_of_week")).agg(
+        _count().alias("trips"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("trip_duration").alias("trip_duration"),
+    )
+    out = per.cube("pickup_location", "day_of_week").agg(
         F.grouping("pickup_location").alias("__b"),
         F.grouping("day_of_week").alias("__w"),
-        _count().alias("count_trips"),
+        F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("count_trips"),
         F.sum("total_amount").alias("revenue"),
         _profitability(),
     )
