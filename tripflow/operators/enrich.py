@@ -55,10 +55,10 @@ WEATHER_DROPS = ("datetime", "_rescued_data", "_c0", "coco", "pickup_hour")
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the answer is no.
+    Each partition sends one partial count, so no rows are gathered in one
+    task even when the answer is no.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

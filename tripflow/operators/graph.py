@@ -8,6 +8,8 @@ folder, so a lost executor recomputes at most a few iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,8 @@ def zone_flow_pagerank(
         )
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_iterations} steps")
     return ranks.filter(F.col("node") != SINK).select(F.col("node").cast("int").alias("location_id"), "rank")
 
 
@@ -105,7 +109,7 @@ def _pagerank_step(ranks: DataFrame, transition: DataFrame, all_nodes: DataFrame
     return all_nodes.join(inflow, "node", "left").select("node", new_rank.alias("rank"))
 
 
-def zone_hop_distance(trips: DataFrame, source: int = 142, max_hops: int = 1_000) -> DataFrame:
+def zone_hop_distance(trips: DataFrame, source: int = 142) -> DataFrame:
     """Fewest trip legs from ``source`` to every reachable zone (breadth-first search).
 
     Each round expands the newest frontier along the distinct edges and
@@ -114,7 +118,7 @@ def zone_hop_distance(trips: DataFrame, source: int = 142, max_hops: int = 1_000
     edges = trip_edges(trips).select("src", "dst").checkpoint()
     reached = edges.sparkSession.range(1).select(F.lit(source).cast("int").alias("location_id"), F.lit(0).alias("hops"))
     frontier = reached
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         step = (
             frontier.join(edges, frontier["location_id"] == edges["src"])
             .select(F.col("dst").alias("location_id"))
