@@ -15,18 +15,18 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripflow.llm.bpe_automaton import PIECES, byte_letters, vocabulary_text
+from tripflow.llm.bpe_automaton import byte_letters, vocabulary_text
 from tripflow.llm.shared_files import new_file, open_file
 from tripflow.llm.tables import read_table, small_parts, stored
 from tripflow.session import fresh_work_dir
@@ -35,7 +35,7 @@ END_ID = 2
 SHARDS = "records string, index string, width int, first_doc long, n_ids long"
 
 _INDEX = pa.schema([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
-_KEPT_WORDS = 200_000
+_KEPT_WORDS = 600_000
 
 
 def masked(checksum: int) -> int:
@@ -59,31 +59,14 @@ def unframe(data: bytes) -> bytes:
     return payload
 
 
-class RecentValues(dict):
-    """Remembers about ``size`` to twice ``size`` values, dropping those not asked for lately."""
-
-    def __init__(self, find: Callable[[str], bytes], size: int = _KEPT_WORDS) -> None:
-        super().__init__()
-        self.find, self.size, self.older = find, size, {}
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.older.get(key)
-        if value is None:
-            value = self.find(key)
-        if len(self) >= self.size:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
-
-
-class CachedEncoder:
-    """The tokenizers library, asked only once for each piece of text that no merge crosses.
+class WordEncoder:
+    """The tokenizers library, asked only for words that no recent text held.
 
     A single space before a character that is not white space always starts a
-    new piece, so such texts can be encoded word by word.  Texts with other
-    white space after a space, or with special tokens, are encoded whole.
-    Ids are kept as little-endian numbers of ``width`` bytes.
+    new piece, so most texts can be encoded word by word, and the distinct
+    words of many texts are looked up together.  Texts with other white space
+    after a space, or with special tokens, are encoded whole.  Ids are kept as
+    little-endian numbers of ``width`` bytes.
     """
 
     def __init__(self, vocabulary: str, width: int) -> None:
@@ -91,41 +74,52 @@ class CachedEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-        self.letters = {b: letter for letter, b in byte_letters().items()}
+        self.width = width
+        tokens = self.tokenizer.get_vocab()
+        space = next(letter for letter, byte in byte_letters().items() if byte == ord(" "))
+        self.begins_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.begins_word[[i for token, i in tokens.items() if token.startswith(space)]] = True
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r" \s", " $", *special]))
-        self.split = regex.compile(PIECES).findall
-        self.pack = {n: struct.Struct(f"<{n}{'H' if width == 2 else 'I'}").pack for n in range(64)}
-        self.kind = f"<u{width}"
-        self.pieces = RecentValues(self._piece)
-        self.words = RecentValues(self._word)
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return self.pack[len(ids)](*ids) if len(ids) in self.pack else np.array(ids, self.kind).tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        return self._packed([t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word after a space; letters alone are one piece."""
-        return self.pieces[" " + word] if word.isalpha() else self._pieces(" " + word)
-
-    def _pieces(self, text: str) -> bytes:
-        return b"".join([self.pieces[piece] for piece in self.split(text)])
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text; null is empty."""
-        if not text or self.whole.search(text):
-            return self._packed(self.tokenizer.encode(text or "", add_special_tokens=False).ids)
-        first, *words = text.split(" ")
-        return self._pieces(first) + b"".join(map(self.words.__getitem__, words))
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # leaves out the places in the text
+        return np.array(found.ids, f"<u{self.width}")
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, each after a space; new ones are encoded as one text and cut apart."""
+        new = [word for word in words if word not in self.known]
+        if new:
+            ids = self._ids(" " + " ".join(new))
+            cuts = np.append(np.flatnonzero(self.begins_word[ids]), len(ids)) * self.width
+            data = ids.tobytes()
+            self.known.update(zip(new, (data[a:b] for a, b in pairwise(cuts.tolist())), strict=True))
+        found = [self.known[word] for word in words]
+        if len(self.known) > _KEPT_WORDS:
+            self.known = dict(zip(words, found, strict=True))  # the latest texts hold most frequent words
+        return found
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of every whole text; null is empty."""
+        firsts, rests = [], []
+        for text in texts:
+            first, space, rest = (text or "").partition(" ")
+            if space and self.whole.search(text):
+                first, space = text, ""
+            firsts.append(self._ids(first).tobytes())
+            rests.append(rest if space else None)
+        words = pc.split_pattern(pa.array(rests, pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = pa.array(self._words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+        return [first + rest for first, rest in zip(firsts, joined.to_pylist(), strict=True)]
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(vocabulary: str, width: int) -> CachedEncoder:
+def shared_encoder(vocabulary: str, width: int) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs in turn."""
-    return CachedEncoder(vocabulary, width)
+    return WordEncoder(vocabulary, width)
 
 
 def write_token_records(documents: DataFrame, vocabulary: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -146,8 +140,8 @@ def write_token_records(documents: DataFrame, vocabulary: str, folder: str, end_
                 index, index_file = new_file(folder, ".index")
                 writer = pa.ipc.new_file(index_file, _INDEX)
             offsets, counts = [], []
-            for text in batch["text"].to_pylist():
-                payload = encoder.encode(text) + end_id.to_bytes(width, "little")
+            for ids in encoder.encode(batch["text"].to_pylist()):
+                payload = ids + end_id.to_bytes(width, "little")
                 data = frame(payload)
                 out.write(data)
                 offsets.append(offset)
