@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,24 +30,26 @@ BASIS_DOCUMENTS = 4_000
 MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.38, 0.5, 0.5
 ITEMS_AT_ONCE = 5_000
 
-_KEPT_WORDS = 200_000
 _SEED = 29
 
 
-class Words:
-    """Texts as arrays of 32-bit word hashes, without case and closing punctuation."""
+def word_hashes(texts: pa.Array) -> pa.ListArray:
+    """Words of each text as 32-bit hashes, without case and closing punctuation; null has none."""
+    words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+    coded = words.flatten().dictionary_encode()
+    distinct, places = coded.dictionary, coded.indices.to_numpy()
+    plain = pc.utf8_trim(pc.utf8_lower(distinct), ".,;:!?\"'()[]*|-")
+    plain = pc.if_else(pc.equal(plain, ""), distinct, plain)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, plain.to_numpy(zero_copy_only=False)), np.uint32, len(plain))
+    filled = pc.not_equal(distinct, "").to_numpy(zero_copy_only=False)[places]  # white space at an end leaves an empty word
+    ends = np.append(0, np.cumsum(filled))[words.offsets.to_numpy()]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int32)[places[filled]]))
 
-    def __init__(self) -> None:
-        self.known: dict[str, int] = {}
 
-    def hashes(self, text: str | None) -> np.ndarray:
-        words = (text or "").split()
-        if len(self.known) > _KEPT_WORDS:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            plain = word.lower().strip(".,;:!?\"'()[]*|-") or word
-            self.known[word] = xxhash.xxh32_intdigest(plain.encode("utf-8", "surrogatepass"))
-        return np.fromiter(map(self.known.__getitem__, words), np.uint32, len(words))
+def word_arrays(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """The word hashes of each text."""
+    ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint32)
+    return (flat[start:end] for start, end in pairwise(ends.tolist()))
 
 
 def passage_bounds(n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +67,11 @@ class LatentSpace:
     directions: np.ndarray
 
     def sums(self, words: np.ndarray) -> np.ndarray:
-        """Running totals of the words' latent vectors, from zero."""
-        sums = np.zeros((len(words) + 1, self.directions.shape[1]), np.float32)
-        self.directions.take(words % BUCKETS, axis=0, out=sums[1:], mode="clip")
+        """Running totals of the words' latent vectors after every second word, from zero."""
+        buckets, pairs = words % BUCKETS, len(words) // 2
+        sums = np.zeros((len(words) - pairs + 1, self.directions.shape[1]), np.float32)
+        self.directions.take(buckets[::2], axis=0, out=sums[1:], mode="clip")
+        sums[1 : pairs + 1] += self.directions.take(buckets[1::2], axis=0, mode="clip")
         return np.cumsum(sums, axis=0, out=sums)
 
     def passage(self, words: np.ndarray) -> np.ndarray:
@@ -95,30 +100,19 @@ def hashed_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, words): the word hashes of every whole text, stored for the passes that follow."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words()
         for part in small_parts(batches):
-            hashes = [words.hashes(text) for text in part["text"].to_pylist()]
-            ends = np.cumsum([0, *map(len, hashes)])
-            flat = np.concatenate([*hashes, np.empty(0, np.uint32)]).view(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), lists], ["doc_id", "words"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), word_hashes(part["text"])], ["doc_id", "words"])
 
     return stored(documents.select("doc_id", "text").mapInArrow(hashed, "doc_id long, words array<int>"), "word-hashes")
 
 
-def word_arrays(part: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The word hashes of each document of ``part``."""
-    ends, flat = part["words"].offsets.to_numpy(), part["words"].values.to_numpy().view(np.uint32)
-    return (flat[start:end] for start, end in pairwise(ends.tolist()))
-
-
 def document_frequencies(hashed: DataFrame) -> np.ndarray:
     """In how many of all documents each word bucket occurs; the last entry counts documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS + 1, np.int64)
         for part in small_parts(batches):
-            for words in word_arrays(part):
+            for words in word_arrays(part["words"]):
                 total[np.unique(words % BUCKETS)] += 1
             total[BUCKETS] += len(part)
         filled = np.flatnonzero(total)
@@ -159,7 +153,7 @@ def fit_latent_space(hashed: DataFrame, max_documents: int = BASIS_DOCUMENTS) ->
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
             for part in small_parts(batches):
-                for words in word_arrays(part):
+                for words in word_arrays(part["words"]):
                     multiply_passages(words % BUCKETS, idf, basis, total)
             yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
 
@@ -186,9 +180,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     hashed = hashed_documents(documents)
     space = fit_latent_space(hashed)
-    words, passages = Words(), []
+    passages: list[tuple[int, np.ndarray]] = []
     for item in items.toLocalIterator():
-        hashes = words.hashes(item.text)
+        hashes = next(word_arrays(word_hashes(pa.array([item.text]))))
         passages += [(item.item_id, hashes[s : s + PASSAGE_WORDS]) for s in range(0, len(hashes), PASSAGE_WORDS) if s == 0 or len(hashes) - s >= STEP_WORDS]
     blocks = [passages[k : k + ITEMS_AT_ONCE] for k in range(0, len(passages), ITEMS_AT_ONCE)] or [[]]
     found = [_search(hashed, block, space) for block in blocks]
@@ -205,12 +199,12 @@ def _search(hashed: DataFrame, passages: list[tuple[int, np.ndarray]], space: La
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_parts(batches):
             rows = []
-            for doc, hashes in zip(part["doc_id"].to_pylist(), word_arrays(part), strict=True):
+            for doc, hashes in zip(part["doc_id"].to_pylist(), word_arrays(part["words"]), strict=True):
                 if not len(hashes) or not passages:
                     continue
                 begins, ends = passage_bounds(len(hashes))
                 sums, best = space.sums(hashes), {}
-                cosines = unit(sums[ends] - sums[begins]) @ vectors.T
+                cosines = unit(sums[(ends + 1) // 2] - sums[begins // 2]) @ vectors.T  # only a text's end can be odd
                 close = cosines >= MIN_COSINE
                 present = set(hashes.tolist())
                 answered = [i for i in np.flatnonzero(close.any(axis=0)).tolist() if len(answers[i] & present) >= MIN_ANSWER * len(answers[i])]
