@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tripflow.functions.columns import normalize_timestamps
 from tripflow.operators import rollups
+from tripflow.operators.enrich import enrich_trips
 from tripflow.plans import incremental, layers
 from tripflow.plans.inputs import load_inputs
 from tripflow.sources.files import CSV_TIMESTAMP_FORMAT
@@ -94,6 +95,25 @@ def test_tables_are_registered_in_the_catalog(spark, small_dir, scratch_dir):
     assert read_table(spark, "tripflow_catalog_test.enriched_trips").count() == rewritten.count() < silver_rows
 
 
+def test_a_failed_write_keeps_the_old_rows(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/warehouse")
+    store.write(spark.range(3), "numbers")
+    damaged = F.when(F.col("id") == 4, F.raise_error(F.lit("damaged row"))).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="damaged row"):
+        store.write(spark.range(5).select(damaged.alias("id")), "numbers").count()
+    assert store.read("numbers").count() == 3
+    assert store.write(store.read("numbers").filter("id > 0"), "numbers").count() == 2
+
+
+def test_weather_columns_named_like_trip_columns_get_a_prefix(spark, small_dir):
+    inputs = load_inputs(spark, small_dir)
+    weather = inputs.weather.withColumn("extra", F.col("temp")).withColumnRenamed("time", "observed")
+    silver = enrich_trips(inputs.trips, weather, inputs.zones, inputs.codes, "observed")
+    assert silver.filter("NOT weather_extra <=> temp").count() == 0
+    assert silver.filter("temp IS NOT NULL").count() > 0
+    assert "extra" in silver.columns
+
+
 def test_unknown_stage_is_rejected(spark, scratch_dir):
     with pytest.raises(ValueError, match="Unknown stage"):
         layers.refresh_layers(spark, TableStore(spark, scratch_dir), stage="bronze")

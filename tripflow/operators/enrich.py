@@ -108,11 +108,15 @@ def project_codes(codes: DataFrame) -> DataFrame:
     return codes.select(col("w_code"), col("w_desc"))
 
 
-def weather_columns(trips: DataFrame, weather: DataFrame, time_column: str = "time") -> list[str]:
-    """Weather columns that silver keeps: all but the time keys, codes and row ids, and none a trip has."""
+def weather_columns(trips: DataFrame, weather: DataFrame, time_column: str = "time") -> dict[str, str]:
+    """Weather columns that silver keeps (all but the time keys, codes and row ids) and their names there.
+
+    One that shares its name with a trip column is prefixed with ``weather_``.
+    """
     taken = _lower(trips.columns) | _lower(SILVER_RENAMES.get(c, c) for c in trips.columns)
     dropped = _lower(WEATHER_DROPS) | {time_column.lower()}
-    return [c for c in weather.columns if c.lower() not in dropped and c.lower() not in taken]
+    kept = [c for c in weather.columns if c.lower() not in dropped]
+    return {c: f"weather_{c}" if c.lower() in taken else c for c in kept}
 
 
 def join_hourly_weather(
@@ -127,7 +131,7 @@ def join_hourly_weather(
     code = col("coco") if "coco" in _lower(weather.columns) else F.lit(None).cast("double")
     side = weather.select(
         col(time_column).alias(WEATHER_HOUR),
-        *[col(c) for c in weather_columns(trips, weather, time_column)],
+        *[col(c).alias(name) for c, name in weather_columns(trips, weather, time_column).items()],
         code.alias(WEATHER_CODE),
     )
     side = broadcast_if_small(side, max_broadcast_rows)

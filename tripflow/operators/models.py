@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import DROPOFF, PICKUP, col
+from tripflow.operators.enrich import broadcast_if_small
 from tripflow.operators.quality import dedupe_trip_records
 
 
@@ -105,7 +106,7 @@ def tip_given_model(trips: DataFrame, max_iterations: int = 50, tolerance: float
     Each Newton step is one distributed aggregate of the gradient and the
     3x3 Hessian at the current coefficients; the step is solved on the
     driver.  Iteration stops when the step is below ``tolerance`` relative
-    to the coefficients.
+    to the coefficients; a fit that does not settle raises.
     """
     rows = tip_training_rows(trips).checkpoint()
     beta = np.zeros(3)
@@ -130,6 +131,8 @@ def tip_given_model(trips: DataFrame, max_iterations: int = 50, tolerance: float
         beta = beta + step
         if np.max(np.abs(step) / np.maximum(np.abs(beta), 1e-12)) < tolerance:
             break
+    else:
+        raise RuntimeError(f"The tip model did not settle in {max_iterations} steps")
     return rows.agg(
         F.lit(float(beta[0])).alias("intercept"),
         F.lit(float(beta[1])).alias("coef_fare"),
@@ -347,7 +350,7 @@ def zone_hourly_demand_forecast(series: DataFrame, weather_hours: DataFrame, for
 
 
 def fare_anomaly_scores(
-    trips: DataFrame, zones: DataFrame, threshold: float = 6.0, min_group_rows: int = 30
+    trips: DataFrame, zones: DataFrame, threshold: float = 6.0, strength: float = 30.0
 ) -> DataFrame:
     """Score every trip for how unusual its fare is given distance, duration, zones and time.
 
@@ -355,20 +358,21 @@ def fare_anomaly_scores(
     (plausible trips only).  Residuals are then scaled robustly within each
     (pickup borough, dropoff borough, six-hour band) group: score =
     |residual - group median| / (1.4826 * group median absolute deviation).
-    Groups with fewer than ``min_group_rows`` trips use the overall median
-    and deviation instead, and a quarter of the overall deviation bounds
-    the scale from below.  Medians are approximate (Greenwald-Khanna)
-    summaries merged map-side and joined back, so no group is collected
-    into one task.
+    Both group values are averaged with the overall ones, which weigh as
+    much as ``strength`` trips, so small groups lean on all trips, and a
+    quarter of the overall deviation bounds the scale from below.  Medians
+    are approximate (Greenwald-Khanna) summaries merged map-side.  There is
+    one row per group, so their tables are stored and, after a size check,
+    broadcast: the trips are never shuffled by group.
     """
     fit = fare_linear_model(trips).first()
     b0, b1, b2 = fit["intercept"] or 0.0, fit["coef_distance"] or 0.0, fit["coef_minutes"] or 0.0
-    names = zones.select(col("LocationID").alias("__id"), col("Borough").alias("__b"))
+    names = broadcast_if_small(zones.select(col("LocationID").alias("__id"), col("Borough").alias("__b")))
     scored = (
-        trips.join(F.broadcast(names.alias("p")), col("PULocationID") == F.col("p.__id"), "left")
+        trips.join(names.alias("p"), col("PULocationID") == F.col("p.__id"), "left")
         .select("*", F.col("p.__b").alias("__pu_b"))
         .drop("__id", "__b")
-        .join(F.broadcast(names.alias("d")), col("DOLocationID") == F.col("d.__id"), "left")
+        .join(names.alias("d"), col("DOLocationID") == F.col("d.__id"), "left")
         .select("*", F.col("d.__b").alias("__do_b"))
         .drop("__id", "__b")
     )
@@ -382,7 +386,7 @@ def fare_anomaly_scores(
         expected.alias("expected_fare"),
         (col("fare_amount") - expected).alias("residual"),
     )
-    scored = scored.withColumn("__hour", (F.col("__hour") / 6).cast("int"))
+    scored = scored.withColumn("__hour", F.coalesce((F.col("__hour") / 6).cast("int"), F.lit(-1)))
     keys = ["__pu", "__do", "__hour"]
     global_med = scored.agg(F.percentile_approx("residual", 0.5, 10_000)).first()[0] or 0.0
     global_mad = (
@@ -391,12 +395,16 @@ def fare_anomaly_scores(
     med = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"), F.percentile_approx("residual", 0.5, 1000).alias("__gmed")
     )
-    small = F.col("__n") < min_group_rows
-    med = med.select(*keys, "__n", F.when(small, F.lit(global_med)).otherwise(F.col("__gmed")).alias("__med"))
+
+    def shrunk(group: str, overall: float) -> F.Column:
+        own = F.coalesce(group, F.lit(overall))  # a group may hold no fare at all
+        return (F.col("__n") * own + F.lit(strength * overall)) / (F.col("__n") + F.lit(strength))
+
+    med = broadcast_if_small(med.select(*keys, "__n", shrunk("__gmed", global_med).alias("__med")).checkpoint())
     dev = scored.join(med, keys).withColumn("__absdev", F.abs(F.col("residual") - F.col("__med")))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("__absdev", 0.5, 1000).alias("__gmad"))
-    out = dev.join(mad, keys)
-    group_mad = F.when(small, F.lit(global_mad)).otherwise(F.col("__gmad"))
+    out = dev.join(broadcast_if_small(mad.checkpoint()), keys)
+    group_mad = shrunk("__gmad", global_mad)
     scale = F.greatest(F.lit(1.4826) * group_mad, F.lit(1.4826 * 0.25 * global_mad), F.lit(0.01))
     score = F.col("__absdev") / scale
     return out.select(

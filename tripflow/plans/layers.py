@@ -62,16 +62,19 @@ def write_silver(
     zones: DataFrame,
     codes: DataFrame,
     rebalance: bool = True,
+    weather_time_column: str = "time",
 ) -> DataFrame:
     """Replace ``enriched_trips`` (partitioned by pickup date) and return the stored rows.
 
+    ``weather_time_column`` names the weather column matched with the pickup hour.
+
     With ``rebalance`` (the default) silver is shuffled on the pickup date
     before the write, so each date ends in a few well-sized files whatever
     the input order.  Inputs already clustered by time (monthly delivery
     files read in order) can skip that shuffle with ``rebalance=False``:
     each task then writes only the few dates its split covers.
     """
-    silver = enrich_trips(trips, weather, zones, codes)
+    silver = enrich_trips(trips, weather, zones, codes, weather_time_column)
     return store.write(silver, SILVER, partition_by=SILVER_PARTITIONS, balance=rebalance)
 
 
@@ -103,6 +106,7 @@ def refresh_layers(
     stage: str = "all",
     trips_csv_schema: StructType | None = None,
     weather_csv_schema: StructType | None = None,
+    weather_time_column: str = "time",
 ) -> DataFrame:
     """Rebuild the layers and report each written table with its row count.
 
@@ -121,7 +125,7 @@ def refresh_layers(
             raise ValueError("The silver stage needs the trip and weather folders and both lookups")
         trips, weather = write_bronze(store, trips_folder, weather_folder, trips_csv_schema, weather_csv_schema)
         written[BRONZE_TRIPS], written[BRONZE_WEATHER] = trips, weather
-        silver = write_silver(store, trips, weather, zones, codes)
+        silver = write_silver(store, trips, weather, zones, codes, weather_time_column=weather_time_column)
         written[SILVER] = silver
     if stage in ("all", "gold"):
         written.update(write_gold(store, silver))
