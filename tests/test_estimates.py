@@ -260,3 +260,18 @@ def test_anomaly_scores_one_row_per_trip(spark, data_dir, trips_pdf):
     assert (got.score >= 0).all()
     worst = got.sort_values("score", ascending=False).head(5)
     assert worst.is_anomaly.all()
+
+
+def test_planted_fares_are_anomalies(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tripflow.operators.models import fare_anomaly_scores
+
+    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet")
+    zones = spark.read.parquet(f"{data_dir}/taxi_zones.parquet")
+    # Made up for the test: every hundredth trip is charged 500 more than it was.
+    planted = F.col("trip_id") % 100 == 0
+    raised = trips.withColumn("fare_amount", F.col("fare_amount") + F.when(planted, 500.0).otherwise(0.0))
+    plausible = trips.filter("trip_distance BETWEEN 0 AND 100").select("trip_id").distinct()
+    scores = fare_anomaly_scores(raised, zones).join(plausible, "trip_id")
+    assert scores.filter(planted).agg(F.avg(F.col("is_anomaly").cast("int"))).first()[0] > 0.95
