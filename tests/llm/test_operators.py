@@ -150,6 +150,16 @@ def test_planted_benchmark_items_are_found(spark):
     assert found == {(i, i) for i in range(6)}
 
 
+def test_items_in_words_of_a_single_document_are_found_in_a_large_collection(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(words) for words in rng.choice(WORDS, (12_000, 25))]
+    items = [" ".join(f"rare{i}x{k}" for k in range(30)) for i in range(8)]
+    documents = spark.createDataFrame(list(enumerate(items + texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_matches(documents, benchmark).collect()}
+    assert found == {(i, i) for i in range(8)}
+
+
 def test_models_are_right_on_held_out_documents(spark, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
     documents = spark.read.parquet(f"{folder}/documents.parquet")

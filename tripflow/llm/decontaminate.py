@@ -20,13 +20,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.tables import bounded_sample, read_table, small_parts, stored
+from tripflow.llm.tables import read_table, small_parts, stored
 
 PASSAGE_WORDS, STEP_WORDS = 48, 16
 SHORT_WORDS, SHORT_STEP = 20, 10  # so that short items are not lost in long passages
 BUCKETS = 1 << 15
 LATENT = 64
-BASIS_DOCUMENTS = 4_000
+SLICES = 64  # of the buckets, when the tasks' sums are added
+SUMMED_AT_ONCE = 8
 MIN_COSINE, MIN_COMMON, MIN_ANSWER = 0.38, 0.5, 0.5
 ITEMS_AT_ONCE = 5_000
 
@@ -124,41 +125,92 @@ def document_frequencies(hashed: DataFrame) -> np.ndarray:
     return found
 
 
-def multiply_passages(buckets: np.ndarray, idf: np.ndarray, basis: np.ndarray, total: np.ndarray) -> None:
-    """Add A'(A basis) to ``total``, where A holds a text's passages as unit TF-IDF rows."""
-    starts = np.arange(0, len(buckets), PASSAGE_WORDS)
-    if not len(starts):
-        return
-    weights = idf[buckets]
-    norms = np.maximum(np.add.reduceat(weights * weights, starts), 1e-9)
-    images = np.add.reduceat(weights[:, None] * basis[buckets], starts) / norms[:, None]
-    order = np.argsort(buckets, kind="stable")
-    own, first = np.unique(buckets[order], return_index=True)
-    total[own] += np.add.reduceat(weights[order, None] * images[order // PASSAGE_WORDS], first)
-
+def segment_sums(rows: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of ``rows[places]`` between each two ``ends``, no segment being empty; the last row must be zero.
 
-def fit_latent_space(hashed: DataFrame, max_documents: int = BASIS_DOCUMENTS) -> LatentSpace:
-    """Word statistics over all documents; directions from about ``max_documents`` of them.
+    Sums up to ``SUMMED_AT_ONCE`` rows at a time until one is left per segment.
+    """
+    width, size = SUMMED_AT_ONCE, np.diff(ends)
+    parts = -(-size // width)
+    cuts = np.append(0, np.cumsum(parts))
+    grid = (np.repeat(ends[:-1] - width * cuts[:-1], parts) + width * np.arange(cuts[-1]))[:, None] + np.arange(width)
+    inside = grid < np.repeat(ends[1:], parts)[:, None]
+    taken = np.where(inside, places[np.minimum(grid, len(places) - 1)], len(rows) - 1)
+    sums = np.zeros((len(taken) + 1, rows.shape[1]), np.float32)
+    room = np.empty((min(len(taken), 256) * width, rows.shape[1]), np.float32)  # small enough for the cache
+    for start in range(0, len(taken), 256):
+        part = taken[start : start + 256]
+        rows.take(part.ravel(), axis=0, out=room[: part.size], mode="clip")
+        room[: part.size].reshape(*part.shape, -1).sum(axis=1, out=sums[start : start + len(part)])
+    long = np.flatnonzero(parts > 1)
+    if len(long):
+        own = np.repeat(parts > 1, parts)
+        firsts = sums[cuts[:-1]]
+        firsts[long] = segment_sums(sums, np.flatnonzero(own), np.append(0, np.cumsum(parts[long])))
+        return firsts
+    return sums[:-1]
+
+
+def multiply_passages(words: pa.ListArray, idf: np.ndarray, weighted: np.ndarray, total: np.ndarray) -> None:
+    """Add A'(A basis) to ``total``, where A holds the texts' passages as unit TF-IDF rows.
+
+    ``weighted`` is the basis times ``idf``, with a zero row at its end;
+    ``total`` still lacks its factor ``idf``.
+    """
+    ends = words.offsets.to_numpy().astype(np.int64)
+    buckets = words.values.to_numpy().view(np.uint32)[ends[0] : ends[-1]] % BUCKETS
+    if not len(buckets):
+        return
+    ends -= ends[0]
+    passages = -(-np.diff(ends) // PASSAGE_WORDS)
+    starts = np.repeat(ends[:-1] - PASSAGE_WORDS * (np.cumsum(passages) - passages), passages) + PASSAGE_WORDS * np.arange(passages.sum())
+    cuts = np.append(starts, len(buckets))
+    norms = np.maximum(np.add.reduceat(idf[buckets] ** 2, starts), 1e-9)
+    images = np.zeros((len(starts) + 1, weighted.shape[1]), np.float32)
+    images[:-1] = segment_sums(weighted, buckets, cuts) / norms[:, None]
+    order = np.argsort(buckets.astype(np.uint16), kind="stable")
+    ordered = buckets[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    total[ordered[first]] += segment_sums(images, np.repeat(np.arange(len(starts)), np.diff(cuts))[order], np.append(first, len(buckets)))
+
+
+def fit_latent_space(hashed: DataFrame) -> LatentSpace:
+    """Word statistics and latent directions over all passages of all documents.
 
     Randomised decomposition: tasks multiply their passages' TF-IDF matrix A
-    with a random test matrix and return the fixed-size sum A'(A x).
+    with a random test matrix.  Their sums A'(A x) have a fixed size and are
+    added slice by slice, so no machine holds those of all tasks.
     Two rounds bring the test matrix close to the leading singular vectors,
     which are then scaled to equal variance.
     """
     counts = document_frequencies(hashed)
     idf = np.log((1 + counts[BUCKETS]) / (1 + counts[:BUCKETS])).astype(np.float32)
-    sample = stored(bounded_sample(hashed, "doc_id", max_documents).select("words"), "basis-texts")
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
+            weighted = np.vstack([idf[:, None] * basis, np.zeros((1, LATENT), np.float32)])
             for part in small_parts(batches):
-                for words in word_arrays(part["words"]):
-                    multiply_passages(words % BUCKETS, idf, basis, total)
-            yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
-
-        parts = sample.coalesce(4).mapInArrow(multiply, "total binary").toLocalIterator()  # four fixed-size sums
-        return sum((np.frombuffer(p.total, np.float32).reshape(basis.shape) for p in parts), np.zeros_like(basis))
+                multiply_passages(part["words"], idf, weighted, total)
+            for k, rows in enumerate(np.split(total, SLICES)):
+                own = np.flatnonzero(rows.any(axis=1))
+                if len(own):
+                    yield pa.RecordBatch.from_pydict({"slice": [k], "rows": [own], "sums": [rows[own].tobytes()]}, schema=_SUMS)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((BUCKETS // SLICES, LATENT))
+            for batch in batches:
+                for part in batch.to_pylist():
+                    k = part["slice"]
+                    total[part["rows"]] += np.frombuffer(part["sums"], np.float32).reshape(-1, LATENT)
+            own = np.arange(len(total))
+            yield pa.RecordBatch.from_pydict({"slice": [k], "rows": [own], "sums": [total.astype(np.float32).tobytes()]}, schema=_SUMS)
+
+        kind = "slice int, rows array<int>, sums binary"
+        image = np.zeros_like(basis)
+        for part in hashed.select("words").mapInArrow(multiply, kind).groupBy("slice").applyInArrow(add, kind).collect():  # as large as ``basis``
+            image.reshape(SLICES, -1, LATENT)[part["slice"]] = np.frombuffer(part["sums"], np.float32).reshape(-1, LATENT)
+        return idf[:, None] * image
 
     basis = np.random.default_rng(_SEED).standard_normal((BUCKETS, LATENT)).astype(np.float32)
     basis = np.linalg.qr(multiplied(basis))[0].astype(np.float32)
@@ -168,6 +220,9 @@ def fit_latent_space(hashed: DataFrame, max_documents: int = BASIS_DOCUMENTS) ->
     return LatentSpace(idf, (idf[:, None] * (basis @ (turn * scale))).astype(np.float32))
 
 
+_SUMS = pa.schema([("slice", pa.int32()), ("rows", pa.list_(pa.int32())), ("sums", pa.binary())])
+
+
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, cosine, common, first_word) for each document that holds a benchmark item.
 
