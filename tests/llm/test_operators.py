@@ -105,6 +105,22 @@ def test_embedding_links_reach_nearly_all_of_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (1000, 1001, 1002, 1003, 2000))
 
 
+def test_links_inside_a_large_group_of_near_copies_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 30)  # so that few vectors have many centres
+    rng = np.random.default_rng(8)
+    group = rng.standard_normal(32) + 0.06 * rng.standard_normal((1_000, 32))
+    small = np.repeat(rng.standard_normal((350, 32)), 6, axis=0) + 0.06 * rng.standard_normal((2_100, 32))
+    unit = np.concatenate([group, small])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v, 0) for i, v in enumerate(unit.tolist())], "vec_id long, embedding array<double>, label int")
+    rows = vector_dedup.link_vectors(frame).orderBy("vec_id").collect()
+    expected = (unit @ unit.T >= vector_dedup.MIN_COSINE).sum(axis=1) - 1
+    counts = np.array([r.n_links for r in rows])
+    assert (counts <= expected).all()
+    assert counts[:1_000].sum() >= 0.95 * expected[:1_000].sum()
+    assert counts[1_000:].sum() >= 0.9 * expected[1_000:].sum()
+
+
 def test_archives_hold_every_page_and_revisit_repeats(spark):
     html = ["<p>a</p>", None, "", "<p>a</p>", "é" * 5000]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found by range search on a robust-pruned flat graph.
 
-1. A bounded sample gives cluster centres per label; every vector goes to the
-   shards of its nearest centres, so shards overlap.  Large shards are split
-   into blocks.
+1. A bounded sample gives cluster centres per label, so far apart that a group
+   of near copies has one of them at most; every vector goes to the shards of
+   its nearest centres, so shards overlap.  Large shards are split into blocks.
 2. Each block is a flat graph: a vector keeps its closest neighbours, except
    those that a kept neighbour already leads to, plus a ring of all members
    so that no part is out of reach.
@@ -91,16 +91,28 @@ def range_search(graph: list[np.ndarray], vectors: np.ndarray, medoid: int, quer
     return beam[scores >= min_cosine]
 
 
-def _centres(usable: DataFrame) -> dict[int, np.ndarray]:
+def spread_out(vectors: np.ndarray, n: int, min_cosine: float) -> np.ndarray:
+    """Up to ``n`` of the unit vectors, each two more than twice the angle of ``min_cosine`` apart.
+
+    A vector linked to one of them is then nearer to it than to any other.
+    """
+    apart = np.cos(min(np.pi, 2 * np.arccos(np.clip(min_cosine, -1, 1))))
+    left = vectors[np.random.default_rng(len(vectors)).permutation(len(vectors))]
+    chosen = []
+    while len(left) and len(chosen) < n:
+        chosen.append(left[0])
+        left = left[1:][left[1:] @ left[0] < apart]
+    return np.array(chosen).reshape(-1, vectors.shape[1])
+
+
+def _centres(usable: DataFrame, min_cosine: float) -> dict[int, np.ndarray]:
     """Cluster centres per label: spread-out members of a bounded sample."""
     counts = {r.label: r.n for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}  # one row per label
     sample = bounded_sample(usable, "vec_id", SAMPLE_ROWS).toPandas()  # bounded by SAMPLE_ROWS
     found = {}
     for label, rows in sample.groupby("label"):
         vectors, good = unit_rows(rows.sort_values("vec_id")["embedding"].map(list).tolist())
-        vectors = np.unique(np.round(vectors[good], 2), axis=0)
-        n = max(1, min(len(vectors), counts[label] // SHARD_ROWS))
-        found[label] = vectors[np.random.default_rng(len(vectors)).permutation(len(vectors))[:n]]
+        found[label] = spread_out(vectors[good], max(1, counts[label] // SHARD_ROWS), min_cosine)
     return found
 
 
@@ -112,7 +124,7 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     links.  A vector is kept if it has the smallest id of its component.
     """
     usable = embeddings.select("vec_id", "embedding", "label").where("label IS NOT NULL AND embedding IS NOT NULL")
-    centres = _centres(usable)
+    centres = _centres(usable, min_cosine)
     width = next((c.shape[1] for c in centres.values() if len(c)), 1)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +146,8 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     asked = spread.withColumn("own", own_block).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def search(table: pa.Table) -> pa.Table:
-        ids, shards = np.array(table["vec_id"]), table["shards"].to_pylist()
-        shard, block = table["shard"][0].as_py(), table["block"][0].as_py()
+        ids, block = np.array(table["vec_id"]), table["block"][0].as_py()
+        shards = np.array(table["shards"].to_pylist())  # as many for each vector of a label
         vectors = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(ids), -1)
         index = np.flatnonzero(np.array(table["own"]) == block)
         rows = []
@@ -151,21 +163,23 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
             for q in range(len(ids)):
                 found = index[range_search(graph, inside, medoid, vectors[q], min_cosine)]
-                # A pair that shares several shards counts in the first of them only.
-                mine = [j for j in found.tolist() if j != q and min(set(shards[q]).intersection(shards[j])) == shard]
+                found = found[found != q]
+                # A pair that shares several shards may be found in each of them, so it is named and not just counted.
+                again = (shards[found][:, :, None] == shards[q]).any(axis=2).sum(axis=1) > 1
                 links = []
-                for j in mine:
+                for j in found.tolist():
                     a, b = top(q), top(j)
                     if a != b:
                         group[max(a, b)] = min(a, b)
                         links.append(int(ids[j]))
-                if mine:
-                    rows.append({"vec_id": int(ids[q]), "n": len(mine), "links": links})
+                if len(found):
+                    rows.append({"vec_id": int(ids[q]), "n": int((~again).sum()), "again": ids[found[again]], "links": links})
         return pa.Table.from_pylist(rows, schema=_FOUND)
 
-    found = stored(asked.groupBy("label", "shard", "block").applyInArrow(search, "vec_id long, n long, links array<long>"), "vector-links")
+    found = stored(asked.groupBy("label", "shard", "block").applyInArrow(search, "vec_id long, n long, again array<long>, links array<long>"), "vector-links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.explode("links").alias("b"))).toDF("vec_id", "component")
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
+    named = F.size(F.array_distinct(F.flatten(F.collect_list("again"))))
+    counts = found.groupBy("vec_id").agg((F.sum("n") + named).alias("n"))
     component = F.coalesce("component", "vec_id")
     return (
         embeddings.select("vec_id")
@@ -176,7 +190,7 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
 
 _PLACED = pa.schema([("vec_id", pa.int64()), ("label", pa.int64()), ("shards", pa.list_(pa.int32())), ("unit", pa.binary())])
-_FOUND = pa.schema([("vec_id", pa.int64()), ("n", pa.int64()), ("links", pa.list_(pa.int64()))])
+_FOUND = pa.schema([("vec_id", pa.int64()), ("n", pa.int64()), ("again", pa.list_(pa.int64())), ("links", pa.list_(pa.int64()))])
 
 
 def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
