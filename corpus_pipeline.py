@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.bpe_automaton import token_digests, vocabulary_text
 from tripflow.llm.decontaminate import benchmark_matches
-from tripflow.llm.language_id import UNDETERMINED, fit_languages, with_language
+from tripflow.llm.language_id import fit_languages, with_language, with_levels
 from tripflow.llm.ngram_join import near_duplicate_groups
 from tripflow.llm.quality import KEEP_SCORE, fit_quality, with_quality
 from tripflow.llm.tables import read_table, small_side, stored
@@ -22,9 +22,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language at all."""
-    named = with_language(docs, fit_languages(docs), "_language", "_clear")
-    return named.where(F.col("_language") != UNDETERMINED).drop("_language", "_clear")
+    """Documents in a language of the labelled ones; all that have letters, if none are labelled."""
+    model = with_levels(docs, fit_languages(docs))
+    return with_language(docs, model, "_language", "_clear", "_known").where("_known").drop("_language", "_clear", "_known")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripflow.llm import bpe_automaton, decontaminate, language_id, license_scan, ngram_join, quality, token_records, url_filter, vector_dedup, warc_bundles
 from tripflow.session import fresh_work_dir
 
@@ -190,3 +191,21 @@ def test_models_score_odd_texts(odd):
     named = language_id.with_language(odd, language_id.LanguageModel([], np.zeros((0, language_id.DIMENSIONS)))).collect()
     assert {(r.lang_pred, r.lang_score) for r in named} == {("und", 0.0)}
     assert {r.quality_score for r in quality.with_quality(odd, None).collect()} == {0.5}
+
+
+def test_only_texts_in_a_known_language_stay(spark, small_dir):
+    folder = f"{os.path.dirname(small_dir)}/sf0.01"
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
+    labelled = spark.read.parquet(f"{folder}/documents.parquet").where("lang IS NOT NULL").join(good, "doc_id", "left_semi").select("doc_id", "text", "lang")
+    # Made up for the test: words of random letters, in no language.
+    rng = np.random.default_rng(4)
+    junk = [(-1 - i, " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(80)), None) for i in range(30)]
+    documents = labelled.union(spark.createDataFrame(junk, labelled.schema))
+    kept = corpus_pipeline.known_language(spark, documents, "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.where("doc_id >= 0").count() == labelled.count() > 100
+
+
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
+    documents = spark.createDataFrame([(1, "a clean text", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, documents, "").collect()] == [1]

@@ -10,7 +10,7 @@ has the largest cosine with its profile.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,8 @@ DIMENSIONS = 512
 SHARPNESS = 12.0
 UNDETERMINED = "und"
 
+LEVEL_ROWS = 20  # labelled texts of about the same length that a level needs
+
 _BITS = 21  # of a code point
 _TABLE_ROWS = 16_384
 
@@ -66,9 +68,13 @@ class ProfileEncoder:
 
     def profile(self, text: str | None) -> np.ndarray | None:
         """Sum of the trigram vectors of a whole text; None without letters."""
+        return self.sized_profile(text)[1]
+
+    def sized_profile(self, text: str | None) -> tuple[int, np.ndarray | None]:
+        """The number of a text's trigrams, in bits, and its profile."""
         codes = self._letters_of(text) if text else np.zeros(1, np.int64)
         if len(codes) < 3:  # a letter stands between two boundaries
-            return None
+            return 0, None
         trigrams, counts = np.unique(codes[:-2] << 2 * _BITS | codes[1:-1] << _BITS | codes[2:], return_counts=True)
         total = np.zeros(DIMENSIONS)
         for start in range(0, len(trigrams), _TABLE_ROWS // 2):
@@ -77,15 +83,22 @@ class ProfileEncoder:
                 self.rows.clear()
             rows = [self._row(t) for t in part.tolist()]
             total += counts[start : start + len(part)].astype(np.float32) @ self.table[rows]
-        return total
+        return (len(codes) - 2).bit_length(), total
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One prototype of unit length per language."""
+    """One prototype of unit length per language.
+
+    ``sizes`` are the lengths of the sums that the prototypes were scaled
+    from.  A text whose trigrams number k bits is in a known language if its
+    best cosine is at least ``levels[k]``; without levels, every text is.
+    """
 
     languages: list[str]
     prototypes: np.ndarray
+    sizes: np.ndarray | None = None
+    levels: np.ndarray | None = None
 
 
 def fit_languages(documents: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
@@ -116,39 +129,78 @@ def fit_languages(documents: DataFrame, max_rows: int = TRAINING_ROWS) -> Langua
     )
     table = sums.pivot(index="lang", columns="place", values="total").sort_index()
     vectors = table.to_numpy(float).reshape(-1, DIMENSIONS)
-    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return LanguageModel(list(table.index), vectors)
+    sizes = np.linalg.norm(vectors, axis=1)
+    return LanguageModel(list(table.index), vectors / sizes[:, None], sizes)
 
 
-def with_language(documents: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "lang_score") -> DataFrame:
+def with_levels(documents: DataFrame, model: LanguageModel, max_rows: int = TRAINING_ROWS) -> LanguageModel:
+    """``model`` with the cosines that a text needs to count as a known language.
+
+    A level is half the cosine that 99 % of the labelled texts of about the
+    same length reach, each compared with prototypes that lack it.  Lengths
+    with few labelled texts take the level of the next shorter ones.
+    """
+    if not model.languages:
+        return model
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ProfileEncoder()
+        for batch in batches:
+            found = []
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                bits, profile = encoder.sized_profile(text)
+                if profile is None or lang not in model.languages:
+                    continue
+                profile /= max(np.linalg.norm(profile), 1e-12)
+                own, cosines = model.languages.index(lang), model.prototypes @ profile
+                others = model.sizes[own] * model.prototypes[own] - profile
+                cosines[own] = others @ profile / max(np.linalg.norm(others), 1e-6)
+                found.append({"bits": bits, "cosine": float(cosines.max())})
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([("bits", pa.int32()), ("cosine", pa.float64())]))
+
+    sample = bounded_sample(labelled.select("doc_id", "lang", "text"), "doc_id", max_rows).select("lang", "text")
+    reached = sample.mapInArrow(compare, "bits int, cosine double").groupBy("bits").agg(F.count("*").alias("n"), F.percentile("cosine", F.lit(0.01)).alias("low"))
+    lows = {r.bits: r.low for r in reached.where(F.col("n") >= LEVEL_ROWS).collect()}  # one row per power of two
+    levels = np.full(64, -1.0)
+    for bits in range(1, len(levels)):
+        levels[bits] = lows[bits] / 2 if bits in lows else levels[bits - 1]
+    return replace(model, levels=levels)
+
+
+def with_language(
+    documents: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "lang_score", known: str | None = None
+) -> DataFrame:
     """Add the most similar language of every whole text and how clearly it wins (0 to 1).
 
     Texts that are null or have no letters, and all texts when no language
     was learnt, are ``und`` with score 0.  Ties go to the first language in
     alphabetical order.  Columns named like the new ones are replaced.
+    Column ``known``, if named, tells whether a text has letters and is as
+    close to a language as the model's levels ask.
     """
 
-    @F.pandas_udf("language string, score double")
+    @F.pandas_udf("language string, score double, known boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = ProfileEncoder()
         for texts in batches:
             found = []
             for text in texts:
-                profile = encoder.profile(text) if model.languages else None
-                if profile is None:
-                    found.append((UNDETERMINED, 0.0))
+                bits, profile = encoder.sized_profile(text)
+                if profile is None or not model.languages:
+                    found.append((UNDETERMINED, 0.0, profile is not None))
                     continue
                 cosines = model.prototypes @ profile / max(np.linalg.norm(profile), 1e-12)
                 odds = np.exp(SHARPNESS * (cosines - cosines.max()))
-                found.append((model.languages[int(cosines.argmax())], float(1 / odds.sum())))
-            yield pd.DataFrame(found, columns=["language", "score"])
+                found.append((model.languages[int(cosines.argmax())], float(1 / odds.sum()), model.levels is None or bool(cosines.max() >= model.levels[bits])))
+            yield pd.DataFrame(found, columns=["language", "score", "known"])
 
-    return (
+    named = (
         documents.withColumn("_identified", identify("text"))
         .withColumn(language, F.col("_identified.language"))
         .withColumn(score, F.col("_identified.score"))
-        .drop("_identified")
     )
+    return (named.withColumn(known, F.col("_identified.known")) if known else named).drop("_identified")
 
 
 def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
