@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -153,6 +154,24 @@ def test_license_phrases_are_counted_by_word(spark):
     assert rows[2].labels == "cc-by,cc-by-sa"
 
 
+def examples(pattern):
+    """Texts that a license pattern matches: every choice of its groups, without other optional parts."""
+    group = re.search(r"\(([^()]*)\)([?*]?)", pattern)
+    if group is None:
+        return {re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r".\?", "", pattern)).replace(r"\d", "2").strip()}
+    choices = group[1].split("|") + [""] * bool(group[2])
+    return {e for c in choices for e in examples(pattern[: group.start()] + c + pattern[group.end() :])}
+
+
+def test_every_license_name_is_found(spark):
+    rules = [r for r in license_scan.signature_rules() if r.priority in (1, 4)]
+    texts = [(r.label, e) for r in rules for e in sorted(examples(r.pattern))]
+    texts += [("gpl", "Released under the GNU GPL v3"), ("mit", "Expat License"), ("lgpl", "GNU Library General Public License")]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in license_scan.license_report(frame).collect()}
+    assert [t for i, t in enumerate(texts) if t[0] not in found[i]] == []
+
+
 def test_planted_benchmark_items_are_found(spark):
     rng = np.random.default_rng(9)
     items = [" ".join(rng.choice(WORDS, 30)) for _ in range(6)]

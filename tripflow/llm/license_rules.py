@@ -6,13 +6,17 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """``pattern`` is tried only where ``keyword`` occurs; higher ``priority`` wins equal places."""
+    """``pattern`` is tried only where ``keyword`` occurs; higher ``priority`` wins equal places.
+
+    Texts that no rule's ``sign`` matches are not searched at all; without a sign the keyword counts.
+    """
 
     label: str
     keyword: str
     pattern: str
     priority: int
     confidence: float
+    sign: str = ""
 
 
 #: Places of these phrases are always reported.
@@ -20,12 +24,12 @@ BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache",
 
 #: Label, keyword, names in running text, names in SPDX tags.
 LICENSES = [
-    ("gpl", "gnu", r"gnu gpl|gnu general public licen[cs]e", r"gpl( \d)*( only| or later)?"),
-    ("lgpl", "lesser", r"gnu (lesser|library) general public licen[cs]e", r"lgpl( \d)*( only| or later)?"),
+    ("gpl", "gnu", r"gnu general public licen[cs]e", r"gpl( \d)*( only| or later)?"),
+    ("lgpl", "lesser", r"gnu lesser general public licen[cs]e", r"lgpl( \d)*( only| or later)?"),
     ("agpl", "affero", r"gnu affero general public licen[cs]e", r"agpl( \d)*( only| or later)?"),
     ("gfdl", "documentation", r"gnu free documentation licen[cs]e", r"gfdl( \d)*( only| or later)?"),
     ("apache", "apache", r"apache (software )?licen[cs]e", r"apache( \d)*"),
-    ("mit", "mit", r"mit (x11 )?licen[cs]e|expat licen[cs]e", r"mit( 0)?"),
+    ("mit", "mit", r"mit (x11 )?licen[cs]e", r"mit( 0)?"),
     ("bsd", "bsd", r"((simplified|revised|modified|new|original) )?bsd( [0234] clause)? licen[cs]e", r"(0)?bsd( \d clause)?"),
     ("isc", "isc", r"isc licen[cs]e", r"isc"),
     ("mpl", "mozilla", r"mozilla public licen[cs]e", r"mpl( \d)*"),
@@ -56,12 +60,12 @@ LICENSES = [
     ("elastic", "elastic", r"elastic licen[cs]e", r"elastic( \d)*"),
     ("vim", "vim", r"vim licen[cs]e", r"vim"),
     ("cc0", "cc0", r"cc0", r"cc0( \d)*"),
-    ("cc-by", "cc", r"cc by", r"cc by( \d)*"),
-    ("cc-by-sa", "cc", r"cc by sa", r"cc by sa( \d)*"),
-    ("cc-by-nd", "cc", r"cc by nd", r"cc by nd( \d)*"),
-    ("cc-by-nc", "cc", r"cc by nc", r"cc by nc( \d)*"),
-    ("cc-by-nc-sa", "cc", r"cc by nc sa", r"cc by nc sa( \d)*"),
-    ("cc-by-nc-nd", "cc", r"cc by nc nd", r"cc by nc nd( \d)*"),
+    ("cc-by", "cc by", r"cc by", r"cc by( \d)*"),
+    ("cc-by-sa", "cc by", r"cc by sa", r"cc by sa( \d)*"),
+    ("cc-by-nd", "cc by", r"cc by nd", r"cc by nd( \d)*"),
+    ("cc-by-nc", "cc by", r"cc by nc", r"cc by nc( \d)*"),
+    ("cc-by-nc-sa", "cc by", r"cc by nc sa", r"cc by nc sa( \d)*"),
+    ("cc-by-nc-nd", "cc by", r"cc by nc nd", r"cc by nc nd( \d)*"),
     ("cc-by", "creative", r"creative commons attribution", r"cc by international"),
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike", r"cc by sa international"),
     ("cc-by-nc", "creative", r"creative commons attribution non ?commercial", r"cc by nc international"),
@@ -71,6 +75,13 @@ LICENSES = [
     ("commercial", "commercial", r"commercial licen[cs]e", r"licenseref commercial"),
 ]
 
+#: Label, keyword and further names in running text.
+OTHER_NAMES = [
+    ("gpl", "gpl", r"gnu gpl"),
+    ("lgpl", "library", r"gnu library general public licen[cs]e"),
+    ("mit", "expat", r"expat licen[cs]e"),
+]
+
 #: How a license is mentioned; ``{}`` stands for its name.  Pattern, priority, confidence.
 MENTIONS = [
     (r"({})", 1, 0.6),
@@ -80,8 +91,14 @@ MENTIONS = [
 ]
 
 
+def text_sign(name: str, keyword: str) -> str:
+    """What every text with ``name`` contains: the word license, which most names share, or else the keyword."""
+    return "licen[cs]e" if name.endswith(("licen[cs]e", "license")) else keyword
+
+
 def signature_rules() -> list[Rule]:
     """Every license in every form of mention, and its SPDX tag."""
-    named = [Rule(label, key, form.format(name), rank, sure) for label, key, name, _ in LICENSES for form, rank, sure in MENTIONS]
+    names = [row[:3] for row in LICENSES] + OTHER_NAMES
+    named = [Rule(label, key, form.format(name), rank, sure, text_sign(name, key)) for label, key, name in names for form, rank, sure in MENTIONS]
     tagged = [Rule(label, "spdx", f"spdx licen[cs]e identifier {tag}", 4, 1.0) for label, _, _, tag in LICENSES]
     return named + tagged

@@ -1,7 +1,7 @@
 """License mentions in whole texts, by ordered signature rules and built-in functions only.
 
 Texts are searched as lower-case words.  A cheap test on the raw text finds
-the few that can mention a license at all; keywords in those select the rules
+the few that can match any rule at all; keywords in those select the rules
 worth trying.  Where detections overlap, one that lies inside another is
 dropped, and of equal places the higher priority stays.
 """
@@ -13,12 +13,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.license_rules import BASE_PHRASES, Rule, signature_rules
+from tripflow.llm.license_rules import BASE_PHRASES, Rule, signature_rules, text_sign
 from tripflow.llm.tables import read_table, stored
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_MENTION = r"(?i)licen[cs]e|spdx|wtfpl|cc0|creative|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
+_BETWEEN_RAW = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -60,12 +60,14 @@ def scan_licenses(
     spark = documents.sparkSession
     rules = signature_rules() if rules is None else list(rules)
     table = [(r.keyword, r.label, r.pattern, r.priority, r.confidence, False) for r in rules]
-    table += [(phrase.split()[0], label, phrase, 5, 1.0, True) for phrase, label in base_phrases.items()]
+    table += [(phrase, label, phrase, 5, 1.0, True) for phrase, label in base_phrases.items()]
     known = spark.createDataFrame(table, "keyword string, label string, pattern string, priority int, confidence double, base boolean")
+    signs = {r.sign or r.keyword for r in rules} | {text_sign(phrase, phrase) for phrase in base_phrases}
+    mention = "(?i)" + "|".join(sorted(signs)).replace(" ", _BETWEEN_RAW)
 
     text = F.coalesce("text", F.lit(""))
     counted = documents.select("doc_id", F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"))
-    likely = stored(documents.where(F.col("text").rlike(_MENTION)).select("doc_id", plain_words(text).alias("words")), "license-texts")
+    likely = stored(documents.where(F.col("text").rlike(mention)).select("doc_id", plain_words(text).alias("words")), "license-texts")
     keywords = F.array(*(F.lit(k) for k in sorted({row[0] for row in table})))
     present = F.filter(keywords, lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k, F.lit(" "))))
     tried = likely.select("doc_id", "words", F.explode(present).alias("keyword")).join(F.broadcast(known), "keyword")  # a few hundred rules
