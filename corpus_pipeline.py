@@ -41,7 +41,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token count and digests of every remaining document."""
+    """Token ids of every remaining document, with their count and digests."""
     return token_digests(docs.select("doc_id", "text"), vocabulary_text())
 
 

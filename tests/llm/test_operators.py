@@ -228,3 +228,7 @@ def test_only_texts_in_a_known_language_stay(spark, small_dir):
 def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
     documents = spark.createDataFrame([(1, "a clean text", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, documents, "").collect()] == [1]
+
+
+def test_the_pipeline_ends_with_token_ids(spark, odd, library_ids):
+    assert [r.token_ids for r in corpus_pipeline.token_ids(spark, odd, "").orderBy("doc_id").collect()] == library_ids

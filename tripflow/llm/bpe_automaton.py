@@ -195,14 +195,15 @@ def with_decoded_text(encoded: DataFrame, vocabulary: str, ids: str = "token_ids
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return token_digests(documents, vocabulary_text(tokenizer_dir))
+    return token_digests(documents, vocabulary_text(tokenizer_dir)).drop("token_ids")
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Encode every text, decode the ids again and fingerprint both."""
+    """Token ids of every text, with their count and fingerprints of them and of the text decoded from them."""
     decoded = with_decoded_text(with_token_ids(documents, vocabulary).drop("text"), vocabulary)
     return decoded.select(
         "doc_id",
+        "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
