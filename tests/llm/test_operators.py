@@ -132,6 +132,24 @@ def test_archives_hold_every_page_and_revisit_repeats(spark):
     assert [r.refers_to for r in rows] == [3, 2, None, None, None]
 
 
+def test_relative_links_start_from_their_page(spark):
+    refresh, canonical = '<meta http-equiv="refresh" content="0; url={}">', '<link rel="canonical" href="{}">'
+    pages = [
+        ("http://example.com/de/a", "", "block"),
+        ("http://example.com/1", refresh.format("/de/a"), "block"),
+        ("http://other.org/2", canonical.format("//example.com/de/a"), "block"),
+        ("http://example.com/en/3", refresh.format("../de/./a?x=1"), "block"),
+        ("http://example.com", canonical.format("de/a.html"), "block"),
+        ("http://other.org/5", '<base href="//example.com/de/">' + refresh.format("a"), "block"),
+        ("http://other.org/6", refresh.format("/de/a"), "allow"),
+        ("http://other.org/7", refresh.format("/in?next=http://example.com/de/a"), "allow"),
+        ("http://other.org/8", refresh.format("#top"), "allow"),
+    ]
+    frame = spark.createDataFrame([(i, url, html) for i, (url, html, _) in enumerate(pages)], "page_id long, url string, html string")
+    rows = url_filter.judge_pages(frame, {"example.com/de/": "block", "allowed.org/": "allow"}).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == [verdict for _, _, verdict in pages]
+
+
 def test_blocks_reach_aliases_unless_allowed(spark):
     link = '<link rel="canonical" href="http://bad.net/x">'
     pages = [(1, "http://bad.net/x", ""), (2, "http://other.com/y", link), (3, "http://a.ORG/fr/z?q", link), (4, None, None), (5, "no host", "")]

@@ -27,6 +27,8 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 def url_host(url: Column) -> Column:
     """Lower-case (A-Z) host after the first ``://``; empty for null or without one."""
@@ -49,33 +51,61 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return fits
 
 
+def resolved_link(href: Column, base: Column) -> Column:
+    """Full address of a link on a page whose links start from ``base``; an empty link stays empty."""
+    site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_replace(url_path(base), r"[^/]*$", "")
+    return (
+        F.when((href == "") | href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(F.startswith(href, F.lit("//")), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), href))
+        .when(F.startswith(href, F.lit("/")), F.concat(site, href))
+        .when(href.rlike("^[?#]"), F.concat(site, url_path(base), href))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), href))
+    )
+
+
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.expr("array()").cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.when(F.contains(path, F.lit("/.")), F.array_join(steps, "/")).otherwise(path)
+
+
 def canonical_address(url: Column) -> Column:
     """The address that a server names as canonical for its usual variants.
 
     Drops the scheme, a leading ``www.`` or ``m.``, query and fragment, a
-    closing slash and ``.html``.
+    closing slash and ``.html``, and takes ``.`` and ``..`` steps.
     """
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    return F.concat(host, F.regexp_replace(url_path(url), r"(\.html|/)$", ""))
+    return F.concat(host, F.regexp_replace(_without_dots(url_path(url)), r"(\.html|/)$", ""))
 
 
 def judge_pages(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; redirects are read from
-    refresh tags and canonical links from link tags of the pages themselves.
+    refresh tags and canonical links from link tags of the pages themselves,
+    and relative ones start from the page's base tag or its own url.
     Null urls have an empty host and path, no alias and the verdict allow.
     Repeated rows stay repeated.
     """
     html = F.col("html")
+    hrefs = pages.select("page_id", "url", *(F.regexp_extract(html, tag, 1).alias(name) for name, tag in (("canonical", _CANONICAL), ("refresh", _REFRESH), ("base", _BASE))))
+    based = hrefs.withColumn("base", F.when(F.col("base") != "", resolved_link(F.col("base"), F.col("url"))).otherwise(F.col("url")))
     judged = stored(
-        pages.select(
+        based.select(
             "page_id",
             url_host(F.col("url")).alias("host"),
             url_path(F.col("url")).alias("path"),
             canonical_address(F.col("url")).alias("address"),
             F.filter(
-                F.array(*(canonical_address(F.regexp_extract(html, tag, 1)) for tag in (_CANONICAL, _REFRESH))),
+                F.array(*(canonical_address(resolved_link(F.col(name), F.col("base"))) for name in ("canonical", "refresh"))),
                 lambda x: x != "",
             ).alias("links"),
         ).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)),
