@@ -132,6 +132,16 @@ def test_archives_hold_every_page_and_revisit_repeats(spark):
     assert [r.refers_to for r in rows] == [3, 2, None, None, None]
 
 
+def test_a_damaged_payload_is_noticed():
+    # Made up for the test: one byte of the stored page is changed, then the page is cut.
+    record = warc_bundles.warc_record(1, "http://x/1", b"<p>a</p>", None, "1970-01-01T00:00:00Z")
+    fields, payload = warc_bundles.parse_record(record)
+    assert warc_bundles.payload_facts(fields, payload) == (8, warc_bundles.payload_digest(b"<p>a</p>"))
+    for damaged in (b"<p>b</p>", b"<p>a"):
+        with pytest.raises(ValueError, match="damaged"):
+            warc_bundles.payload_facts(fields, damaged)
+
+
 def test_relative_links_start_from_their_page(spark):
     refresh, canonical = '<meta http-equiv="refresh" content="0; url={}">', '<link rel="canonical" href="{}">'
     pages = [

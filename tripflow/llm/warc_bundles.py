@@ -62,6 +62,14 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[: int(fields["Content-Length"])]
 
 
+def payload_facts(fields: dict[str, str], block: bytes) -> tuple[int, str]:
+    """Size and digest of a record's payload, checked against its stored bytes unless it is a revisit."""
+    named = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == RESPONSE and (len(block), payload_digest(block)) != named:
+        raise ValueError(f"the payload of record {fields.get('WARC-Record-ID')} is damaged")
+    return named
+
+
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
     """The closing skippable frame: compressed and plain size of every frame."""
     body = b"".join(struct.pack("<II", *sizes) for sizes in frames) + struct.pack("<IBI", len(frames), 0, _SEEKABLE)
@@ -149,13 +157,14 @@ def read_bundles(index: DataFrame) -> DataFrame:
                     file.seek(start)
                     block = zstandard.ZstdDecompressor().decompressobj().decompress(file.read(packed))
                 for place in row["places"]:
-                    fields, _ = parse_record(block[place["offset"] : place["offset"] + place["length"]])
+                    fields, payload = parse_record(block[place["offset"] : place["offset"] + place["length"]])
+                    size, digest = payload_facts(fields, payload)
                     page, target = (fields.get(k, "").removeprefix("<urn:page:").removesuffix(">") for k in ("WARC-Record-ID", "WARC-Refers-To"))
                     found.append(
                         {
                             "page_id": int(page) if page else None,
-                            "payload_bytes": int(fields["X-Payload-Length"]),
-                            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+                            "payload_bytes": size,
+                            "payload_digest": digest,
                             "record_type": fields["WARC-Type"],
                             "refers_to": int(target) if target else None,
                         }
