@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +25,26 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     Later steps then start from files that every executor sees, so a lost
     executor costs one task and not the whole history of the frame.
     """
-    path = fresh_work_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return Scratch.write(frame, label).frame
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """A frame written to a new folder, which can be removed once nothing reads it any more."""
+
+    frame: DataFrame
+    path: str
+
+    @classmethod
+    def write(cls, frame: DataFrame, label: str) -> Scratch:
+        path = fresh_work_dir(frame.sparkSession, label)
+        frame.write.parquet(path)
+        return cls(frame.sparkSession.read.schema(frame.schema).parquet(path), path)
+
+    def remove(self) -> None:
+        spark = self.frame.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def held_out(doc_id: Column) -> Column:
