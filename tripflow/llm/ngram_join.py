@@ -1,9 +1,10 @@
 """N-gram Jaccard join: groups of texts whose word shingles nearly coincide.
 
 1. Texts with equal shingle sets are one set from here on.
-2. Candidates: each set is cut into segments of the hash range, a few more
-   than two linked sets can differ in, so linked sets share a whole segment.
-   Sets with a common segment, directly or through others, form a cluster.
+2. Candidates: all sets are put in one order of shingles, rare ones first.
+   Linked sets share at least one of their first shingles, and sets that do
+   meet.  Pairs that differ too much by a sketch of their shingles part again;
+   the others, directly or through each other, form a cluster.
 3. Verification: a cluster's sets, ordered by rarity, are stored in a prefix
    tree.  Each set walks the tree once: sets with a common beginning share the
    partial overlap, and a subtree is left as soon as the lengths that remain
@@ -15,7 +16,6 @@ Only links that join two groups leave a task, never all pairs of a group.
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
@@ -33,7 +33,10 @@ from tripflow.llm.tables import read_table, small_parts, small_side, stored
 WIDTH, PERCENT = 5, 80
 BLOCK_SHINGLES = 400_000
 
-_SPARE_SEGMENTS = 5  # covers segments that stay empty by chance
+COMMON_SHINGLES = 1 << 18
+BUFFERED_SHINGLES = 2_000_000
+MET_IN_PAIRS = 100  # larger groups with a common key are joined as a whole
+
 _KEPT_WORDS = 200_000
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -68,26 +71,120 @@ class Shingler:
         return np.unique(mixed)
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's segments; two linked sets have at least one in common.
+@dataclass(frozen=True)
+class ShingleOrder:
+    """One order of all shingles for all sets: common ones last, the others by their hash.
+
+    ``common`` holds the most frequent shingles, ascending, and ``counts`` how
+    often they were seen.  Any such list gives right links; a good one keeps
+    sets apart that share no more than a widespread passage.
+    """
+
+    common: np.ndarray
+    counts: np.ndarray
+
+    def prefix(self, shingles: np.ndarray, percent: int) -> np.ndarray:
+        """The first shingles of a set; two linked sets have at least one of theirs in common.
+
+        A linked set shares at least ``percent`` of every set it is linked with, so it
+        cannot miss all but one less of them.  Sets too small to differ have none.
+        """
+        size = len(shingles)
+        if 100 * size < percent * (size + 1):
+            return shingles[:0]
+        length = size + (-size * percent // 100) + 1
+        if len(self.common):
+            place = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
+            seen = np.where(self.common[place] == shingles, self.counts[place], 0)
+            if seen.any():
+                return shingles[np.argsort(seen, kind="stable")][:length]
+        return shingles[:length]
+
+
+def frequent_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many of ``sets`` hold, and how many do."""
+    found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+    often = counts >= max(8, len(sets) // 1000)
+    return found[often], counts[often]
+
+
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per range of hashes: whether an odd number of shingles falls into it."""
+    bits = 1 << max(6, min(13, (2 * len(shingles)).bit_length()))
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def can_link(left: bytes, left_size: int, right: bytes, right_size: int, percent: int) -> bool:
+    """False only if two sets surely differ in more shingles than linked ones may.
+
+    Every bit in which the sketches differ stands for a shingle of one set alone.
+    """
+    while len(left) != len(right):
+        left, right = sorted((left, right), key=len)
+        half = len(right) // 2
+        right = (int.from_bytes(right[:half]) ^ int.from_bytes(right[half:])).to_bytes(half)
+    differing = max((int.from_bytes(left) ^ int.from_bytes(right)).bit_count(), abs(left_size - right_size))
+    return (100 + percent) * differing <= (100 - percent) * (left_size + right_size)
+
+
+def key_rows(sets: list[np.ndarray], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, doc, many) rows by which sets with a common key meet.
+
+    Where more than MET_IN_PAIRS of ``sets`` share a key, one document speaks
+    for all, and the others are tied to it once by a key of their own.
+    """
+    keys, owners = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(docs, [len(s) for s in sets])
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    group = np.cumsum(first) - 1
+    many = (np.bincount(group) > MET_IN_PAIRS)[group]
+    speaker = owners[first][group]
+    ties = np.unique(np.stack([speaker, owners], axis=1)[many & (speaker != owners)], axis=0)
+    tie_keys = (ties[:, 0].astype(np.uint64) * _MIX[1] ^ ties[:, 1].astype(np.uint64)) * _MIX[2]
+    kept = first | ~many
+    return (
+        np.concatenate([keys[kept], tie_keys, tie_keys]),
+        np.concatenate([owners[kept], ties[:, 0], ties[:, 1]]),
+        np.concatenate([many[kept], np.ones(2 * len(ties), bool)]),
+    )
+
+
+def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b, many) for rows (key, doc, many) that arrive in order of their keys.
 
-    Sets of a and b shingles that are linked differ in at most
-    (a + b) * (100 - percent) / (100 + percent) of them.  The number of
-    segments follows from a size class, and each set is cut for its own class
-    and the next, since linked sets lie at most one class apart.
+    All documents of a small group meet each other; in others each meets the first.
     """
-    step, found = 100 / percent, []
-    own = math.floor(math.log(len(shingles), step) + 1e-9)
-    for size_class in (own, own + 1):
-        differing = int(2 * step ** (size_class + 1) * (100 - percent) / (100 + percent))
-        if not differing:
-            continue  # sets this small are linked only if equal
-        segment = (shingles >> np.uint64(32)) * np.uint64(differing + 1 + _SPARE_SEGMENTS) >> np.uint64(32)
-        begins = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        sums = np.add.reduceat((shingles ^ shingles >> np.uint64(31)) * _MIX[1], begins)
-        keys = (sums ^ segment[begins] * _MIX[2]) + np.uint64(size_class)
-        found.append((keys ^ keys >> np.uint64(29)) * _MIX[0])
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+    def pairs(keys: np.ndarray, docs: np.ndarray, many: np.ndarray) -> pa.RecordBatch:
+        first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        group, begins = np.cumsum(first) - 1, np.flatnonzero(first)
+        sizes = np.bincount(group)
+        crowded = ((sizes > MET_IN_PAIRS) | np.logical_or.reduceat(many, begins))[group]
+        found = [np.stack([docs[begins][group], docs, np.ones(len(docs), np.int64)], axis=1)[crowded]]
+        for step in range(1, min(MET_IN_PAIRS, sizes.max())):
+            near = np.flatnonzero((group[step:] == group[:-step]) & ~crowded[step:])
+            found.append(np.stack([docs[near], docs[near + step], np.zeros(len(near), np.int64)], axis=1))
+        a, b, kind = np.unique(np.concatenate(found), axis=0).T
+        differ = a != b
+        return pa.RecordBatch.from_pydict({"a": a[differ], "b": b[differ], "many": kind[differ] > 0})
+
+    rest = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)]
+    for batch in batches:
+        new = [batch[c].to_numpy(zero_copy_only=False) for c in ("key", "doc", "many")]
+        keys, docs, many = (np.concatenate(x) for x in zip(rest, new, strict=True))
+        if not len(keys):
+            continue
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield pairs(keys[:last], docs[:last], many[:last])
+        keys, docs, many = keys[last:], docs[last:], many[last:]
+        if len(keys) > MET_IN_PAIRS:  # a long group goes on with its first document alone
+            yield pairs(keys, docs, np.ones(len(keys), bool))
+            keys, docs, many = keys[:1], docs[:1], np.ones(1, bool)
+        rest = [keys, docs, many]
+    if len(rest[0]):
+        yield pairs(*rest)
 
 
 @dataclass
@@ -166,6 +263,28 @@ def join_sets(shingles: list[np.ndarray], left: list[int], right: list[int], per
     return links
 
 
+def _buffered(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[list[np.ndarray], pa.Array]]:
+    """Shingle sets and ids of many documents at a time."""
+    shingler, sets, docs, held = Shingler(width), [], [], 0
+    for part in small_parts(batches):
+        new = [shingler.shingles(t) for t in part["text"].to_pylist()]
+        sets, docs, held = sets + new, [*docs, part["doc_id"]], held + sum(map(len, new))
+        if held > BUFFERED_SHINGLES:
+            yield sets, pa.concat_arrays(docs)
+            sets, docs, held = [], [], 0
+    if docs:
+        yield sets, pa.concat_arrays(docs)
+
+
+def _shingle_order(found: DataFrame) -> ShingleOrder:
+    """The most frequent of the shingles (common, counts) that single tasks found frequent."""
+    pairs = found.select(F.explode(F.arrays_zip("common", "counts")).alias("p")).groupBy("p.common").agg(F.sum("p.counts").alias("counts"))
+    rows = pairs.orderBy(F.desc("counts"), "common").limit(COMMON_SHINGLES).toPandas()  # two numbers each
+    common, counts = rows["common"].to_numpy(np.int64).view(np.uint64), rows["counts"].to_numpy(np.int64)
+    place = np.argsort(common)
+    return ShingleOrder(common[place], counts[place])
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -178,30 +297,29 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
     texts = documents.select("doc_id", "text")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
-        for part in small_parts(batches):
-            sets = [shingler.shingles(t) for t in part["text"].to_pylist()]
+        names = ["doc_id", "n_shingles", "mark", "sketch", "common", "counts"]
+        for sets, docs in _buffered(batches, width):
             marks = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "mark"])
-
-    marks = stored(texts.mapInArrow(mark, "doc_id long, n_shingles long, mark binary"), "shingle-marks")
-    firsts = marks.where("mark IS NOT NULL").groupBy("mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = stored(
-        marks.join(firsts.where("copies > 1").select("mark", "first"), "mark").where("doc_id <> first").select("doc_id", "first"), "equal-sets"
-    )
+            none = pa.nulls(len(sets), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([docs, pa.array(map(len, sets), pa.int64()), pa.array(marks, pa.binary()), pa.array(map(parity_sketch, sets), pa.binary()), none, none], names)
+            lists = [pa.array([x.astype(np.int64)], pa.list_(pa.int64())) for x in frequent_shingles(sets)]
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary())), *lists], names)
+
+    found = stored(texts.mapInArrow(mark, "doc_id long, n_shingles long, mark binary, sketch binary, common array<long>, counts array<long>"), "shingle-marks")
+    marks = found.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "mark")
+    order = _shingle_order(found.where("common IS NOT NULL"))
+    firsts = stored(marks.where("mark IS NOT NULL").groupBy("mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "first-copies")
+    copies = stored(marks.join(small_side(firsts.select("mark", "first")), "mark").where("doc_id <> first").select("doc_id", "first"), "equal-sets")
     distinct = texts.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
-        for part in small_parts(batches):
-            part = part.filter(part["doc_id"].is_valid())
-            sets = [shingler.shingles(t) for t in part["text"].to_pylist()]
-            keys = [segment_keys(s, percent).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
-            docs = np.repeat(np.asarray(part["doc_id"], np.int64), [len(k) for k in keys])
-            yield pa.RecordBatch.from_pydict({"key": np.concatenate([np.zeros(0, np.int64), *keys]), "b": docs})
-
-    in_order = Window.partitionBy("key").orderBy("b")  # streams two numbers per distinct set
-    shared = distinct.mapInArrow(cut, "key long, b long").select("b", F.first("b").over(in_order).alias("a"))
+        for sets, docs in _buffered((b.filter(b["doc_id"].is_valid()) for b in batches), width):
+            keys, owners, many = key_rows([order.prefix(s, percent) for s in sets], np.asarray(docs, np.int64))
+            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "doc": owners, "many": many})
+
+    keyed = distinct.mapInArrow(cut, "key long, doc long, many boolean").repartition("key").sortWithinPartitions("key", "doc")
+    met = stored(keyed.mapInArrow(meetings, "a long, b long, many boolean").distinct(), "meetings")
+    shared = _possible_links(met, found.where("n_shingles > 0").select("doc_id", "n_shingles", "sketch"), percent)
     clusters = stored(connected_components(shared).toDF("doc_id", "cluster"), "clusters")
     links = _verified_links(distinct, clusters, marks, width, percent)
 
@@ -211,6 +329,22 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
     return marks.join(small_side(named), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _possible_links(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of the meetings that sketches do not rule out, and of all in crowded groups."""
+    names = ("doc_id", "n_shingles", "sketch")
+    left, right = (sketches.toDF(*(f"{side}_{c}" for c in names)) for side in "ab")
+    pairs = met.where("NOT many").join(left, F.col("a") == F.col("a_doc_id")).join(right, F.col("b") == F.col("b_doc_id"))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch[f"{side}_{c}"].to_pylist() for side in "ab" for c in ("sketch", "n_shingles"))
+            possible = [can_link(*row, percent) for row in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
+
+    possible = pairs.select("a", "b", *(f"{side}_{c}" for side in "ab" for c in names[1:])).mapInArrow(check, "a long, b long")
+    return possible.union(met.where("many").select("a", "b"))
+
+
 def _verified_links(distinct: DataFrame, clusters: DataFrame, marks: DataFrame, width: int, percent: int) -> DataFrame:
     """(a, b) links inside clusters, found block by block with prefix trees."""
     sizes = marks.join(small_side(clusters), "doc_id").groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
