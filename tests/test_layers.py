@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,8 +116,9 @@ def test_unknown_stage_is_rejected(spark, scratch_dir):
         layers.refresh_layers(spark, TableStore(spark, scratch_dir), stage="bronze")
 
 
-def _partition_files(root):
-    return {path: os.path.getmtime(path) for path in glob.glob(f"{root}/pickup_date=*/*.parquet")}
+def _partition_files(table):
+    """The files that hold a stored table's current rows, with the date of their folder."""
+    return {(r.pickup_date, r.file) for r in table.select("pickup_date", F.input_file_name().alias("file")).distinct().collect()}
 
 
 def test_incremental_silver_rewrites_only_touched_dates(spark, small_dir, scratch_dir):
@@ -131,17 +129,16 @@ def test_incremental_silver_rewrites_only_touched_dates(spark, small_dir, scratc
     new_file = "trips_2024-03.parquet"
     earlier = bronze.filter(F.col("source_file") != new_file)
     layers.write_silver(store, earlier, weather, inputs.zones, inputs.codes)
-    before = _partition_files(store.path(layers.SILVER))
+    before = _partition_files(store.read(layers.SILVER))
     delivery = bronze.filter(F.col("source_file") == new_file)
     touched = {r.touched_date.isoformat() for r in incremental.touched_dates(delivery).collect()}
 
     silver = incremental.refresh_silver_dates(store, bronze, delivery, weather, inputs.zones, inputs.codes)
     want = inputs.silver()
     assert_same_rows(silver.select(want.columns), want.columns, want.collect())
-    after = _partition_files(store.path(layers.SILVER))
-    for path, mtime in before.items():
-        if path.split("pickup_date=")[1].split("/")[0] not in touched:
-            assert after.get(path) == mtime, path
+    after = _partition_files(silver)
+    assert {f for f in before if f[0].isoformat() not in touched} == {f for f in after if f[0].isoformat() not in touched}
+    assert not {f for f in before & after if f[0].isoformat() in touched}
 
     again = incremental.refresh_silver_dates(store, bronze, delivery, weather, inputs.zones, inputs.codes)
     assert_same_rows(again.select(want.columns), want.columns, want.collect())

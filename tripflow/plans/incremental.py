@@ -3,9 +3,9 @@
 * Silver by date: when a monthly trip file arrives, only the pickup-date
   partitions its rows touch are recomputed (from every bronze row of those
   dates) and replaced; other partitions are not rewritten.
-* Gold by date: daily and hourly rollup rows of the touched dates are
-  recomputed from those silver partitions only (the date filter prunes the
-  scan to them) and the other rows are kept.
+* Gold by date: the summary of the touched dates is recomputed from those
+  silver partitions only (the date filter prunes the scan to them), and all
+  five gold tables follow from the stored summary, so they stay in line.
 * Upsert by trip id: each delivery replaces the stored record of every trip
   id it carries and inserts the new ones.
 
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import PICKUP, col
 from tripflow.operators.enrich import broadcast_if_small, enrich_trips
-from tripflow.operators.rollups import DAILY, HOURLY
-from tripflow.plans.layers import SILVER, SILVER_PARTITIONS
+from tripflow.plans.layers import SILVER, SUMMARY, dated_summary, write_rollups
 from tripflow.sources.tables import TableStore
 
 
@@ -58,10 +57,16 @@ def refresh_silver_dates(
     ``bronze_trips`` is every trip record after the delivery arrived (it
     includes the delivery).  Dates are taken in the session zone.
     """
-    touched = touched_dates(delivery).checkpoint()
+    return rebuild_silver_dates(store, bronze_trips, touched_dates(delivery).checkpoint(), weather, zones, codes)
+
+
+def rebuild_silver_dates(
+    store: TableStore, bronze_trips: DataFrame, touched: DataFrame, weather: DataFrame, zones: DataFrame, codes: DataFrame
+) -> DataFrame:
+    """Replace the silver partitions of the ``touched`` dates from all their trips; return the stored silver."""
     rows = _date_range_filter(bronze_trips, touched).filter(date_in(F.to_date(col(PICKUP)), touched))
-    store.replace_partitions(enrich_trips(rows, weather, zones, codes), SILVER, SILVER_PARTITIONS)
-    return store.read(SILVER)
+    dates = [r.touched_date for r in touched.collect()]  # one per calendar day
+    return store.replace_partitions(enrich_trips(rows, weather, zones, codes), SILVER, dates)
 
 
 def date_in(date: F.Column, touched: DataFrame) -> F.Column:
@@ -73,24 +78,16 @@ def date_in(date: F.Column, touched: DataFrame) -> F.Column:
 
 
 def refresh_gold_dates(store: TableStore, touched: DataFrame) -> dict[str, DataFrame]:
-    """Recompute the daily and hourly rows of the touched dates from stored silver; keep the rest.
+    """Bring all five gold tables in line with stored silver, of which only the touched dates changed.
 
-    The touched dates (one value per calendar day of the delivery, so a
-    short list) become a literal filter on the partition column, which
-    prunes the silver scan to those date folders.  The merged result is
-    checkpointed before it replaces the table it was read from.
+    The touched dates (one value per calendar day, so a short list) become a
+    literal filter on the partition column, which prunes the silver scan to
+    those date folders.  The summary of other dates is not rewritten.
     """
-    silver = store.read(SILVER)
-    fresh = silver.filter(date_in(F.col("pickup_date"), touched))
-    out = {}
-    for rollup, key_date in ((DAILY, F.col("pickup_date")), (HOURLY, F.to_date(F.col("pickup_hour")))):
-        new_rows = rollup.compute(fresh)
-        kept = store.read(rollup.name).join(
-            broadcast_if_small(touched), key_date.eqNullSafe(F.col("touched_date")), "left_anti"
-        )
-        merged = kept.unionByName(new_rows).checkpoint()
-        out[rollup.name] = store.write(merged, rollup.name)
-    return out
+    dates = [r.touched_date for r in touched.collect()]
+    fresh = store.read(SILVER).filter(date_in(F.col("pickup_date"), touched))
+    with store.together():
+        return write_rollups(store, store.replace_partitions(dated_summary(fresh), SUMMARY, dates))
 
 
 # Folder prefix of the stored versions of an upserted table, and its log of committed versions.

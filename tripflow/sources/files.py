@@ -10,7 +10,8 @@ folder count; stray files and subfolders are ignored.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 # Formats a raw folder can be read as, and the file formats each stands for.
 FORMATS = {"parquet": ("parquet",), "csv": ("csv",), "mixed": ("parquet", "csv")}
 
+# Files whose layout is read at the same time.
+LAYOUT_READERS = 32
+
 # CSV stamps carry microseconds; Spark's default text form keeps only millis.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -38,6 +42,15 @@ def files_in(spark: SparkSession, folder: str, kind: str) -> list[str]:
     return sorted(row.path for row in listing.select("path").collect())  # names only, no content
 
 
+def _layouts(paths: list[str], layout: Callable[[str], Hashable]) -> dict[Hashable, list[str]]:
+    """``paths`` grouped by ``layout``, which reads the start or end of one file; many are read at a time."""
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(LAYOUT_READERS) as readers:
+        for path, found in zip(paths, readers.map(layout, paths), strict=True):
+            groups[found].append(path)
+    return groups
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, aligned by column name without regard to case.
 
@@ -53,16 +66,12 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 def _read_parquet(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
     if schema is not None:
         return spark.read.schema(schema).parquet(*paths)
-    layouts = defaultdict(list)
-    for path in paths:
-        layouts[spark.read.parquet(path).schema.json()].append(path)  # reads one footer
+    layouts = _layouts(paths, lambda path: spark.read.parquet(path).schema.json())
     return union_by_name(spark.read.parquet(*group) for group in layouts.values())
 
 
 def _read_csv(spark: SparkSession, paths: list[str], schema: StructType | None) -> DataFrame:
-    layouts = defaultdict(list)
-    for path in paths:
-        layouts[tuple(spark.read.csv(path, header=True).columns)].append(path)  # reads one line
+    layouts = _layouts(paths, lambda path: tuple(spark.read.csv(path, header=True).columns))
     frames = []
     for header, group in layouts.items():
         reader = spark.read.option("header", True).option("mode", "FAILFAST")
@@ -101,15 +110,22 @@ def scan_mixed(
     return _scan(spark, folder, "mixed", parquet_schema=parquet_schema, csv_schema=csv_schema)
 
 
-def scan_by_format(spark: SparkSession, folder: str, data_format: str = "parquet") -> DataFrame:
+def check_format(data_format: str) -> str:
+    """The known spelling of a format name; any other name is an error."""
+    chosen = (data_format or "").strip().lower()
+    if chosen not in FORMATS:
+        raise ValueError(f"Unknown data format {data_format!r}; expected one of {', '.join(FORMATS)}")
+    return chosen
+
+
+def scan_by_format(
+    spark: SparkSession, folder: str, data_format: str = "parquet", *, csv_schema: StructType | None = None
+) -> DataFrame:
     """Read ``folder`` as ``parquet``, ``csv`` or ``mixed`` (case ignored).
 
     Any other format is rejected rather than silently read as Parquet.
     """
-    chosen = (data_format or "").strip().lower()
-    if chosen not in FORMATS:
-        raise ValueError(f"Unknown data format {data_format!r}; expected one of {', '.join(FORMATS)}")
-    return _scan(spark, folder, chosen)
+    return _scan(spark, folder, check_format(data_format), csv_schema=csv_schema)
 
 
 def _scan(
