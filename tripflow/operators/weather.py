@@ -227,3 +227,35 @@ def hourly_demand_with_weather(
         "wspd",
         F.coalesce("w_desc", F.lit(UNKNOWN_LABEL)).alias("w_desc"),
     )
+
+
+def rain_demand_uplift(
+    trips: DataFrame, weather: DataFrame, zones: DataFrame, start: dt.datetime = PERIOD_START, end: dt.datetime = PERIOD_END
+) -> DataFrame:
+    """How many more pickups wet hours see than dry hours of the same weekday and clock hour, per borough.
+
+    Every hour of the period counts, also without pickups.  A wet hour is
+    compared if its weekday and clock hour had a dry one; hours without a rain
+    reading are left out.  Zones without a borough form one NULL borough.
+    """
+    slot = (F.dayofweek("hour") * 24 + F.hour("hour")).alias("slot")
+    readings = hourly_readings(weather).select(col("hour").cast("timestamp").alias("hour"), "prcp")
+    hours = period_hours(trips.sparkSession, start, end).join(readings, "hour").where("prcp IS NOT NULL")
+    hours = hours.select("hour", slot, (F.col("prcp") > 0).alias("wet")).checkpoint()  # one row per hour of the period
+    dry = hours.where("NOT wet").groupBy("slot").agg(F.count("*").alias("dry_hours"))
+    slots = hours.where("wet").groupBy("slot").agg(F.count("*").alias("wet_hours")).join(dry, "slot")
+
+    boroughs = broadcast_if_small(zones.select(col("LocationID").alias("__id"), col("Borough").alias("borough")))
+    stamp = hour_bucket(col(PICKUP)).cast("timestamp")
+    counted = trips.groupBy(col("PULocationID").alias("__zone"), stamp.alias("hour")).agg(F.count("*").alias("n"))
+    counted = counted.where((F.col("hour") >= wall_clock(start).cast("timestamp")) & (F.col("hour") < wall_clock(end).cast("timestamp")))
+    demand = counted.join(boroughs, F.col("__zone") == F.col("__id"), "left").groupBy("borough", "hour").agg(F.sum("n").alias("n"))
+    pickups = demand.join(F.broadcast(hours), "hour", "left").join(F.broadcast(slots), "slot", "left")
+    compared = F.col("dry_hours").isNotNull()
+    per_borough = pickups.groupBy("borough").agg(
+        F.coalesce(F.sum(F.when(compared & F.col("wet"), F.col("n"))), F.lit(0)).alias("actual_pickups"),
+        F.coalesce(F.sum(F.when(compared & ~F.col("wet"), F.col("n") * F.col("wet_hours") / F.col("dry_hours"))), F.lit(0.0)).alias("expected_pickups"),
+    )
+    wet_hours = slots.agg(F.coalesce(F.sum("wet_hours"), F.lit(0))).first()[0]
+    uplift = F.try_divide(F.col("actual_pickups").cast("double"), F.col("expected_pickups")) - 1
+    return per_borough.select("borough", F.lit(wet_hours).cast("long").alias("wet_hours"), "actual_pickups", "expected_pickups", uplift.alias("uplift"))

@@ -61,12 +61,18 @@ def refresh_silver_dates(
 
 
 def rebuild_silver_dates(
-    store: TableStore, bronze_trips: DataFrame, touched: DataFrame, weather: DataFrame, zones: DataFrame, codes: DataFrame
+    store: TableStore,
+    bronze_trips: DataFrame,
+    touched: DataFrame,
+    weather: DataFrame,
+    zones: DataFrame,
+    codes: DataFrame,
+    weather_time_column: str = "time",
 ) -> DataFrame:
     """Replace the silver partitions of the ``touched`` dates from all their trips; return the stored silver."""
     rows = _date_range_filter(bronze_trips, touched).filter(date_in(F.to_date(col(PICKUP)), touched))
     dates = [r.touched_date for r in touched.collect()]  # one per calendar day
-    return store.replace_partitions(enrich_trips(rows, weather, zones, codes), SILVER, dates)
+    return store.replace_partitions(enrich_trips(rows, weather, zones, codes, weather_time_column), SILVER, dates)
 
 
 def date_in(date: F.Column, touched: DataFrame) -> F.Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import quality, trips as trip_ops
+from tripflow.operators import occupancy, quality, trips as trip_ops
 from tripflow.plans.inputs import load_inputs, raw_trips
 from tripflow.session import fresh_work_dir
 from tripflow.sources.tables import TableStore
@@ -122,6 +122,11 @@ def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_zone_ids(inputs.trips, inputs.zones)
 
 
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and average number of trips under way in every clock hour of the trip period."""
+    return occupancy.trips_in_progress(raw_trips(spark, data_dir))
+
 def speed_outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips faster than 100 mph on average."""
     return quality.speed_outlier_trips(raw_trips(spark, data_dir))
@@ -304,3 +309,18 @@ FROM (SELECT trip_id, trip_distance, date_diff('second', tpep_pickup_datetime, t
       FROM taxi_trips)
 WHERE seconds > 0 AND trip_distance / (seconds / 3600.0::DOUBLE) > 100
 """
+
+TRIPS_IN_PROGRESS_SQL = """
+WITH trip AS (SELECT DISTINCT trip_id, tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b
+              FROM taxi_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+h AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-06-30 23:00', INTERVAL 1 HOUR)) AS hour),
+part AS (SELECT hour, greatest(a, hour) AS a, least(b, hour + INTERVAL 1 HOUR) AS b
+         FROM h JOIN trip ON a < hour + INTERVAL 1 HOUR AND b > hour),
+event AS (SELECT hour, moment, sum(change) AS change
+          FROM (SELECT hour, a AS moment, 1 AS change FROM part UNION ALL SELECT hour, b, -1 FROM part) GROUP BY ALL),
+level AS (SELECT hour, sum(change) OVER (PARTITION BY hour ORDER BY moment) AS n FROM event),
+peak AS (SELECT hour, max(n) AS n FROM level GROUP BY 1),
+busy AS (SELECT hour, sum(epoch_us(b) - epoch_us(a)) AS us FROM part GROUP BY 1)
+SELECT h.hour, CAST(coalesce(peak.n, 0) AS BIGINT) AS peak_trips, coalesce(busy.us, 0) / 3600000000.0::DOUBLE AS avg_trips
+FROM h LEFT JOIN peak ON peak.hour = h.hour LEFT JOIN busy ON busy.hour = h.hour
+"""

@@ -48,6 +48,12 @@ def asof_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_ops.asof_weather_join(normalize_timestamps(inputs.trips), normalize_timestamps(inputs.weather))
 
 
+
+def rain_demand_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups in wet hours against dry hours of the same weekday and clock hour, per borough."""
+    inputs = load_inputs(spark, data_dir)
+    return weather_ops.rain_demand_uplift(inputs.trips, inputs.weather, inputs.zones)
+
 def hourly_demand_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per clock hour of the period beside that hour's weather."""
     inputs = load_inputs(spark, data_dir)
@@ -117,3 +123,25 @@ LEFT JOIN c ON c.hour = p.hour
 LEFT JOIN h ON h.hour = p.hour
 LEFT JOIN weather_codes wc ON wc.w_code = h.code
 """
+
+RAIN_DEMAND_UPLIFT_SQL = f"""
+WITH {_HOURLY_SQL},
+hour AS (SELECT p.hour, h.prcp > 0 AS wet, dayofweek(p.hour) AS d, hour(p.hour) AS c
+         FROM {_PERIOD_SQL} JOIN h ON h.hour = p.hour WHERE h.prcp IS NOT NULL),
+wet AS (SELECT * FROM hour w WHERE wet AND EXISTS (SELECT 1 FROM hour x WHERE NOT x.wet AND x.d = w.d AND x.c = w.c)),
+trip AS (SELECT z.Borough AS borough, date_trunc('hour', tpep_pickup_datetime) AS hour
+         FROM taxi_trips LEFT JOIN taxi_zones z ON z.LocationID = PULocationID
+         WHERE tpep_pickup_datetime >= '2024-01-01' AND tpep_pickup_datetime < '2024-07-01'),
+borough AS (SELECT DISTINCT borough FROM trip),
+n AS (SELECT borough, hour, count(*) AS n FROM trip GROUP BY ALL),
+filled AS (SELECT b.borough, hour.*, coalesce(n.n, 0) AS n
+           FROM borough b CROSS JOIN hour LEFT JOIN n ON n.hour = hour.hour AND n.borough IS NOT DISTINCT FROM b.borough),
+dry AS (SELECT borough, d, c, avg(n) AS n FROM filled WHERE NOT wet GROUP BY ALL),
+e AS (SELECT f.borough, count(*) AS hours, sum(f.n) AS actual, sum(dry.n) AS expected
+      FROM filled f JOIN wet ON wet.hour = f.hour
+      JOIN dry ON dry.borough IS NOT DISTINCT FROM f.borough AND dry.d = f.d AND dry.c = f.c GROUP BY 1)
+SELECT b.borough, CAST(coalesce(e.hours, 0) AS BIGINT) AS wet_hours, CAST(coalesce(e.actual, 0) AS BIGINT) AS actual_pickups,
+       coalesce(e.expected, 0.0::DOUBLE) AS expected_pickups,
+       CASE WHEN e.expected > 0 THEN e.actual / e.expected - 1 END AS uplift
+FROM borough b LEFT JOIN e ON e.borough IS NOT DISTINCT FROM b.borough
+"""
