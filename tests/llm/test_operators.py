@@ -172,6 +172,31 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     assert {i: r.verdict for i, r in rows.items()} == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_blocks_come_from_targets_that_are_not_pages_and_keep_queries_apart(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        (1, "http://a.com/one", refresh.format("http://bad.net/x")),
+        (2, "http://a.com/watch?v=1&utm_source=z", refresh.format("//bad.net/y")),
+        (3, "http://a.com/watch?v=2", ""),
+        (4, "http://www.a.com/watch?v=1#top", ""),
+        (5, "http://a.com/two", refresh.format("http://good.org/fr/x")),
+        (6, "http://bad.net/z", refresh.format("http://good.org/fr/x")),
+    ]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_pages(frame, {"net/": "block", "org/fr/": "allow"}).collect()}
+    assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "block"}
+    assert url_filter.judge_pages(frame.limit(0)).count() == 0
+
+
+def test_records_and_archives_are_read_by_several_tasks(spark, vocabulary):
+    texts = spark.range(200).selectExpr("id AS doc_id", "repeat(concat('text ', id, ' '), 50) AS text").repartition(4)
+    shards = token_records.write_token_records(texts, vocabulary, fresh_work_dir(spark, "token-records"))
+    several = shards.union(token_records.write_token_records(texts, vocabulary, fresh_work_dir(spark, "token-records")))
+    assert token_records.read_token_records(several).rdd.getNumPartitions() == several.count() > 1
+    frames = spark.range(100).selectExpr("id AS page_id", "'b' AS bundle", "CAST(id AS INT) AS frame", "0L AS start", "0L AS packed", "0L AS offset", "0L AS length")
+    assert warc_bundles.read_bundles(frames).rdd.getNumPartitions() == 7
+
+
 def test_license_phrases_are_counted_by_word(spark):
     texts = ["see MIT-License, mit license", "licensed under the Apache License 2.0", "CC BY-SA", None, "", "kmit license"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -3,7 +3,8 @@
 A rule names a host and a path prefix; it fits the host and all its
 subdomains, and the longest fitting rule decides.  Pages without a rule follow
 their aliases: addresses that redirect to each other or name the same
-canonical address are one group, found as connected components.  In a group,
+canonical address are one group, found as connected components.  The rules judge
+every address of a group, also those that no page in the table has.  In a group,
 an explicitly allowed address outweighs blocked ones, and a group without any
 decision is allowed.
 """
@@ -27,6 +28,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+_TRACKING = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid|mc_[ce]id|ref)(=|$)"
 _BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -79,11 +81,15 @@ def _without_dots(path: Column) -> Column:
 def canonical_address(url: Column) -> Column:
     """The address that a server names as canonical for its usual variants.
 
-    Drops the scheme, a leading ``www.`` or ``m.``, query and fragment, a
-    closing slash and ``.html``, and takes ``.`` and ``..`` steps.
+    Drops the scheme, a leading ``www.`` or ``m.``, the fragment, parameters
+    that only track visitors, a closing slash and ``.html``, and takes ``.`` and
+    ``..`` steps.  Other parameters name a page of their own.
     """
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    return F.concat(host, F.regexp_replace(_without_dots(url_path(url)), r"(\.html|/)$", ""))
+    query = F.coalesce(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), F.lit(""))
+    kept = F.array_join(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING)), "&")
+    path = F.regexp_replace(_without_dots(url_path(url)), r"(\.html|/)$", "")
+    return F.when(host == "", "").otherwise(F.concat(host, path, F.when(kept == "", "").otherwise(F.concat(F.lit("?"), kept))))
 
 
 def judge_pages(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
@@ -98,26 +104,27 @@ def judge_pages(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame
     html = F.col("html")
     hrefs = pages.select("page_id", "url", *(F.regexp_extract(html, tag, 1).alias(name) for name, tag in (("canonical", _CANONICAL), ("refresh", _REFRESH), ("base", _BASE))))
     based = hrefs.withColumn("base", F.when(F.col("base") != "", resolved_link(F.col("base"), F.col("url"))).otherwise(F.col("url")))
+    targets = []
+    for name in ("canonical", "refresh"):
+        target = resolved_link(F.col(name), F.col("base"))
+        targets.append(F.struct(canonical_address(target).alias("address"), fitting_rule(url_host(target), _without_dots(url_path(target)), rules).alias("rule")))
     judged = stored(
         based.select(
             "page_id",
             url_host(F.col("url")).alias("host"),
             url_path(F.col("url")).alias("path"),
             canonical_address(F.col("url")).alias("address"),
-            F.filter(
-                F.array(*(canonical_address(resolved_link(F.col(name), F.col("base"))) for name in ("canonical", "refresh"))),
-                lambda x: x != "",
-            ).alias("links"),
+            F.filter(F.array(*targets), lambda x: x["address"] != "").alias("links"),
         ).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)),
         "judged-pages",
     )
     allowed = F.col("rule").isin([r for r, verdict in rules.items() if verdict == ALLOW])
     named = judged.where("host <> ''")
-    links = named.select(F.col("address").alias("a"), F.explode("links").alias("b"))
-    groups = connected_components(links).toDF("address", "target")
+    links = named.select(F.col("address").alias("a"), F.explode("links").alias("link"))
+    groups = connected_components(links.select("a", F.col("link.address").alias("b"))).toDF("address", "target")
 
     # One row per address first, so that a very common address is one row in the joins.
-    decided = named.groupBy("address").agg(F.max(allowed).alias("allow"), F.max(~allowed).alias("block"))
+    decided = named.select("address", "rule").union(links.select("link.address", "link.rule")).groupBy("address").agg(F.max(allowed).alias("allow"), F.max(~allowed).alias("block"))
     placed = decided.join(groups, "address", "left").withColumn("target", F.coalesce("target", "address"))
     verdicts = placed.groupBy("target").agg((F.coalesce(F.max("block"), F.lit(False)) & ~F.coalesce(F.max("allow"), F.lit(False))).alias("blocked"))
     blocked = placed.join(verdicts.where("blocked"), "target", "left_semi").select("address", F.lit(True).alias("blocked"))
