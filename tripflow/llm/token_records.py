@@ -184,7 +184,7 @@ def read_token_records(shards: DataFrame) -> DataFrame:
                     start += int(counts.sum())
                     yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "start": starts, "n_tokens": counts, "ids_crc32": pa.array(sums, pa.int64())})
 
-    spread = placed.repartition(F.col("records"))
+    spread = placed.repartition(max(1, shards.count()), "records")  # a fixed number, or few bytes of paths would become one task
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
