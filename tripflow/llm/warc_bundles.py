@@ -9,6 +9,7 @@ occurs more than once is stored once; the other records revisit it.
 
 from __future__ import annotations
 
+import math
 import base64
 import hashlib
 import struct
@@ -26,6 +27,7 @@ from tripflow.session import fresh_work_dir
 
 RESPONSE, REVISIT = "response", "revisit"
 FRAME_BYTES = 1 << 20
+FRAMES_PER_TASK = 16  # when archives are read back
 INDEX = "page_id long, bundle string, frame int, frame_start long, frame_bytes long, offset long, length long"
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -172,7 +174,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(found, schema=_ROWS)
 
     frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))  # a frame is at most a few MB
-    return frames.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    tasks = math.ceil(index.select("bundle", "frame").distinct().count() / FRAMES_PER_TASK)
+    return frames.repartition(max(1, tasks), "bundle", "frame").mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 _ROWS = pa.schema(
