@@ -33,8 +33,8 @@ from tripflow.llm.tables import read_table, small_parts, small_side, stored
 WIDTH, PERCENT = 5, 80
 BLOCK_SHINGLES = 400_000
 
-COMMON_SHINGLES = 1 << 18
-BUFFERED_SHINGLES = 2_000_000
+COMMON_SHINGLES = 1 << 20
+BUFFERED_SHINGLES = 1_000_000
 MET_IN_PAIRS = 100  # larger groups with a common key are joined as a whole
 
 _KEPT_WORDS = 200_000
@@ -102,10 +102,14 @@ class ShingleOrder:
 
 
 def frequent_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many of ``sets`` hold, and how many do."""
-    found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-    often = counts >= max(8, len(sets) // 1000)
-    return found[often], counts[often]
+    """Shingles that several different ``sets`` hold, and how many do.
+
+    A passage that only a few dozen texts of a large table share still meets
+    itself in one of the many groups of texts that are looked at.
+    """
+    different = {s.tobytes(): s for s in sets}.values()
+    found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *different]), return_counts=True)
+    return found[counts > 1], counts[counts > 1]
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
