@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import shutil
 
 import numpy as np
 import pytest
 
 from tests.compare import duck
-from tripflow.operators.approx import stratified_trip_sample
+from tripflow.operators.approx import sampled_daily_revenue, stratified_trip_sample
 from tripflow.plans import estimates
 
 
@@ -111,17 +112,28 @@ def test_sample_does_not_depend_on_how_files_are_split(spark, small_dir, scratch
     assert samples[0][1] == samples[1][1] != []
 
 
-def test_sampled_revenue_within_bound(spark, data_dir):
-    got = {r.pickup_date: r for r in estimates.sampled_daily_revenue(spark, data_dir).collect()}
-    _, exact = duck(
+def test_sample_does_not_depend_on_the_folder(spark, small_dir, scratch_dir):
+    spark.read.parquet(f"{small_dir}/taxi_trips.parquet").write.parquet(f"{scratch_dir}/here")
+    shutil.copytree(f"{scratch_dir}/here", f"{scratch_dir}/there")
+    folders = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("here", "there"))
+    here, there = (stratified_trip_sample(trips, fraction=0.1).select("trip_id") for trips in folders)
+    assert sorted(here.collect()) == sorted(there.collect()) != []
+
+
+def test_sampled_revenue_is_rarely_far_off(spark, data_dir):
+    """Independent draws can miss the bound on a date of few records, so it is tested over many seeds."""
+    _, rows = duck(
         data_dir,
         "SELECT CAST(tpep_pickup_datetime AS DATE), count(*), sum(total_amount), sum(total_amount * total_amount) "
         "FROM taxi_trips GROUP BY 1",
     )
-    assert len(got) == len(exact)
-    for day, n, total, squares in exact:
-        assert got[day].exact_rows == n
-        assert abs(got[day].est_revenue - total) <= 4 * math.sqrt(9 * squares)
+    exact, missed, seeds = {day: values for day, *values in rows}, 0, 20
+    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet")
+    for seed in range(seeds):
+        got = {r.pickup_date: r for r in sampled_daily_revenue(trips, seed=seed).collect()}
+        assert {day: r.exact_rows for day, r in got.items()} == {day: n for day, (n, _, _) in exact.items()}
+        missed += sum(abs(got[day].est_revenue - total) > 4 * math.sqrt(9 * squares) for day, (_, total, squares) in exact.items())
+    assert missed <= 0.005 * seeds * len(exact)
 
 
 def _pagerank_brute_force(pdf, damping=0.85):
@@ -241,17 +253,20 @@ def test_duration_model_recovers_a_planted_zone_pair_effect(spark):
     assert rmse < 2.5
 
 
-def test_forecast_beats_predicting_zero_on_the_held_out_day(spark):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_keeps_its_bounds(spark, scale, caplog):
     from tests.conftest import data_root
 
-    data_dir = f"{data_root()}/sf0.01"
-    pdf = estimates.zone_hourly_demand_forecast(spark, data_dir).toPandas()
-    assert len(pdf) > 0
-    assert (pdf.groupby("location_id").size() == 24).all()
+    with caplog.at_level("INFO", logger="tripflow"):
+        pdf = estimates.zone_hourly_demand_forecast(spark, f"{data_root()}/{scale}").toPandas()
+    _, zones = duck(f"{data_root()}/{scale}", "SELECT DISTINCT PULocationID FROM taxi_trips WHERE tpep_pickup_datetime < '2024-06-30'")
+    assert pdf.groupby("location_id").size().to_dict() == {z: 24 for (z,) in zones}
     assert (pdf.forecast_pickups >= 0).all()
-    model_rmse = np.sqrt(((pdf.forecast_pickups - pdf.actual_pickups) ** 2).mean())
-    zero_rmse = np.sqrt((pdf.actual_pickups**2).mean())
-    assert model_rmse < zero_rmse
+    actual = pdf.actual_pickups.sum()
+    assert abs(pdf.forecast_pickups.sum() - actual) <= 0.15 * actual + 4 * math.sqrt(actual)
+    error, average = caplog.records[-1].args[1:]
+    assert error == pytest.approx(np.sqrt(((pdf.forecast_pickups - pdf.actual_pickups) ** 2).mean()))
+    assert error <= 1.05 * average
 
 
 def test_anomaly_scores_one_row_per_trip(spark, data_dir, trips_pdf):

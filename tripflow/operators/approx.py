@@ -54,12 +54,13 @@ def approx_top_pickup_zones(trips: DataFrame, min_share: float = 0.01) -> DataFr
 
 
 def drawn(fraction: float, seed: int) -> Column:
-    """True with probability ``fraction``, decided by a record's place in its Parquet file.
+    """True with probability ``fraction``, decided by a record's trip and its place in its Parquet file.
 
-    The draw does not depend on how files are split into tasks, so the same
-    files and seed always give the same records, and repeats are drawn apart.
+    The draw depends neither on how files are split into tasks nor on where
+    they lie, so the same records and seed always give the same sample, and
+    repeats are drawn apart.
     """
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    place = F.xxhash64(F.lit(seed), col("trip_id"), F.col("_metadata.row_index"))
     return F.pmod(place, F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))
 
 

@@ -10,10 +10,11 @@ feature space is large (one-hot zones) or the method is iterative by nature
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -302,53 +303,65 @@ def demand_lag_features(series: DataFrame) -> DataFrame:
     return lags
 
 
-def zone_hourly_demand_forecast(series: DataFrame, weather_hours: DataFrame, forecast_day) -> DataFrame:
-    """Forecast one day's hourly pickups per zone from lagged demand and weather.
+def zone_hourly_demand_forecast(series: DataFrame, weather_hours: DataFrame, forecast_day: dt.date, history_start: dt.date) -> DataFrame:
+    """Forecast one day's hourly pickups per zone from earlier demand and the hour's weather.
 
     ``series`` holds (location_id, hour, pickups); ``weather_hours`` holds
-    (hour, temp, prcp); ``forecast_day`` is a ``datetime.date``.  A linear
-    model of pickups on previous-day, previous-week and week-mean demand,
-    clock hour and the hour's weather is fitted on the days before
-    ``forecast_day`` and applied to that day, which only uses demand known
-    the day before.  Every zone of the series has a row for each of the day's
-    24 hours.  ``actual_pickups`` is returned beside the forecast so
-    the error can be measured.
+    (hour, temp, prcp).  A linear model of pickups on the zone's average at
+    that clock hour, its demand on the previous day, a week before and over
+    the week, and the weather's pull on that average is fitted on every
+    zone-hour from ``history_start`` to the day before, quiet ones included.
+    Every zone with an earlier pickup has a row for each of the day's 24 hours.
+    ``average_pickups`` is the plain average and ``actual_pickups`` what came,
+    so that both errors can be measured (:func:`forecast_errors`).
     """
-    lags = demand_lag_features(series)
-    midnight = F.lit(forecast_day.isoformat()).cast("date").cast(series.schema["hour"].dataType)
-    hours = F.sequence(midnight, midnight + F.make_dt_interval(hours=F.lit(23)), F.make_dt_interval(hours=F.lit(1)))
-    wanted = series.select("location_id").distinct().withColumn("hour", F.explode(hours))
-    quiet = wanted.join(lags, ["location_id", "hour"], "left_anti")  # zone-hours without demand in the past week
-    lags = lags.unionByName(quiet.withColumns({c: F.lit(0.0) for c in ("lag_1d", "lag_7d", "mean_7d")}))
-    labelled = lags.join(series.select("location_id", "hour", "pickups"), ["location_id", "hour"], "left").fillna(
-        0, subset=["pickups"]
-    )
-    readings = weather_hours.select(
-        F.col("hour"), F.coalesce("temp", F.lit(0.0)).alias("temp"), F.coalesce("prcp", F.lit(0.0)).alias("prcp")
+    kind = series.schema["hour"].dataType
+    start, midnight = (F.lit(day.isoformat()).cast("date").cast(kind) for day in (history_start, forecast_day))
+    earlier, days = series.filter(F.col("hour") < midnight), (forecast_day - history_start).days
+    hours = F.sequence(start, midnight + F.make_dt_interval(hours=F.lit(23)), F.make_dt_interval(hours=F.lit(1)))
+    grid = earlier.select("location_id").distinct().withColumn("hour", F.explode(hours))  # zones times hours, whatever the trips
+    known = earlier.filter(F.col("hour") >= start)
+    usual = known.groupBy("location_id", F.hour("hour").alias("hod")).agg(F.sum("pickups").alias("total"))
+    filled = (
+        grid.join(series.select("location_id", "hour", "pickups"), ["location_id", "hour"], "left")
+        .join(demand_lag_features(known), ["location_id", "hour"], "left")
+        .withColumn("hod", F.hour("hour"))
+        .join(usual, ["location_id", "hod"], "left")
+        .join(weather_hours.select("hour", "temp", "prcp"), "hour", "left")
+        .fillna(0, subset=["pickups", "lag_1d", "lag_7d", "mean_7d", "total", "prcp"])
+        .fillna(10.0, subset=["temp"])
     )
-    feats = (
-        labelled.join(readings, "hour", "left")
-        .fillna(0.0, subset=["temp", "prcp"])
-        .withColumn("hod", F.hour("hour").cast("string"))
-    )
-    day = F.to_date("hour")
-    target = F.lit(forecast_day.isoformat()).cast("date")
-    history, future = feats.filter(day < target), feats.filter(day == target)
-    stages = [
-        StringIndexer(inputCol="hod", outputCol="hod_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["hod_ix"], outputCols=["hod_vec"]),
-        VectorAssembler(inputCols=["lag_1d", "lag_7d", "mean_7d", "temp", "prcp", "hod_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="pickups", regParam=0.01, maxIter=50),
-    ]
-    model = Pipeline(stages=stages).fit(history)
-    return model.transform(future).select(
+    past = F.col("hour") < midnight
+    others = F.when(past, (F.col("total") - F.col("pickups")) / max(1, days - 1)).otherwise(F.col("total") / max(1, days))  # without the hour itself
+    rows = filled.select(
         F.col("location_id").cast("int").alias("location_id"),
         "hour",
+        F.col("pickups").cast("double").alias("pickups"),
+        past.alias("past"),
+        others.alias("usual"),
+        "lag_1d",
+        "lag_7d",
+        "mean_7d",
+        (others * (F.col("temp") - 10) / 10).alias("warm"),
+        (others * F.log1p("prcp")).alias("wet"),
+    ).checkpoint()
+    features = VectorAssembler(inputCols=["usual", "lag_1d", "lag_7d", "mean_7d", "warm", "wet"], outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol="pickups", regParam=0.0, solver="normal").fit(features.transform(rows.filter("past")))
+    return model.transform(features.transform(rows.filter("NOT past"))).select(
+        "location_id",
+        "hour",
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_pickups"),
         F.col("pickups").cast("bigint").alias("actual_pickups"),
+        F.col("usual").alias("average_pickups"),
     )
 
 
+def forecast_errors(forecast: DataFrame) -> tuple[float, float]:
+    """Root mean square error of the forecast, and of each zone-hour's plain average."""
+    errors = [F.sqrt(F.avg((F.col(c) - F.col("actual_pickups")) ** 2)) for c in ("forecast_pickups", "average_pickups")]
+    return tuple(forecast.agg(*errors).first())
+
+
 def fare_anomaly_scores(
     trips: DataFrame, zones: DataFrame, threshold: float = 6.0, strength: float = 30.0
 ) -> DataFrame:

@@ -7,14 +7,17 @@ brute-force computations, stated error bounds or held-out accuracy.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.columns import normalize_timestamps
 from tripflow.operators import approx, graph, models, trips as trip_ops
-from tripflow.operators.weather import PERIOD_END, hourly_readings
+from tripflow.operators.weather import PERIOD_END, PERIOD_START, hourly_readings
 from tripflow.plans.inputs import load_inputs, raw_trips
 
+logger = logging.getLogger(__name__)
+
 # SQL for the graph measure that has one: breadth-first hops from zone 142.
 ZONE_HOP_DISTANCE_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT PULocationID AS src, DOLocationID AS dst FROM taxi_trips
@@ -80,12 +83,14 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.trip_duration_model(load_inputs(spark, data_dir).silver())
 
 
-def zone_hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pickups per zone forecast for the last day of the trip period."""
+def zone_hourly_demand_forecast(spark: SparkSession, data_dir: str, forecast_day: dt.date = PERIOD_END.date() - dt.timedelta(days=1)) -> DataFrame:
+    """Hourly pickups per zone forecast for one day; logs the error beside that of the plain average."""
     inputs = load_inputs(spark, data_dir)
     series = trip_ops.zone_hourly_demand(inputs.trips)
     readings = hourly_readings(normalize_timestamps(inputs.weather))
-    return models.zone_hourly_demand_forecast(series, readings, (PERIOD_END - dt.timedelta(days=1)).date())
+    forecast = models.zone_hourly_demand_forecast(series, readings, forecast_day, PERIOD_START.date()).checkpoint()
+    logger.info("Forecast error for %s: %s; of each zone-hour's average: %s", forecast_day, *models.forecast_errors(forecast))
+    return forecast.drop("average_pickups")
 
 
 def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
