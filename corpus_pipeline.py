@@ -13,18 +13,28 @@ from tripflow.llm.quality import KEEP_SCORE, fit_quality, with_quality
 from tripflow.llm.tables import read_table, small_side, stored
 
 
+def new_column(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as set it apart from the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier scores as good as labelled good ones."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     if model is None:
         return docs
-    return with_quality(docs, model, "_quality").where(F.col("_quality") >= KEEP_SCORE).drop("_quality")
+    score = new_column(docs, "quality")
+    return with_quality(docs, model, score).where(F.col(score) >= KEEP_SCORE).drop(score)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language of the labelled ones; all that have letters, if none are labelled."""
     model = with_levels(docs, fit_languages(docs))
-    return with_language(docs, model, "_language", "_clear", "_known").where("_known").drop("_language", "_clear", "_known")
+    names = [new_column(docs, name) for name in ("language", "clear", "known")]
+    return with_language(docs, model, *names).where(F.col(names[-1])).drop(*names)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
