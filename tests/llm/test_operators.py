@@ -239,6 +239,14 @@ def test_planted_benchmark_items_are_found(spark):
     assert found == {(i, i) for i in range(6)}
 
 
+@pytest.mark.parametrize("length", [0, 1, 47, 48, 49, 63, 64, 100])
+def test_passages_cover_whole_benchmark_items(length):
+    words = np.arange(length, dtype=np.uint32)
+    passages = decontaminate.item_passages(words)
+    assert {w for p in passages for w in p.tolist()} == set(words.tolist())
+    assert all(min(length, decontaminate.STEP_WORDS) <= len(p) <= decontaminate.PASSAGE_WORDS for p in passages)
+
+
 def test_items_in_words_of_a_single_document_are_found_in_a_large_collection(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(words) for words in rng.choice(WORDS, (12_000, 25))]
@@ -283,5 +291,10 @@ def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, documents, "").collect()] == [1]
 
 
+def test_filtering_stages_keep_columns_named_like_their_own(spark):
+    documents = spark.createDataFrame([(1, "a clean text", None, 5, 6, 7)], "doc_id long, text string, lang string, language int, Known int, _known int")
+    assert corpus_pipeline.known_language(spark, documents, "").collect() == documents.collect()
+
+
 def test_the_pipeline_ends_with_token_ids(spark, odd, library_ids):
     assert [r.token_ids for r in corpus_pipeline.token_ids(spark, odd, "").orderBy("doc_id").collect()] == library_ids

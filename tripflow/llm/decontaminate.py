@@ -60,6 +60,12 @@ def passage_bounds(n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([long, short]), np.minimum(np.concatenate([long + PASSAGE_WORDS, short + SHORT_WORDS]), n_words)
 
 
+def item_passages(words: np.ndarray) -> list[np.ndarray]:
+    """Passages that cover a benchmark item; a short rest is taken with the words before it."""
+    starts = range(0, len(words), PASSAGE_WORDS)
+    return [words[s if len(words) - s >= STEP_WORDS else max(0, len(words) - PASSAGE_WORDS) :][:PASSAGE_WORDS] for s in starts]
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """Inverse document frequencies and the latent direction of every word bucket."""
@@ -238,7 +244,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages: list[tuple[int, np.ndarray]] = []
     for item in items.toLocalIterator():
         hashes = next(word_arrays(word_hashes(pa.array([item.text]))))
-        passages += [(item.item_id, hashes[s : s + PASSAGE_WORDS]) for s in range(0, len(hashes), PASSAGE_WORDS) if s == 0 or len(hashes) - s >= STEP_WORDS]
+        passages += [(item.item_id, part) for part in item_passages(hashes)]
     blocks = [passages[k : k + ITEMS_AT_ONCE] for k in range(0, len(passages), ITEMS_AT_ONCE)] or [[]]
     found = [_search(hashed, block, space) for block in blocks]
     result = found[0]
