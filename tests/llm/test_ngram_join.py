@@ -58,6 +58,16 @@ def test_meetings_join_all_that_share_a_key(monkeypatch, batch):
     assert crowd == set(range(7, 13))
 
 
+def test_the_most_frequent_shingles_are_common(spark):
+    rows = [([-5, 7, 9], [4, 2, 1]), ([7, 8, -5], [3, 1, 1]), ([6], [20_000])]
+    found = spark.createDataFrame(rows, "common array<long>, counts array<long>")
+    for most, kept in ((0, {}), (1, {6: 20_000}), (3, {6: 20_000, -5: 5, 7: 5}), (4, {6: 20_000, -5: 5, 7: 5}), (5, {6: 20_000, -5: 5, 7: 5, 8: 1, 9: 1})):
+        order = ngram_join._shingle_order(found, most)
+        assert dict(zip(order.common.view(np.int64).tolist(), order.counts.tolist(), strict=True)) == kept
+        assert (np.sort(order.common) == order.common).all()
+    assert len(ngram_join._shingle_order(found.limit(0)).common) == 0
+
+
 def _groups_by_all_pairs(texts, width, percent):
     def shingles(text):
         words = (text or "").split()

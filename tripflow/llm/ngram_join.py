@@ -34,6 +34,7 @@ WIDTH, PERCENT = 5, 80
 BLOCK_SHINGLES = 400_000
 
 COMMON_SHINGLES = 1 << 20
+HIGHEST_LEVEL = 10_000  # counts from here on are alike when the common shingles are chosen
 BUFFERED_SHINGLES = 1_000_000
 MET_IN_PAIRS = 100  # larger groups with a common key are joined as a whole
 
@@ -280,11 +281,24 @@ def _buffered(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[l
         yield sets, pa.concat_arrays(docs)
 
 
-def _shingle_order(found: DataFrame) -> ShingleOrder:
-    """The most frequent of the shingles (common, counts) that single tasks found frequent."""
+def _shingle_order(found: DataFrame, most: int = COMMON_SHINGLES) -> ShingleOrder:
+    """Up to ``most`` of the shingles (common, counts) that single tasks found frequent.
+
+    How many shingles have each count tells where to cut, so only those above
+    the cut are sorted and leave the cluster.  All with equal counts stay or go.
+    """
     pairs = found.select(F.explode(F.arrays_zip("common", "counts")).alias("p")).groupBy("p.common").agg(F.sum("p.counts").alias("counts"))
-    rows = pairs.orderBy(F.desc("counts"), "common").limit(COMMON_SHINGLES).toPandas()  # two numbers each
-    common, counts = rows["common"].to_numpy(np.int64).view(np.uint64), rows["counts"].to_numpy(np.int64)
+    pairs = stored(pairs, "frequent-shingles")
+    level = F.least("counts", F.lit(HIGHEST_LEVEL))
+    levels = pairs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # at most HIGHEST_LEVEL rows
+    lowest, held = HIGHEST_LEVEL + 1, 0
+    for row in levels:
+        held += row["count"]
+        if held > most:
+            break
+        lowest = row.level
+    rows = pairs.where(level >= lowest).toArrow()
+    common, counts = rows["common"].to_numpy().view(np.uint64), rows["counts"].to_numpy()
     place = np.argsort(common)
     return ShingleOrder(common[place], counts[place])
 
