@@ -82,8 +82,9 @@ def _groups_by_all_pairs(texts, width, percent):
     return group
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (3, 90)])
-def test_groups_equal_all_pairs(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "block"), [(5, 80, 400_000), (3, 90, 400_000), (5, 80, 25)])
+def test_groups_equal_all_pairs(spark, monkeypatch, width, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
     rng = np.random.default_rng(width)
     texts = [(900, None), (901, ""), (902, " \n"), (903, "one"), (904, "one")]
     passage = " ".join(f"p{i}" for i in range(12))
@@ -104,3 +105,13 @@ def test_groups_equal_all_pairs(spark, width, percent):
     assert near_duplicate_groups(table.limit(0), width, percent).count() == 0
     twice = near_duplicate_groups(table.union(table), width, percent)
     assert {r.doc_id: r.component_id for r in twice.collect()} == got and twice.count() == 2 * len(texts)
+
+
+def test_chains_across_blocks_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 200)
+    words = [f"w{i}" for i in range(400)]
+    chain = [(i, " ".join(words[2 * i : 2 * i + 40])) for i in range(60)]  # each is linked with the next few only
+    copies = [(100 + i, " ".join([*words[:50], f"x{i}", *words[51:90]])) for i in range(40)]
+    table = spark.createDataFrame(chain + copies, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table, 3, 80).collect()}
+    assert got == _groups_by_all_pairs(chain + copies, 3, 80)

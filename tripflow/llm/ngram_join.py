@@ -8,8 +8,8 @@
 3. Verification: a cluster's sets, ordered by rarity, are stored in a prefix
    tree.  Each set walks the tree once: sets with a common beginning share the
    partial overlap, and a subtree is left as soon as the lengths that remain
-   cannot reach the similarity.  Large clusters are split into blocks, and
-   every pair of blocks is a task of its own.
+   cannot reach the similarity.  Large clusters are split into blocks; sets
+   outside a cluster's largest group then visit the blocks they are not in.
 
 Only links that join two groups leave a task, never all pairs of a group.
 """
@@ -24,14 +24,16 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tripflow.llm.components import connected_components
-from tripflow.llm.tables import read_table, small_parts, small_side, stored
+from tripflow.llm.tables import read_table, small_parts, small_side, stored, with_column
 
 WIDTH, PERCENT = 5, 80
 BLOCK_SHINGLES = 400_000
+PIVOTS = 4
 
 COMMON_SHINGLES = 1 << 20
 HIGHEST_LEVEL = 10_000  # counts from here on are alike when the common shingles are chosen
@@ -39,6 +41,7 @@ BUFFERED_SHINGLES = 1_000_000
 MET_IN_PAIRS = 100  # larger groups with a common key are joined as a whole
 
 _KEPT_WORDS = 200_000
+_BOTH, _ASKED, _ASKING = range(3)  # what a set does in a task
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -364,29 +367,74 @@ def _possible_links(met: DataFrame, sketches: DataFrame, percent: int) -> DataFr
 
 
 def _verified_links(distinct: DataFrame, clusters: DataFrame, marks: DataFrame, width: int, percent: int) -> DataFrame:
-    """(a, b) links inside clusters, found block by block with prefix trees."""
-    sizes = marks.join(small_side(clusters), "doc_id").groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = stored(clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "blocks")
+    """(a, b) links that span the groups inside clusters, found block by block with prefix trees.
+
+    First each block of a cluster is joined by itself, together with the
+    cluster's few pivots, which tie most of a group of near copies together.
+    Then only the sets outside the largest group so found visit the other
+    blocks, so a huge group is not copied once per block.
+    """
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    pivots = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(PIVOTS))).alias("pivots")
+    sized = stored(marks.join(small_side(clusters), "doc_id").groupBy("doc_id", "cluster").agg(F.max("n_shingles").alias("n_shingles")), "cluster-sets")
+    placed = sized.join(sized.groupBy("cluster").agg(blocks, pivots), "cluster").select(
+        "doc_id",
+        "cluster",
+        "n_shingles",
+        "blocks",
+        F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"),
+        F.array_contains("pivots", F.col("doc_id")).alias("pivot"),
+    )
+    placed = stored(placed, "blocks")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+
+    own = F.transform(F.when(F.col("pivot"), every).otherwise(F.array("block")), lambda b: _visit(b, F.lit(0), _BOTH))
+    first = stored(_links_in_tasks(distinct, placed, own, width, percent), "block-links")
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return first.select("a", "b")
+
+    groups = connected_components(first.where("blocks > 1")).toDF("doc_id", "component")
+    grouped = stored(large.join(groups, "doc_id", "left"), "block-groups")
+    sizes = grouped.where("component IS NOT NULL").groupBy("cluster", "component").count()
+    main = sizes.groupBy("cluster").agg(F.max_by("component", "count").alias("main"))
+    parted = grouped.join(main, "cluster", "left").withColumn("apart", ~F.coalesce(F.col("component") == F.col("main"), F.lit(False)))
+    apart = parted.where("apart").groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("rounds"))
+    parted = stored(parted.join(apart, "cluster").select(*placed.columns, "apart", "rounds"), "sets-apart")
+
+    asked = F.transform(F.sequence(F.lit(0), F.col("rounds") - 1), lambda r: _visit(F.col("block"), r, _ASKED))
+    turn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rounds")).cast("int")
+    asking = F.transform(F.filter(every, lambda b: F.col("apart") & (b != F.col("block"))), lambda b: _visit(b, turn, _ASKING))
+    second = _links_in_tasks(distinct, parted, F.concat(asked, asking), width, percent)
+    return first.select("a", "b").union(second.select("a", "b"))
+
+
+def _visit(block: Column, turn: Column, role: int) -> Column:
+    return F.struct(block.alias("at"), turn.alias("turn"), F.lit(role).alias("role"))
+
+
+def _links_in_tasks(distinct: DataFrame, placed: DataFrame, visits: Column, width: int, percent: int) -> DataFrame:
+    """(blocks, a, b) links between the sets that ``visits`` bring together at a block of their cluster."""
+    names = placed.columns
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for part in small_parts(batches):
             found = [shingler.shingles(t).tobytes() for t in part["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(part[c] for c in ("cluster", "blocks", "block", "doc_id")), pa.array(found, pa.binary())], ["cluster", "blocks", "block", "doc_id", "shingles"])
-
-    own = distinct.join(small_side(placed), "doc_id").mapInArrow(sets, "cluster long, blocks int, block int, doc_id long, shingles binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = own.withColumn("other", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            yield with_column(part.select(names), "shingles", pa.array(found, pa.binary()))
 
     def join(table: pa.Table) -> pa.Table:
-        block, docs = table["block"].to_pylist(), table["doc_id"].to_pylist()
+        role, docs = table["role"].to_pylist(), table["doc_id"].to_pylist()
         shingles = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        left, right = ([i for i, b in enumerate(block) if b == side] for side in (low, high))
+        left, right = ([i for i, r in enumerate(role) if r != other] for other in (_ASKING, _ASKED))
         links = join_sets(shingles, left, right, percent)
-        return pa.table({"a": pa.array([docs[i] for i, _ in links], pa.int64()), "b": pa.array([docs[j] for _, j in links], pa.int64())})
+        ends = [pa.array([docs[link[side]] for link in links], pa.int64()) for side in (0, 1)]
+        return pa.table({"blocks": pa.array([table["blocks"][0].as_py()] * len(links), pa.int32()), "a": ends[0], "b": ends[1]})
 
-    return pairs.groupBy("cluster", "low", "high").applyInArrow(join, "a long, b long")
+    schema = StructType([*placed.schema, StructField("shingles", BinaryType())])
+    own = distinct.join(small_side(placed), "doc_id").select(*names, "text").mapInArrow(sets, schema)
+    dealt = own.select("cluster", "blocks", "doc_id", "shingles", F.inline(visits))
+    return dealt.groupBy("cluster", "at", "turn").applyInArrow(join, "blocks int, a long, b long")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
