@@ -123,6 +123,19 @@ def test_links_inside_a_large_group_of_near_copies_are_found(spark, monkeypatch)
     assert counts[1_000:].sum() >= 0.9 * expected[1_000:].sum()
 
 
+def test_equal_vectors_are_searched_once(spark):
+    rng = np.random.default_rng(4)
+    middle = rng.standard_normal(16)
+    near = middle + 0.02 * rng.standard_normal((3, 16))
+    rows = [(i, middle.tolist(), 1) for i in range(5, 20_005)] + [(i, v, 1) for i, v in enumerate(near.tolist())]
+    rows += [(30_000, (-middle).tolist(), 1), (30_001, (-middle).tolist(), 2), rows[7]]  # the last row is a repeated one
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = [tuple(r) for r in vector_dedup.link_vectors(frame).collect()]
+    assert len(found) == len(rows)
+    assert set(found) == {(i, 20_002, 0, i == 0) for i, _, label in rows if i < 30_000} | {(30_000, 0, 30_000, True), (30_001, 0, 30_001, True)}
+    assert vector_dedup.link_vectors(frame.limit(0)).count() == 0
+
+
 def test_archives_hold_every_page_and_revisit_repeats(spark):
     html = ["<p>a</p>", None, "", "<p>a</p>", "é" * 5000]
     pages = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
@@ -217,7 +230,7 @@ def examples(pattern):
 
 
 def test_every_license_name_is_found(spark):
-    rules = [r for r in license_scan.signature_rules() if r.priority in (1, 4)]
+    rules = [r for r in license_scan.signature_rules() if r.priority in (1, 4, 6)]
     texts = [(r.label, e) for r in rules for e in sorted(examples(r.pattern))]
     texts += [("gpl", "Released under the GNU GPL v3"), ("mit", "Expat License"), ("lgpl", "GNU Library General Public License")]
     frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
@@ -225,6 +238,18 @@ def test_every_license_name_is_found(spark):
     assert [t for i, t in enumerate(texts) if t[0] not in found[i]] == []
 
 
+def test_license_texts_are_told_apart_from_parts_of_them(spark):
+    rules = [r for r in license_scan.signature_rules() if r.priority == 6]
+    texts = [(r.label, e) for r in rules for e in sorted(examples(r.pattern))]
+    cut = [e.rsplit(" ", 1)[0] for _, e in texts]
+    frame = spark.createDataFrame(list(enumerate([e.replace(" ", "\n * ").upper() for _, e in texts] + cut)), "doc_id long, text string")
+    _, found = license_scan.scan_licenses(frame, rules, base_phrases={})
+    labels = {(r.doc_id, r.label) for r in found.collect()}
+    assert labels >= {(i, label) for i, (label, _) in enumerate(texts)}
+    shorter = {i for i, e in enumerate(cut) if any(re.search(rf"\b{r.pattern}\b", e) for r in rules)}
+    assert {i - len(texts) for i, _ in labels if i >= len(texts)} == shorter and len(shorter) < 5
+
+
 def test_planted_benchmark_items_are_found(spark):
     rng = np.random.default_rng(9)
     items = [" ".join(rng.choice(WORDS, 30)) for _ in range(6)]

@@ -1,5 +1,7 @@
 """Near-duplicate embeddings, found by range search on a robust-pruned flat graph.
 
+Equal vectors count as one, with the number of its copies, until the end.
+
 1. A bounded sample gives cluster centres per label, so far apart that a group
    of near copies has one of them at most; every vector goes to the shards of
    its nearest centres, so shards overlap.  Large shards are split into blocks.
@@ -18,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
-from tripflow.llm.tables import bounded_sample, read_table, small_parts, stored
+from tripflow.llm.tables import bounded_sample, read_table, small_parts, small_side, stored
 
 MIN_COSINE = 0.98
 SAMPLE_ROWS = 20_000
@@ -121,7 +124,8 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
     Vectors are linked if their labels are equal and not null and their cosine
     is at least ``min_cosine``.  Null, zero and non-finite vectors have no
-    links.  A vector is kept if it has the smallest id of its component.
+    links.  A vector is kept if it has the smallest id of its component.  A
+    row that occurs twice counts as one vector and is returned twice.
     """
     usable = embeddings.select("vec_id", "embedding", "label").where("label IS NOT NULL AND embedding IS NOT NULL")
     centres = _centres(usable, min_cosine)
@@ -135,17 +139,24 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                 if good[i] and vectors.shape[1] == width:
                     own = centres.get(label, np.zeros((0, width)))
                     shards = nearest_centres(vectors[i : i + 1], own)[0].tolist() if len(own) else [0]
-                    rows.append({"vec_id": vec, "label": label, "shards": shards, "unit": vectors[i].tobytes()})
+                    rows.append({"vec_id": vec, "label": label, "shards": shards, "unit": vectors[i].tobytes(), "mark": xxhash.xxh3_128_digest(vectors[i].tobytes())})
             yield pa.RecordBatch.from_pylist(rows, schema=_PLACED)
 
-    placed = stored(usable.mapInArrow(assign, "vec_id long, label long, shards array<int>, unit binary"), "placed-vectors")
-    members = placed.withColumn("shard", F.explode("shards"))
+    placed = stored(usable.mapInArrow(assign, "vec_id long, label long, shards array<int>, unit binary, mark binary"), "placed-vectors")
+    equal = _equal_vectors(placed)
+    copies = stored(equal.groupBy("first").agg(F.count("*").alias("copies")), "numbers-of-copies")
+    different = placed.join(small_side(equal.where("vec_id <> first").select("vec_id")), "vec_id", "left_anti")
+    counted = different.join(small_side(copies), F.col("vec_id") == F.col("first"), "left").fillna({"copies": 1}).drop("first")
+    members = counted.withColumn("shard", F.explode("shards"))
     blocks = members.groupBy("label", "shard").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     spread = members.join(F.broadcast(blocks), ["label", "shard"])  # one row per 400 vectors of a sample
     own_block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     asked = spread.withColumn("own", own_block).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def search(table: pa.Table) -> pa.Table:
+        rows = zip(table["vec_id"].to_pylist(), table["mark"].to_pylist(), strict=True)
+        table = table.take(list({row: i for i, row in enumerate(rows)}.values()))  # repeated rows
+        copies = np.array(table["copies"])
         ids, block = np.array(table["vec_id"]), table["block"][0].as_py()
         shards = np.array(table["shards"].to_pylist())  # as many for each vector of a label
         vectors = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(ids), -1)
@@ -173,24 +184,36 @@ def link_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                         group[max(a, b)] = min(a, b)
                         links.append(int(ids[j]))
                 if len(found):
-                    rows.append({"vec_id": int(ids[q]), "n": int((~again).sum()), "again": ids[found[again]], "links": links})
+                    named = [{"vec_id": int(ids[j]), "copies": int(copies[j])} for j in found[again]]
+                    rows.append({"vec_id": int(ids[q]), "n": int(copies[found[~again]].sum()), "again": named, "links": links})
         return pa.Table.from_pylist(rows, schema=_FOUND)
 
-    found = stored(asked.groupBy("label", "shard", "block").applyInArrow(search, "vec_id long, n long, again array<long>, links array<long>"), "vector-links")
+    found = stored(asked.groupBy("label", "shard", "block").applyInArrow(search, "vec_id long, n long, again array<struct<vec_id:long,copies:long>>, links array<long>"), "vector-links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.explode("links").alias("b"))).toDF("vec_id", "component")
-    named = F.size(F.array_distinct(F.flatten(F.collect_list("again"))))
+    named = F.aggregate(F.array_distinct(F.flatten(F.collect_list("again"))), F.lit(0).cast("long"), lambda n, v: n + v.copies)
     counts = found.groupBy("vec_id").agg((F.sum("n") + named).alias("n"))
-    component = F.coalesce("component", "vec_id")
+    linked = counts.join(groups, "vec_id", "full").join(copies.toDF("vec_id", "copies"), "vec_id", "full")
+    total = F.coalesce("n", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    linked = stored(linked.select(F.col("vec_id").alias("first"), total.alias("n_links"), "component"), "linked-vectors")
+    component = F.coalesce("component", "first")
     return (
         embeddings.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(groups, "vec_id", "left")
-        .select("vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+        .join(small_side(equal), "vec_id", "left")
+        .withColumn("first", F.coalesce("first", "vec_id"))
+        .join(small_side(linked), "first", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
     )
 
 
-_PLACED = pa.schema([("vec_id", pa.int64()), ("label", pa.int64()), ("shards", pa.list_(pa.int32())), ("unit", pa.binary())])
-_FOUND = pa.schema([("vec_id", pa.int64()), ("n", pa.int64()), ("again", pa.list_(pa.int64())), ("links", pa.list_(pa.int64()))])
+def _equal_vectors(placed: DataFrame) -> DataFrame:
+    """(vec_id, first) for vectors that others of their label equal: the smallest id stands for all."""
+    ids = placed.select("vec_id", "label", "mark").distinct()
+    groups = stored(ids.groupBy("label", "mark").agg(F.min("vec_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal-groups")
+    return stored(ids.join(small_side(groups), ["label", "mark"]).groupBy("vec_id").agg(F.min("first").alias("first")), "equal-vectors")
+
+
+_PLACED = pa.schema([("vec_id", pa.int64()), ("label", pa.int64()), ("shards", pa.list_(pa.int32())), ("unit", pa.binary()), ("mark", pa.binary())])
+_FOUND = pa.schema([("vec_id", pa.int64()), ("n", pa.int64()), ("again", pa.list_(pa.struct([("vec_id", pa.int64()), ("copies", pa.int64())]))), ("links", pa.list_(pa.int64()))])
 
 
 def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
