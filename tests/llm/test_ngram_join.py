@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tripflow.llm import ngram_join
-from tripflow.llm.ngram_join import ShingleOrder, can_link, key_rows, meetings, near_duplicate_groups, parity_sketch
+from tripflow.llm.ngram_join import ShingleOrder, can_link, key_rows, meetings, near_duplicate_groups, parity_sketch, shared_keys
 
 
 def _linked(a, b, percent):
@@ -15,7 +15,7 @@ def _linked(a, b, percent):
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90])
-def test_linked_sets_share_a_key_and_pass_the_sketch(percent):
+def test_linked_sets_share_keys_and_pass_the_sketch(percent):
     rng = np.random.default_rng(percent)
     universe = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
     common = np.sort(universe[:60])
@@ -28,11 +28,15 @@ def test_linked_sets_share_a_key_and_pass_the_sketch(percent):
         if not len(b) or not _linked(a, b, percent) or np.array_equal(a, b):
             continue
         linked += 1
-        assert len(np.intersect1d(order.prefix(a, percent), order.prefix(b, percent)))
+        assert len(np.intersect1d(order.prefix(a, percent), order.prefix(b, percent))) >= shared_keys(percent)
         assert can_link(parity_sketch(a), len(a), parity_sketch(b), len(b), percent)
     assert linked > 300
 
 
+def test_small_sets_need_fewer_keys():
+    assert [shared_keys(p) for p in (1, 50, 60, 80, 90, 100)] == [1, 1, 2, 3, 3, 3]
+
+
 def test_sketches_part_unlike_sets_of_any_size():
     rng = np.random.default_rng(1)
     for size in (20, 500, 3000):

@@ -2,7 +2,7 @@
 
 1. Texts with equal shingle sets are one set from here on.
 2. Candidates: all sets are put in one order of shingles, rare ones first.
-   Linked sets share at least one of their first shingles, and sets that do
+   Linked sets share several of their first shingles, and sets that do
    meet.  Pairs that differ too much by a sketch of their shingles part again;
    the others, directly or through each other, form a cluster.
 3. Verification: a cluster's sets, ordered by rarity, are stored in a prefix
@@ -38,13 +38,24 @@ PIVOTS = 4
 COMMON_SHINGLES = 1 << 20
 HIGHEST_LEVEL = 10_000  # counts from here on are alike when the common shingles are chosen
 BUFFERED_SHINGLES = 1_000_000
-MET_IN_PAIRS = 100  # larger groups with a common key are joined as a whole
+SHARED_KEYS = 3  # two sets that have fewer first shingles in common are no candidates
+MET_IN_PAIRS = 30  # larger groups with a common key are joined as a whole
 
 _KEPT_WORDS = 200_000
 _BOTH, _ASKED, _ASKING = range(3)  # what a set does in a task
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
+def shared_keys(percent: int) -> int:
+    """How many of their first shingles two linked sets have in common at least.
+
+    The smallest sets that can be linked without being equal may share fewer
+    than SHARED_KEYS in all.
+    """
+    smallest = max(1, -(-percent // max(1, 100 - percent)))
+    return min(SHARED_KEYS, -(-smallest * percent // 100))
+
+
 class Shingler:
     """Distinct word shingles of whole texts, as ascending 64-bit hashes."""
 
@@ -88,15 +99,15 @@ class ShingleOrder:
     counts: np.ndarray
 
     def prefix(self, shingles: np.ndarray, percent: int) -> np.ndarray:
-        """The first shingles of a set; two linked sets have at least one of theirs in common.
+        """The first shingles of a set; two linked sets have at least ``shared_keys`` of theirs in common.
 
-        A linked set shares at least ``percent`` of every set it is linked with, so it
-        cannot miss all but one less of them.  Sets too small to differ have none.
+        A linked set shares at least ``percent`` of every set it is linked with, so
+        few of the first can be among those it lacks.  Sets too small to differ have none.
         """
         size = len(shingles)
         if 100 * size < percent * (size + 1):
             return shingles[:0]
-        length = size + (-size * percent // 100) + 1
+        length = size + (-size * percent // 100) + shared_keys(percent)
         if len(self.common):
             place = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
             seen = np.where(self.common[place] == shingles, self.counts[place], 0)
@@ -159,9 +170,10 @@ def key_rows(sets: list[np.ndarray], docs: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b, many) for rows (key, doc, many) that arrive in order of their keys.
+    """(a, b, many, keys) for rows (key, doc, many) that arrive in order of their keys.
 
     All documents of a small group meet each other; in others each meets the first.
+    ``keys`` tells how often; the same two may come again with other keys.
     """
 
     def pairs(keys: np.ndarray, docs: np.ndarray, many: np.ndarray) -> pa.RecordBatch:
@@ -173,9 +185,10 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in range(1, min(MET_IN_PAIRS, sizes.max())):
             near = np.flatnonzero((group[step:] == group[:-step]) & ~crowded[step:])
             found.append(np.stack([docs[near], docs[near + step], np.zeros(len(near), np.int64)], axis=1))
-        a, b, kind = np.unique(np.concatenate(found), axis=0).T
+        rows, times = np.unique(np.concatenate(found), axis=0, return_counts=True)
+        a, b, kind = rows.T
         differ = a != b
-        return pa.RecordBatch.from_pydict({"a": a[differ], "b": b[differ], "many": kind[differ] > 0})
+        return pa.RecordBatch.from_pydict({"a": a[differ], "b": b[differ], "many": kind[differ] > 0, "keys": times[differ]})
 
     rest = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)]
     for batch in batches:
@@ -339,7 +352,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
             yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "doc": owners, "many": many})
 
     keyed = distinct.mapInArrow(cut, "key long, doc long, many boolean").repartition("key").sortWithinPartitions("key", "doc")
-    met = stored(keyed.mapInArrow(meetings, "a long, b long, many boolean").distinct(), "meetings")
+    times = keyed.mapInArrow(meetings, "a long, b long, many boolean, keys long").groupBy("a", "b", "many").agg(F.sum("keys").alias("keys"))
+    met = stored(times.where(F.col("many") | (F.col("keys") >= shared_keys(percent))), "meetings")
     shared = _possible_links(met, found.where("n_shingles > 0").select("doc_id", "n_shingles", "sketch"), percent)
     clusters = stored(connected_components(shared).toDF("doc_id", "cluster"), "clusters")
     links = _verified_links(distinct, clusters, marks, width, percent)
