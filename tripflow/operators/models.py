@@ -229,11 +229,8 @@ def _shrunk_means(train: DataFrame, keys: list[str], parent: str, target: str, s
     """
     if strength is None:
         strength = _shrinkage_strength(train, keys, parent, target)
-    return train.groupBy(*keys, parent).agg(
-        ((F.sum(target) + F.lit(strength) * F.first(parent)) / (F.count(F.lit(1)) + F.lit(strength))).alias(
-            "__level"
-        )
-    ).drop(parent)
+    level = (F.sum(target) + F.lit(strength) * F.first(parent)) / (F.count(F.lit(1)) + F.lit(strength))
+    return broadcast_if_small(train.groupBy(*keys, parent).agg(level.alias("__level")).drop(parent).checkpoint())
 
 
 def trip_duration_model(silver: DataFrame, strength: float | None = None) -> DataFrame:
@@ -247,8 +244,8 @@ def trip_duration_model(silver: DataFrame, strength: float | None = None) -> Dat
     carry no signal fall back to their parent.  The
     residual is then adjusted by the shrunk mean residual of the pickup
     (weekday, hour) cell and of the weather label.  Every fit is an
-    aggregate joined back by key; the per-key tables are bounded by the
-    zone pairs and labels, and adaptive execution broadcasts them.
+    aggregate joined back by key; the per-key tables are stored first and
+    broadcast if a count proves them small.
 
     Trained on 80% of trips (``is_train``) and applied to all, so the
     held-out rows measure the error honestly.

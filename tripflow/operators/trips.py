@@ -190,8 +190,8 @@ def fare_outliers_by_zone_pair(trips: DataFrame, min_rows: int = 30, sigmas: flo
 
     Pair statistics are one partial aggregate; they are joined back on the
     pair, so a pair holding a third of all trips is never gathered in one
-    task.  The statistics have at most one row per zone pair, and adaptive
-    execution broadcasts them once their measured size is known.
+    task.  The statistics have at most one row per zone pair; they are stored
+    first and broadcast if a count proves them small, so trips stay in place.
     """
     keys = [col("PULocationID").alias("__pu"), col("DOLocationID").alias("__do")]
     stats = (
@@ -205,7 +205,7 @@ def fare_outliers_by_zone_pair(trips: DataFrame, min_rows: int = 30, sigmas: flo
         .filter((F.col("__n") >= min_rows) & (F.col("pair_sd") > 0))
     )
     joined = trips.join(
-        stats, (col("PULocationID") == F.col("__pu")) & (col("DOLocationID") == F.col("__do")), "inner"
+        broadcast_if_small(stats.checkpoint()), (col("PULocationID") == F.col("__pu")) & (col("DOLocationID") == F.col("__do")), "inner"
     )
     z = (col("fare_amount") - F.col("pair_mean")) / F.col("pair_sd")
     out = joined.select(
