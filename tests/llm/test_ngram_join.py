@@ -72,6 +72,15 @@ def test_the_most_frequent_shingles_are_common(spark):
     assert len(ngram_join._shingle_order(found.limit(0)).common) == 0
 
 
+def test_frequent_shingles_beyond_the_list_are_no_first_shingles(spark):
+    shingles = np.arange(1, 41, dtype=np.uint64)
+    rows = [([50], [9]), (list(range(1, 31)), [3] * 30)]
+    order = ngram_join._shingle_order(spark.createDataFrame(rows, "common array<long>, counts array<long>"), 1)
+    assert order.common.tolist() == [50]
+    assert order.seen(np.array([1, 30, 31, 50], np.uint64)).tolist() == [3, 3, 0, 9]
+    assert order.prefix(shingles, 90).tolist() == [31, 32, 33, 34, 35, 36, 37]
+
+
 def _groups_by_all_pairs(texts, width, percent):
     def shingles(text):
         words = (text or "").split()

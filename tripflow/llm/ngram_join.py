@@ -36,6 +36,7 @@ BLOCK_SHINGLES = 400_000
 PIVOTS = 4
 
 COMMON_SHINGLES = 1 << 20
+RANKED_BUCKETS, RANKED_SLICES = 1 << 25, 64  # of hashes, which rank the frequent shingles that are not listed
 HIGHEST_LEVEL = 10_000  # counts from here on are alike when the common shingles are chosen
 BUFFERED_SHINGLES = 1_000_000
 SHARED_KEYS = 3  # two sets that have fewer first shingles in common are no candidates
@@ -92,11 +93,24 @@ class ShingleOrder:
 
     ``common`` holds the most frequent shingles, ascending, and ``counts`` how
     often they were seen.  Any such list gives right links; a good one keeps
-    sets apart that share no more than a widespread passage.
+    sets apart that share no more than a widespread passage.  Large tables have
+    more frequent shingles than a list can hold: ``others`` has their counts,
+    the highest of each bucket of hashes, so its size is the same for any table.
     """
 
     common: np.ndarray
     counts: np.ndarray
+    others: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint8))
+
+    def seen(self, shingles: np.ndarray) -> np.ndarray:
+        """How often each shingle was seen, as far as is known."""
+        seen = np.zeros(len(shingles), np.int64)
+        if len(self.others):
+            seen += self.others[shingles & np.uint64(len(self.others) - 1)]
+        if len(self.common):
+            place = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
+            seen = np.where(self.common[place] == shingles, self.counts[place], seen)
+        return seen
 
     def prefix(self, shingles: np.ndarray, percent: int) -> np.ndarray:
         """The first shingles of a set; two linked sets have at least ``shared_keys`` of theirs in common.
@@ -108,12 +122,7 @@ class ShingleOrder:
         if 100 * size < percent * (size + 1):
             return shingles[:0]
         length = size + (-size * percent // 100) + shared_keys(percent)
-        if len(self.common):
-            place = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
-            seen = np.where(self.common[place] == shingles, self.counts[place], 0)
-            if seen.any():
-                return shingles[np.argsort(seen, kind="stable")][:length]
-        return shingles[:length]
+        return shingles[np.argsort(self.seen(shingles), kind="stable")][:length]
 
 
 def frequent_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -301,7 +310,8 @@ def _shingle_order(found: DataFrame, most: int = COMMON_SHINGLES) -> ShingleOrde
     """Up to ``most`` of the shingles (common, counts) that single tasks found frequent.
 
     How many shingles have each count tells where to cut, so only those above
-    the cut are sorted and leave the cluster.  All with equal counts stay or go.
+    the cut are sorted and leave the cluster.  All with equal counts stay or go;
+    those that go are ranked by bucket.
     """
     pairs = found.select(F.explode(F.arrays_zip("common", "counts")).alias("p")).groupBy("p.common").agg(F.sum("p.counts").alias("counts"))
     pairs = stored(pairs, "frequent-shingles")
@@ -316,7 +326,26 @@ def _shingle_order(found: DataFrame, most: int = COMMON_SHINGLES) -> ShingleOrde
     rows = pairs.where(level >= lowest).toArrow()
     common, counts = rows["common"].to_numpy().view(np.uint64), rows["counts"].to_numpy()
     place = np.argsort(common)
-    return ShingleOrder(common[place], counts[place])
+    others = _bucket_counts(pairs.where(level < lowest)) if held > most else np.zeros(0, np.uint8)
+    return ShingleOrder(common[place], counts[place], others)
+
+
+def _bucket_counts(pairs: DataFrame) -> np.ndarray:
+    """The highest count, up to 255, in each bucket of the shingles in ``pairs`` (common, counts)."""
+    width = RANKED_BUCKETS // RANKED_SLICES
+    bucket = F.col("common").bitwiseAND(F.lit(RANKED_BUCKETS - 1))
+    highest = pairs.groupBy(bucket.alias("bucket")).agg(F.max(F.least("counts", F.lit(255))).alias("counts"))
+    sliced = highest.select(F.floor(F.col("bucket") / width).cast("int").alias("slice"), (F.col("bucket") % width).alias("place"), "counts")
+
+    def dense(table: pa.Table) -> pa.Table:
+        counts = np.zeros(width, np.uint8)
+        counts[table["place"].to_numpy()] = table["counts"].to_numpy()
+        return pa.table({"slice": table["slice"][:1].cast(pa.int32()), "counts": pa.array([counts.tobytes()], pa.binary())})
+
+    counts = np.zeros(RANKED_BUCKETS, np.uint8)
+    for row in sliced.groupBy("slice").applyInArrow(dense, "slice int, counts binary").collect():  # as large as ``counts``
+        counts[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["counts"], np.uint8)
+    return counts
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
