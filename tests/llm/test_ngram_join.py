@@ -81,6 +81,17 @@ def test_frequent_shingles_beyond_the_list_are_no_first_shingles(spark):
     assert order.prefix(shingles, 90).tolist() == [31, 32, 33, 34, 35, 36, 37]
 
 
+def test_crowded_keys_of_unlike_texts_are_replaced(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BUFFERED_SHINGLES", 0)  # no task sees two texts together
+    shared = [f"s{i}" for i in range(12)]
+    texts = [(i, " ".join([*shared, *(f"w{i}-{k}" for k in range(60))])) for i in range(200)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(200)
+    none = np.zeros(0, np.uint64)
+    keys = ngram_join._first_shingles(table, ShingleOrder(none, none.astype(np.int64)), 1, 90)
+    assert keys.groupBy("key").count().where("count > 1").isEmpty()
+    assert keys.select("doc").distinct().count() == 200
+
+
 def _groups_by_all_pairs(texts, width, percent):
     def shingles(text):
         words = (text or "").split()

@@ -19,7 +19,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tripflow.llm.components import connected_components
-from tripflow.llm.tables import read_table, small_parts, small_side, stored, with_column
+from tripflow.llm.tables import Scratch, read_table, small_parts, small_side, stored, with_column
 
 WIDTH, PERCENT = 5, 80
 BLOCK_SHINGLES = 400_000
@@ -42,6 +42,8 @@ BUFFERED_SHINGLES = 1_000_000
 SHARED_KEYS = 3  # two sets that have fewer first shingles in common are no candidates
 MET_IN_PAIRS = 30  # larger groups with a common key are joined as a whole
 
+FEW_CROWDED = 0.1  # rows with crowded keys per document that need no better order of shingles
+
 _KEPT_WORDS = 200_000
 _BOTH, _ASKED, _ASKING = range(3)  # what a set does in a task
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
@@ -375,12 +377,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
     copies = stored(marks.join(small_side(firsts.select("mark", "first")), "mark").where("doc_id <> first").select("doc_id", "first"), "equal-sets")
     distinct = texts.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets, docs in _buffered((b.filter(b["doc_id"].is_valid()) for b in batches), width):
-            keys, owners, many = key_rows([order.prefix(s, percent) for s in sets], np.asarray(docs, np.int64))
-            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "doc": owners, "many": many})
-
-    keyed = distinct.mapInArrow(cut, "key long, doc long, many boolean").repartition("key").sortWithinPartitions("key", "doc")
+    keyed = _first_shingles(distinct, order, width, percent).repartition("key").sortWithinPartitions("key", "doc")
     times = keyed.mapInArrow(meetings, "a long, b long, many boolean, keys long").groupBy("a", "b", "many").agg(F.sum("keys").alias("keys"))
     met = stored(times.where(F.col("many") | (F.col("keys") >= shared_keys(percent))), "meetings")
     shared = _possible_links(met, found.where("n_shingles > 0").select("doc_id", "n_shingles", "sketch"), percent)
@@ -393,6 +390,32 @@ def near_duplicate_groups(documents: DataFrame, width: int = WIDTH, percent: int
     return marks.join(small_side(named), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _first_shingles(distinct: DataFrame, order: ShingleOrder, width: int, percent: int) -> DataFrame:
+    """(key, doc, many) rows of all sets, in which few keys are crowded by sets that are not alike.
+
+    In a large table even shingles that no single task found frequent can
+    crowd.  Their exact counts then correct ``order``, and the first shingles
+    are taken anew, for as long as that halves the crowds.
+    """
+    documents, before = distinct.count(), float("inf")
+    while True:
+
+        def cut(batches: Iterator[pa.RecordBatch], order: ShingleOrder = order) -> Iterator[pa.RecordBatch]:
+            for sets, docs in _buffered((b.filter(b["doc_id"].is_valid()) for b in batches), width):
+                keys, owners, many = key_rows([order.prefix(s, percent) for s in sets], np.asarray(docs, np.int64))
+                yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "doc": owners, "many": many})
+
+        keyed = Scratch.write(distinct.mapInArrow(cut, "key long, doc long, many boolean"), "first-shingles")
+        counts = keyed.frame.where("NOT many").groupBy(F.col("key").alias("common")).agg(F.count("*").alias("counts"))
+        crowded = stored(counts.where(F.col("counts") > MET_IN_PAIRS), "crowded-keys")
+        rows = crowded.agg(F.sum("counts")).first()[0] or 0
+        if rows <= FEW_CROWDED * documents or rows > before / 2:
+            return keyed.frame
+        keyed.remove()
+        before, found = rows, _bucket_counts(crowded)
+        order = replace(order, others=np.maximum(order.others, found) if len(order.others) else found)
+
+
 def _possible_links(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """(a, b) of the meetings that sketches do not rule out, and of all in crowded groups."""
     names = ("doc_id", "n_shingles", "sketch")
