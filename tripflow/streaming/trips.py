@@ -142,11 +142,12 @@ def enrich_trip_stream(
     """Enrich arriving trips exactly as silver does and append them, partitioned by pickup date.
 
     Weather, zones and codes are static tables read at start; each arriving
-    trip probes their broadcast copies, so the stream never shuffles.
+    trip probes their broadcast copies.  Trips of one date are then written by
+    one task, which sorts only those and not a whole block of a large file.
     """
     trips = read_trip_stream(spark, paths.landing)
     silver = enrich_trips(trips, normalize_timestamps(weather), zones, codes)
-    _run(_file_sink(silver, paths, ("pickup_date",)))
+    _run(_file_sink(silver.repartition("pickup_date"), paths, ("pickup_date",)))
 
 
 def configure_state_store(spark: SparkSession) -> None:
