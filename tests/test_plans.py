@@ -70,3 +70,9 @@ def test_reports_read_only_the_columns_they_use(spark, small_dir):
     (scan,) = scanned_columns(plan)
     assert len(scan) == 5
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_dedupe_deals_records_out_before_it_remembers_any(spark, small_dir):
+    plan = plan_of(reports.dedupe_trip_records(spark, small_dir))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(trip_id")

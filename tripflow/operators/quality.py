@@ -148,10 +148,11 @@ def dedupe_trip_records(trips: DataFrame) -> DataFrame:
     removing exact duplicate rows keeps exactly one row per id.  That is a
     hash aggregate on the whole row, about twice as fast here as keeping the
     first row per id, which needs a sort-based aggregate for its text
-    columns.  It runs map-side first, so a record repeated very many times
-    reaches the shuffle at most once per input partition.
+    columns.  Records are dealt out by trip id first: a task then remembers
+    the records of its share of ids, not those of a whole block of a file, of
+    which few are copies.
     """
-    return trips.distinct()
+    return trips.repartition("trip_id").distinct()
 
 
 def total_amount_mismatch(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
