@@ -151,11 +151,18 @@ def enrich_trip_stream(
 
 
 def configure_state_store(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB (off the JVM heap) unless a provider is set."""
+    """Keep large streaming state in RocksDB (off the JVM heap) unless a provider is set.
+
+    Each micro-batch then saves what it changed in the state, not the files of
+    the whole state, unless the session says otherwise.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     if spark.conf.get(key, default) == default:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    changes = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changes, None) is None:
+        spark.conf.set(changes, "true")
 
 
 def dedupe_trip_stream(spark: SparkSession, paths: StreamPaths) -> None:
