@@ -135,3 +135,14 @@ def test_watermark_counts_every_month_despite_misdated_records(spark, raw, scrat
     assert all(got.get(start, 0) >= pickups for start, pickups in own.items())
     assert spark.read.parquet(streams.misdated_path(paths)).count() == trips.count() - dated.count() >= 1
     assert streams.late_records(spark, paths) == dated.count() - sum(got.values()) > 0
+
+
+def test_quarantine_does_not_cache_whole_records(spark, raw, small_dir, scratch_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: kept.append(df.columns) or df)
+    zones = spark.read.parquet(f"{small_dir}/taxi_zones.parquet")
+    raw.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    valid, rejected = f"{scratch_dir}/valid", f"{scratch_dir}/rejected"
+    streams.quarantine_trip_stream(spark, f"{scratch_dir}/landing", valid, rejected, f"{scratch_dir}/checkpoint", zones)
+    assert not kept
+    assert streams.read_batch_table(spark, valid).count() + streams.read_batch_table(spark, rejected).count() == raw.count()

@@ -300,15 +300,17 @@ def weather_metrics_stream(
 
 
 def _batch_folder_writer(valid_path: str, quarantine_path: str, trip_columns: list[str]):
+    """Write a batch's valid and failing records; its files are read for each.
+
+    Of the failing records only the columns that the rules test are read, which
+    costs less than to keep whole records between the two writes.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.persist()
-        try:
-            valid = tagged.filter(F.size("reasons") == 0).select(*[col(c) for c in trip_columns])
-            rejected = tagged.filter(F.size("reasons") > 0).select(col("trip_id"), F.col("reasons"))
-            valid.write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
-            rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        finally:
-            tagged.unpersist()
+        valid = batch.filter(F.size("reasons") == 0).select(*[col(c) for c in trip_columns])
+        rejected = batch.filter(F.size("reasons") > 0).select(col("trip_id"), F.col("reasons"))
+        valid.write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
 
     return write
 
