@@ -45,6 +45,17 @@ def test_token_ids_equal_the_library_and_decode_back(odd, vocabulary, library_id
     assert [r.decoded for r in rows] == [t or "" for t in ODD_TEXTS]
 
 
+def test_a_word_that_texts_share_is_encoded_once_and_then_forgotten(vocabulary, monkeypatch):
+    automaton, encoded = bpe_automaton.BpeAutomaton(vocabulary), []
+    monkeypatch.setattr(automaton, "encode_word", lambda word, own=automaton.encode_word: encoded.append(word) or own(word))
+    texts = [f"{i} shared words, shared" for i in range(50)] * 2
+    ids = automaton.encode(texts)
+    assert [np.frombuffer(x, np.int32).tolist() for x in ids] == [e.ids for e in Tokenizer.from_str(vocabulary).encode_batch(texts)]
+    assert sorted(encoded) == sorted([*map(str, range(50)), " shared", " words", ","])
+    automaton.forget()
+    assert not any(known.cache_info().currsize for known in (automaton.spaced_word, automaton.piece, automaton.has_arc))
+
+
 def test_token_records_round_trip_in_document_order(spark, odd, vocabulary, library_ids):
     shards = token_records.write_token_records(odd, vocabulary, fresh_work_dir(spark, "records"))
     rows = token_records.read_token_records(shards).orderBy("doc_id").collect()

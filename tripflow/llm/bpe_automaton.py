@@ -13,11 +13,15 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +37,8 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-_KEPT_WORDS = 200_000
+_KEPT_WORDS = 400_000
+_KEPT_PIECES = 300_000
 _KEPT_ARCS = 300_000
 
 
@@ -57,12 +62,42 @@ def arc_labels(spec: dict) -> dict[int, bytes]:
     return labels | {t["id"]: t["content"].encode() for t in spec.get("added_tokens", [])}
 
 
-def decode_ids(labels: dict[int, bytes], ids: list[int]) -> str:
-    """The labels of the arcs in turn, read as UTF-8."""
-    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
+class WordwiseEncoder:
+    """Looks up the distinct words of many texts together, by the two methods that subclasses add.
 
+    A single space before a character that is not white space always starts a
+    new piece, so most texts can be encoded word by word.  Texts with other
+    white space after a space, or with special tokens, are encoded whole.
+    """
 
-class BpeAutomaton:
+    def __init__(self, special: Iterable[str]) -> None:
+        self.whole = re.compile("|".join([r" \s", " $", *map(re.escape, special)]))
+
+    def text_ids(self, text: str) -> bytes:
+        """Ids of a text."""
+        raise NotImplementedError
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, each after a space."""
+        raise NotImplementedError
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of every whole text; null is empty."""
+        firsts, rests = [], []
+        for text in texts:
+            first, space, rest = (text or "").partition(" ")
+            if space and self.whole.search(text):
+                first, space = text, ""
+            firsts.append(self.text_ids(first))
+            rests.append(rest if space else None)
+        words = pc.split_pattern(pa.array(rests, pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = pa.array(self.word_ids(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+        return [first + (rest or b"") for first, rest in zip(firsts, joined.to_pylist(), strict=True)]
+
+
+class BpeAutomaton(WordwiseEncoder):
     """Encodes and decodes text with the vocabulary and merges of a byte-level BPE file."""
 
     def __init__(self, vocabulary: str) -> None:
@@ -79,87 +114,80 @@ class BpeAutomaton:
             self.merges[pair] = place
             self.halves.setdefault(ids[left + right], (place, *pair))
         self.tokens = {self.labels[i]: i for i in chain(self.halves, (ids[c] for c in letters if c in ids))}
-        self.reach: dict[bytes, int] = {}  # longest token that begins with these three bytes
+        self.reach: dict[bytes, int] = {}  # longest token that begins with these four bytes
         for label in self.tokens:
-            self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 0))
+            if len(label) > 3:
+                self.reach[label[:4]] = max(len(label), self.reach.get(label[:4], 0))
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        super().__init__(special)
         self.special = special
         self.around = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.pieces = regex.compile(PIECES)
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.has_arc = lru_cache(_KEPT_ARCS)(self._unroll)
+        self.piece = lru_cache(_KEPT_PIECES)(lambda piece: array("i", self.encode_word(piece)).tobytes())
+        self.spaced_word = lru_cache(_KEPT_WORDS)(lambda word: self._plain(f" {word}"))
 
-    def has_arc(self, state: int, token: int) -> bool:
+    def _unroll(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state``, found by undoing the later gadget first."""
-        known = self.arcs.get((state, token))
-        if known is not None:
-            return known
         a, b, before = state, token, len(self.merges)
         while True:
             if self.merges.get((a, b), before) < before:
-                found = False
-                break
+                return False
             made_a, made_b = self.halves.get(a), self.halves.get(b)
             if made_a is None and made_b is None:
-                found = True
-                break
+                return True
             if made_b is None or (made_a is not None and made_a[0] > made_b[0]):
                 before, a = min(before, made_a[0]), made_a[2]
             elif made_a is None or made_b[0] > made_a[0]:
                 before, b = min(before, made_b[0] + 1), made_b[1]
             else:
                 before, a, b = min(before, made_a[0]), made_a[2], made_b[1]
-        if len(self.arcs) >= _KEPT_ARCS:
-            self.arcs.clear()
-        self.arcs[state, token] = found
-        return found
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> list[int]:
         """Tokens on the automaton's path for one piece of text.
 
         Takes the longest token that an arc allows and steps back from dead
         ends.  A prefix has one path only, so a dead end is never tried twice.
         """
         raw = word.encode("utf-8", "surrogatepass")
+        tokens, reach, has_arc = self.tokens.get, self.reach.get, self.has_arc
         path: list[int] = []
         at, size, dead = 0, len(raw), set()
-        tokens, reach = self.tokens, self.reach
         while at < size:
-            for end in range(min(size, at + reach.get(raw[at : at + 3], 2)), at, -1):
-                token = tokens.get(raw[at:end])
-                if token is not None and end not in dead and (not path or self.has_arc(path[-1], token)):
+            end = min(size, at + (reach(raw[at : at + 4]) or 3))
+            while end > at:
+                token = tokens(raw[at:end])
+                if token is not None and (not path or has_arc(path[-1], token)) and end not in dead:
                     path.append(token)
                     at = end
                     break
+                end -= 1
             else:
                 dead.add(at)
                 at -= len(self.labels[path.pop()])
-        return tuple(path)
+        return path
 
-    def encode(self, text: str | None) -> list[int]:
-        """Token ids of a whole text; none for null or empty text."""
-        if not text:
-            return []
+    def text_ids(self, text: str) -> bytes:
         if self.around is None or not self.around.search(text):
-            return self._encode_plain(text)
-        ids: list[int] = []
-        for part in self.around.split(text):
-            ids += [self.special[part]] if part in self.special else self._encode_plain(part)
-        return ids
-
-    def _encode_plain(self, text: str) -> list[int]:
-        pieces = self.pieces.findall(text)
-        missing = set(pieces).difference(self.words)
-        if len(self.words) + len(missing) > _KEPT_WORDS:
-            self.words.clear()
-            missing = set(pieces)
-        for piece in missing:
-            self.words[piece] = self.encode_word(piece)
-        return list(chain.from_iterable(map(self.words.__getitem__, pieces)))
-
-    def decode(self, ids: list[int]) -> str:
-        """The labels of the arcs in turn, read as UTF-8."""
-        return decode_ids(self.labels, ids)
+            return self._plain(text)
+        return b"".join(array("i", [self.special[p]]).tobytes() if p in self.special else self._plain(p) for p in self.around.split(text))
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        return list(map(self.spaced_word, words))
+
+    def forget(self) -> None:
+        """Free the memory that known words and arcs take; the vocabulary stays."""
+        for known in (self.spaced_word, self.piece, self.has_arc):
+            known.cache_clear()
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.piece, self.pieces.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def shared_automaton(vocabulary: str) -> BpeAutomaton:
+    """One automaton for all tasks that a Python worker runs in turn."""
+    return BpeAutomaton(vocabulary)
 
 
 def with_token_ids(documents: DataFrame, vocabulary: str, column: str = "token_ids") -> DataFrame:
@@ -169,12 +197,13 @@ def with_token_ids(documents: DataFrame, vocabulary: str, column: str = "token_i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = BpeAutomaton(vocabulary)
+        automaton = shared_automaton(vocabulary)
         for part in small_parts(batches):
-            ids = [automaton.encode(t) for t in part["text"].to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+            ids = automaton.encode(part["text"].to_pylist())
+            flat = np.frombuffer(b"".join(ids), np.int32)
+            ends = np.cumsum([0, *map(len, ids)]) // flat.itemsize
             yield with_column(part, column, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
+        automaton.forget()  # or every idle worker would hold as much
 
     kept = documents.drop(column)
     return kept.mapInArrow(encode, StructType([*kept.schema, StructField(column, ArrayType(IntegerType()))]))
@@ -184,9 +213,12 @@ def with_decoded_text(encoded: DataFrame, vocabulary: str, ids: str = "token_ids
     """Add the text that the token ids stand for; null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = arc_labels(json.loads(vocabulary))
+        known = arc_labels(json.loads(vocabulary))
+        labels = pa.array(map(known.get, range(max(known) + 1)), pa.binary())
         for part in small_parts(batches):
-            yield with_column(part, column, pa.array([decode_ids(labels, x or []) for x in part[ids].to_pylist()], pa.string()))
+            ends = np.cumsum([0, *pc.list_value_length(part[ids]).fill_null(0).to_pylist()])
+            arcs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), labels.take(part[ids].flatten()))
+            yield with_column(part, column, pa.array([x.decode("utf-8", "replace") for x in pc.binary_join(arcs, b"").to_pylist()], pa.string()))
 
     kept = encoded.drop(column)
     return kept.mapInArrow(decode, StructType([*kept.schema, StructField(column, StringType())]))

@@ -12,7 +12,6 @@ which is all that a shuffled reader needs.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -21,12 +20,11 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripflow.llm.bpe_automaton import byte_letters, vocabulary_text
+from tripflow.llm.bpe_automaton import WordwiseEncoder, byte_letters, vocabulary_text
 from tripflow.llm.shared_files import new_file, open_file
 from tripflow.llm.tables import read_table, small_parts, stored
 from tripflow.session import fresh_work_dir
@@ -59,14 +57,10 @@ def unframe(data: bytes) -> bytes:
     return payload
 
 
-class WordEncoder:
+class WordEncoder(WordwiseEncoder):
     """The tokenizers library, asked only for words that no recent text held.
 
-    A single space before a character that is not white space always starts a
-    new piece, so most texts can be encoded word by word, and the distinct
-    words of many texts are looked up together.  Texts with other white space
-    after a space, or with special tokens, are encoded whole.  Ids are kept as
-    little-endian numbers of ``width`` bytes.
+    Ids are kept as little-endian numbers of ``width`` bytes.
     """
 
     def __init__(self, vocabulary: str, width: int) -> None:
@@ -79,15 +73,17 @@ class WordEncoder:
         space = next(letter for letter, byte in byte_letters().items() if byte == ord(" "))
         self.begins_word = np.zeros(max(tokens.values()) + 1, bool)
         self.begins_word[[i for token, i in tokens.items() if token.startswith(space)]] = True
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r" \s", " $", *special]))
+        super().__init__(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # leaves out the places in the text
         return np.array(found.ids, f"<u{self.width}")
 
-    def _words(self, words: list[str]) -> list[bytes]:
+    def text_ids(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words, each after a space; new ones are encoded as one text and cut apart."""
         new = [word for word in words if word not in self.known]
         if new:
@@ -100,21 +96,6 @@ class WordEncoder:
             self.known = dict(zip(words, found, strict=True))  # the latest texts hold most frequent words
         return found
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of every whole text; null is empty."""
-        firsts, rests = [], []
-        for text in texts:
-            first, space, rest = (text or "").partition(" ")
-            if space and self.whole.search(text):
-                first, space = text, ""
-            firsts.append(self._ids(first).tobytes())
-            rests.append(rest if space else None)
-        words = pc.split_pattern(pa.array(rests, pa.string()), " ")
-        coded = words.flatten().dictionary_encode()
-        ids = pa.array(self._words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(coded.indices)
-        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
-        return [first + rest for first, rest in zip(firsts, joined.to_pylist(), strict=True)]
-
 
 @lru_cache(maxsize=1)
 def shared_encoder(vocabulary: str, width: int) -> WordEncoder:
