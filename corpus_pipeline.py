@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,9 @@ from tripflow.llm.decontaminate import benchmark_matches
 from tripflow.llm.language_id import fit_languages, with_language, with_levels
 from tripflow.llm.ngram_join import near_duplicate_groups
 from tripflow.llm.quality import KEEP_SCORE, fit_quality, with_quality
-from tripflow.llm.tables import read_table, small_side, stored
+from tripflow.llm.tables import keep_batches_small, read_table, small_side, stored
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def new_column(docs: DataFrame, name: str) -> str:
@@ -21,6 +26,18 @@ def new_column(docs: DataFrame, name: str) -> str:
     return name
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with texts passed to Python a few megabytes at a time."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        keep_batches_small(spark)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier scores as good as labelled good ones."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
@@ -30,6 +47,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return with_quality(docs, model, score).where(F.col(score) >= KEEP_SCORE).drop(score)
 
 
+@in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language of the labelled ones; all that have letters, if none are labelled."""
     model = with_levels(docs, fit_languages(docs))
@@ -37,6 +55,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return with_language(docs, model, *names).where(F.col(names[-1])).drop(*names)
 
 
+@in_small_batches
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
     groups = near_duplicate_groups(docs)
@@ -44,12 +63,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
+@in_small_batches
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = stored(benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
     return docs.join(small_side(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
+@in_small_batches
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every remaining document, with their count and digests."""
     return token_digests(docs.select("doc_id", "text"), vocabulary_text())

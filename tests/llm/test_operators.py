@@ -7,12 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tripflow.llm import bpe_automaton, decontaminate, language_id, license_scan, ngram_join, quality, token_records, url_filter, vector_dedup, warc_bundles
+from tripflow.llm.tables import BATCH_BYTES
 from tripflow.session import fresh_work_dir
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -334,3 +336,20 @@ def test_filtering_stages_keep_columns_named_like_their_own(spark):
 
 def test_the_pipeline_ends_with_token_ids(spark, odd, library_ids):
     assert [r.token_ids for r in corpus_pipeline.token_ids(spark, odd, "").orderBy("doc_id").collect()] == library_ids
+
+
+def test_stages_pass_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    def stage(spark, docs, sf_dir):
+        return docs.mapInArrow(sizes, "bytes long")
+
+    documents = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "repeat('long text ', 10000) AS text")
+    try:
+        found = corpus_pipeline.in_small_batches(stage)(spark, documents, "").collect()
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+    assert sum(r.bytes for r in found) > 40_000_000
+    assert max(r.bytes for r in found) < 5_000_000

@@ -44,7 +44,6 @@ MET_IN_PAIRS = 30  # larger groups with a common key are joined as a whole
 
 FEW_CROWDED = 0.1  # rows with crowded keys per document that need no better order of shingles
 
-_KEPT_WORDS = 200_000
 _BOTH, _ASKED, _ASKING = range(3)  # what a set does in a task
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -64,7 +63,6 @@ class Shingler:
 
     def __init__(self, width: int) -> None:
         self.width = width
-        self.words: dict[bytes, int] = {}
 
     def shingles(self, text: str | None) -> np.ndarray:
         """Words are lower-cased (A-Z) and parted by ASCII white space.
@@ -75,12 +73,7 @@ class Shingler:
         words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         if not words:
             return np.zeros(0, np.uint64)
-        if len(self.words) > _KEPT_WORDS:
-            self.words.clear()
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         width = min(self.width, len(words))
         mixed = np.full(len(words) - width + 1, width, np.uint64)
         for place in range(width):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.session import fresh_work_dir
 
 HASH_RANGE = 1 << 30
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,6 +63,16 @@ def bounded_sample(frame: DataFrame, key: str, max_rows: int) -> DataFrame:
     return frame.where(F.pmod(F.xxhash64(key), F.lit(HASH_RANGE)) < int(share * HASH_RANGE))
 
 
+def keep_batches_small(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Pass texts to Python tasks in batches of about ``size`` bytes, unless the session has a setting of its own.
+
+    Batches of a fixed number of rows take more memory the longer the texts
+    are, several times over: in the JVM, in the Python worker and on the way back.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, size)
+
+
 def small_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices that keep a task's Python objects few."""
     for batch in batches:
