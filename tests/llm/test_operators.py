@@ -47,6 +47,12 @@ def test_token_ids_equal_the_library_and_decode_back(odd, vocabulary, library_id
     assert [r.decoded for r in rows] == [t or "" for t in ODD_TEXTS]
 
 
+def test_encoding_and_decoding_do_not_keep_two_python_workers_in_a_task(odd, vocabulary, library_ids):
+    digests = bpe_automaton.token_digests(odd, vocabulary)
+    assert digests._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [r.token_ids for r in digests.orderBy("doc_id").collect()] == library_ids
+
+
 def test_a_word_that_texts_share_is_encoded_once_and_then_forgotten(vocabulary, monkeypatch):
     automaton, encoded = bpe_automaton.BpeAutomaton(vocabulary), []
     monkeypatch.setattr(automaton, "encode_word", lambda word, own=automaton.encode_word: encoded.append(word) or own(word))

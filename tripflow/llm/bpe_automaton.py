@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tripflow.llm.tables import read_table, small_parts, with_column
+from tripflow.llm.tables import read_table, small_parts, stored, with_column
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -231,8 +231,13 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Token ids of every text, with their count and fingerprints of them and of the text decoded from them."""
-    decoded = with_decoded_text(with_token_ids(documents, vocabulary).drop("text"), vocabulary)
+    """Token ids of every text, with their count and fingerprints of them and of the text decoded from them.
+
+    The ids are stored before they are decoded: in one stage, every task would
+    need two Python workers, which keep their memory for as long as they idle.
+    """
+    encoded = stored(with_token_ids(documents, vocabulary).drop("text"), "token-ids")
+    decoded = with_decoded_text(encoded, vocabulary)
     return decoded.select(
         "doc_id",
         "token_ids",

@@ -24,6 +24,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -321,12 +322,16 @@ def _shingle_order(found: DataFrame, most: int = COMMON_SHINGLES) -> ShingleOrde
     rows = pairs.where(level >= lowest).toArrow()
     common, counts = rows["common"].to_numpy().view(np.uint64), rows["counts"].to_numpy()
     place = np.argsort(common)
-    others = _bucket_counts(pairs.where(level < lowest)) if held > most else np.zeros(0, np.uint8)
+    none = np.zeros(0, np.uint8)
+    others = _bucket_counts(pairs.where(level < lowest), none) if held > most else none
     return ShingleOrder(common[place], counts[place], others)
 
 
-def _bucket_counts(pairs: DataFrame) -> np.ndarray:
-    """The highest count, up to 255, in each bucket of the shingles in ``pairs`` (common, counts)."""
+def _bucket_counts(pairs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """The highest count, up to 255, in each bucket of the shingles in ``pairs`` (common, counts), or in ``known``.
+
+    Most buckets are often empty, so their counts are compressed on the way to the driver.
+    """
     width = RANKED_BUCKETS // RANKED_SLICES
     bucket = F.col("common").bitwiseAND(F.lit(RANKED_BUCKETS - 1))
     highest = pairs.groupBy(bucket.alias("bucket")).agg(F.max(F.least("counts", F.lit(255))).alias("counts"))
@@ -335,11 +340,12 @@ def _bucket_counts(pairs: DataFrame) -> np.ndarray:
     def dense(table: pa.Table) -> pa.Table:
         counts = np.zeros(width, np.uint8)
         counts[table["place"].to_numpy()] = table["counts"].to_numpy()
-        return pa.table({"slice": table["slice"][:1].cast(pa.int32()), "counts": pa.array([counts.tobytes()], pa.binary())})
+        return pa.table({"slice": table["slice"][:1].cast(pa.int32()), "counts": pa.array([pa.compress(counts, "zstd", asbytes=True)], pa.binary())})
 
-    counts = np.zeros(RANKED_BUCKETS, np.uint8)
-    for row in sliced.groupBy("slice").applyInArrow(dense, "slice int, counts binary").collect():  # as large as ``counts``
-        counts[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["counts"], np.uint8)
+    counts = known.copy() if len(known) else np.zeros(RANKED_BUCKETS, np.uint8)
+    for row in sliced.groupBy("slice").applyInArrow(dense, "slice int, counts binary").collect():  # as large as ``counts`` at most
+        part = counts[row["slice"] * width : (row["slice"] + 1) * width]
+        np.maximum(part, np.frombuffer(pa.decompress(row["counts"], width, "zstd"), np.uint8), out=part)
     return counts
 
 
@@ -388,25 +394,29 @@ def _first_shingles(distinct: DataFrame, order: ShingleOrder, width: int, percen
 
     In a large table even shingles that no single task found frequent can
     crowd.  Their exact counts then correct ``order``, and the first shingles
-    are taken anew, for as long as that halves the crowds.
+    are taken anew, for as long as that halves the crowds.  The order, tens of
+    megabytes, is broadcast: as a part of the function that tasks run, every
+    Python worker would hold it twice.
     """
     documents, before = distinct.count(), float("inf")
     while True:
+        shared = distinct.sparkSession.sparkContext.broadcast(order)
 
-        def cut(batches: Iterator[pa.RecordBatch], order: ShingleOrder = order) -> Iterator[pa.RecordBatch]:
+        def cut(batches: Iterator[pa.RecordBatch], shared: Broadcast[ShingleOrder] = shared) -> Iterator[pa.RecordBatch]:
+            order = shared.value
             for sets, docs in _buffered((b.filter(b["doc_id"].is_valid()) for b in batches), width):
                 keys, owners, many = key_rows([order.prefix(s, percent) for s in sets], np.asarray(docs, np.int64))
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "doc": owners, "many": many})
 
         keyed = Scratch.write(distinct.mapInArrow(cut, "key long, doc long, many boolean"), "first-shingles")
+        shared.destroy()
         counts = keyed.frame.where("NOT many").groupBy(F.col("key").alias("common")).agg(F.count("*").alias("counts"))
         crowded = stored(counts.where(F.col("counts") > MET_IN_PAIRS), "crowded-keys")
         rows = crowded.agg(F.sum("counts")).first()[0] or 0
         if rows <= FEW_CROWDED * documents or rows > before / 2:
             return keyed.frame
         keyed.remove()
-        before, found = rows, _bucket_counts(crowded)
-        order = replace(order, others=np.maximum(order.others, found) if len(order.others) else found)
+        before, order = rows, replace(order, others=_bucket_counts(crowded, order.others))
 
 
 def _possible_links(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
